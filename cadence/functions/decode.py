@@ -53,7 +53,7 @@ def member_kind(obj: Column, name: str) -> Column:
 
     Null when the member is absent.
     """
-    return F.schema_of_variant(F.variant_get(obj, f"$.{name}"))
+    return F.schema_of_variant(F.variant_get(obj, f"$.{name}", "variant"))
 
 
 def member_is_number(obj: Column, name: str) -> Column:

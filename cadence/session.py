@@ -58,3 +58,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint root, unique per call."""
     return os.path.join(checkpoint_root(spark), "cadence", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``cadence`` importable on executors for the pandas-backed operators.
+
+    Python workers unpickle those functions by module name, so the package is zipped once per
+    application on the driver and registered with ``addPyFile``, which distributes it.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = tempfile.mkdtemp(prefix="cadence-lib-")
+    archive = shutil.make_archive(os.path.join(target, "cadence"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="cadence")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
