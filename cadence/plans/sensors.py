@@ -119,7 +119,10 @@ def forward_fill(spark: SparkSession, folder: str) -> DataFrame:
     kind = F.upper(F.col("sensor_type"))
     channels = {"sound": F.when(kind == S.SOUND, F.col("value")),
                 "distance": F.when(kind == S.DISTANCE, F.col("value"))}
-    filled = O.forward_fill(r, ["device_id"], list(S.ARRIVAL_ORDER), channels)
+    # Rows equal in the whole arrival key are ordered by their remaining columns, so the result
+    # does not depend on how the input happens to be split.
+    order = [*S.ARRIVAL_ORDER, "event_ts", "sensor_type", "value"]
+    filled = O.forward_fill(r, ["device_id"], order, channels)
     return filled.select("device_id", "arrival_no", "event_ts", "sound", "distance")
 
 
@@ -269,7 +272,7 @@ WHERE k <= 50000
 """
 
 FORWARD_FILL_SQL = """
-WITH r AS (SELECT device_id, event_ts, received_at, partition, kafka_offset,
+WITH r AS (SELECT device_id, event_ts, received_at, partition, kafka_offset, sensor_type, value,
                   CASE WHEN upper(sensor_type) = 'SOUND' THEN value END AS s,
                   CASE WHEN upper(sensor_type) = 'DISTANCE' THEN value END AS d
            FROM readings WHERE value IS NOT NULL)
@@ -278,7 +281,8 @@ SELECT device_id,
        coalesce(last_value(s IGNORE NULLS) OVER w, 0.0) AS sound,
        coalesce(last_value(d IGNORE NULLS) OVER w, 0.0) AS distance
 FROM r
-WINDOW w AS (PARTITION BY device_id ORDER BY received_at, partition, kafka_offset ROWS UNBOUNDED PRECEDING)
+WINDOW w AS (PARTITION BY device_id ORDER BY received_at, partition, kafka_offset, event_ts, sensor_type, value
+             ROWS UNBOUNDED PRECEDING)
 """
 
 _LEVEL_RUNS = """
