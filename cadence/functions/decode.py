@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cadence.functions.text import strip_ws
+from cadence.functions.text import WHITESPACE_CLASS
 
 # An optionally signed run of decimal digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"[+-]?[0-9]+"
 # A finite decimal number, optionally signed, with an optional fraction and exponent.
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
-INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
+
+def _padded(core: str) -> str:
+    """Whole-text pattern: ``core`` as group 1, surrounded only by white space."""
+    return f"^{WHITESPACE_CLASS}*({core}){WHITESPACE_CLASS}*\\z"
 
 
 def utf8_or_null(raw: Column) -> Column:
@@ -26,20 +29,22 @@ def utf8_dropping_invalid(raw: Column) -> Column:
 
 
 def strict_int(text: Column) -> Column:
-    """Integer value of stripped ``text`` when it is a signed digit run that fits in 32 bits."""
-    t = strip_ws(text)
-    as_long = F.when(t.rlike(INTEGER_TEXT) & (F.length(F.regexp_replace(t, "^[+-]?0*", "")) <= 10),
-                     t.try_cast("long"))
-    return F.when(as_long.between(INT_MIN, INT_MAX), as_long.cast("int"))
+    """Integer value of ``text`` when, stripped, it is a signed digit run that fits in 32 bits.
+
+    Each decoder references its input once, so the optimizer never has to copy the expression
+    into pushed-down filters.
+    """
+    return F.regexp_extract(text, _padded(INTEGER_TEXT), 1).try_cast("int")
+
+
+def number_or_null(text: Column) -> Column:
+    """Stripped finite number text as a double, else null."""
+    return F.regexp_extract(text, _padded(NUMBER_TEXT), 1).try_cast("double")
 
 
 def lenient_int(text: Column) -> Column:
     """Finite number text truncated toward zero to a 32-bit integer, else null."""
-    t = strip_ws(text)
-    d = F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
-    truncated = F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
-    return F.when(d.isNotNull() & (F.abs(d) < 1e300) & truncated.between(INT_MIN, INT_MAX),
-                  truncated.cast("int"))
+    return number_or_null(text).try_cast("int")
 
 
 def json_object(text: Column) -> Column:
@@ -54,29 +59,3 @@ def member_kind(obj: Column, name: str) -> Column:
     Null when the member is absent.
     """
     return F.schema_of_variant(F.variant_get(obj, f"$.{name}", "variant"))
-
-
-def member_is_number(obj: Column, name: str) -> Column:
-    kind = member_kind(obj, name)
-    return kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-
-
-def member_string(obj: Column, name: str) -> Column:
-    """Member ``name`` when it is a JSON string, else null."""
-    return F.when(member_kind(obj, name) == "STRING", F.try_variant_get(obj, f"$.{name}", "string"))
-
-
-def member_double(obj: Column, name: str) -> Column:
-    """Member ``name`` as a double when it is a JSON number, else null."""
-    return F.when(member_is_number(obj, name), F.try_variant_get(obj, f"$.{name}", "double"))
-
-
-def member_numeric(obj: Column, name: str) -> Column:
-    """Member ``name`` as a double when it is a JSON number or a string holding a decimal number."""
-    as_text = strip_ws(member_string(obj, name))
-    from_text = F.when(as_text.rlike(NUMBER_TEXT), as_text.try_cast("double"))
-    return F.coalesce(member_double(obj, name), from_text)
-
-
-def member_present(obj: Column, name: str) -> Column:
-    return member_kind(obj, name).isNotNull()

@@ -31,16 +31,27 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- raw device lines
 
+def emit_where(df: DataFrame, condition: Column, outputs: list[Column]) -> DataFrame:
+    """Rows of ``outputs`` where ``condition`` holds, as a zero-or-one-row generator per input row.
+
+    A plain ``filter`` after staged decoding projections would be pushed below them with every
+    intermediate expression copied into the condition; emitting through a generator keeps each
+    stage computed once.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*outputs)))))
+
+
 def parse_sensor_lines(lines: DataFrame) -> DataFrame:
-    """Lines 'TYPE,INTEGER' as (sensor_type, value); noise, banners and bad numbers are dropped."""
-    cleaned = lines.withColumn("__line__", strip_ws(D.utf8_dropping_invalid(F.col("raw"))))
-    line = F.col("__line__")
-    pos = F.instr(line, ",")
+    """Lines 'TYPE,INTEGER' as (sensor_type, value); noise, banners and bad numbers are dropped.
+
+    The text before the first comma is the type, kept as written; the rest must be a signed
+    32-bit integer once surrounding white space is removed.
+    """
+    cleaned = lines.withColumn("__line", strip_ws(D.utf8_dropping_invalid(F.col("raw"))))
     parsed = cleaned.select(
-        "*",
-        F.when(pos > 0, F.substring_index(line, ",", 1)).alias("sensor_type"),
-        D.strict_int(F.when(pos > 0, F.substring(line, pos + 1, 1 << 30))).alias("value"))
-    return parsed.filter(F.col("value").isNotNull()).drop("__line__")
+        "*", F.regexp_extract("__line", r"(?s)^([^,]*),", 1).alias("sensor_type"),
+        D.strict_int(F.regexp_extract("__line", r"(?s)^[^,]*,(.*)\z", 1)).alias("value"))
+    return parsed.filter(F.col("value").isNotNull()).drop("__line")
 
 
 def publishable_lines(lines: DataFrame) -> DataFrame:
@@ -97,31 +108,37 @@ def _m(kind: str, name: str) -> Column:
 
 def with_payload(messages: DataFrame, topic: str = TRAFFIC_TOPIC,
                  members: tuple[str, ...] = ()) -> DataFrame:
-    """Traffic messages with ``__obj`` = the payload as a JSON-object variant (null if not one).
+    """Traffic messages with ``__is_obj`` (the payload is a UTF-8 JSON object) and member columns.
 
-    For each name in ``members`` it adds, computed once (see ``member_col``): ``kind`` (the member's
-    JSON type, null when absent), ``str`` (its text when it is a string), ``dbl`` (its value when it
-    is a number) and ``num`` (a number, or a string holding a decimal number).
+    The payload is parsed once into a struct of variant members, so absent members, JSON nulls
+    and typed values stay distinguishable. For each name in ``members`` it adds (see
+    ``member_col``): ``kind`` (the member's JSON type, null when absent), ``str`` (its text when it
+    is a string), ``text`` (its value rendered as text), ``dbl`` (its value when it is a number)
+    and ``num`` (a number, or a string holding a decimal number).
     """
-    m = (topic_messages(messages, topic)
-         .withColumn("__obj", D.json_object(D.utf8_or_null(F.col("value")))))
+    text = D.utf8_or_null(F.col("value"))
+    m = topic_messages(messages, topic).withColumn("__payload", text)
+    m = m.withColumn("__is_obj", F.coalesce(F.json_object_keys("__payload").isNotNull(), F.lit(False)))
     if not members:
-        return m
-    obj = F.col("__obj")
-    m = m.select("*", *[D.member_kind(obj, n).alias(member_col("kind", n)) for n in members],
-                 *[F.try_variant_get(obj, f"$.{n}", "string").alias(member_col("text", n)) for n in members],
-                 *[F.try_variant_get(obj, f"$.{n}", "double").alias(member_col("cast", n)) for n in members])
+        return m.drop("__payload")
+    positional = "struct<" + ", ".join(f"m{i}: variant" for i in range(len(members))) + ">"
+    declared = "struct<" + ", ".join(f"`{n}`: variant" for n in members) + ">"
+    # Casting to positional field names keeps members whose names differ only by case apart.
+    parsed = F.from_json(F.col("__payload"), declared).cast(positional)
+    m = m.withColumn("__members", F.when(F.col("__is_obj"), parsed)).drop("__payload")
+    fields = [F.col("__members")[f"m{i}"] for i in range(len(members))]
+    m = m.select("*", *[F.schema_of_variant(f).alias(member_col("kind", n)) for f, n in zip(fields, members)],
+                 *[F.try_variant_get(f, "$", "string").alias(member_col("text", n)) for f, n in zip(fields, members)],
+                 *[F.try_variant_get(f, "$", "double").alias(member_col("cast", n)) for f, n in zip(fields, members)])
     cols = []
     for n in members:
         kind, text = _m("kind", n), _m("text", n)
         is_number = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-        string = F.when(kind == "STRING", text)
-        number = F.when(is_number, _m("cast", n))
-        stripped = strip_ws(string)
-        from_text = F.when(stripped.rlike(D.NUMBER_TEXT), stripped.try_cast("double"))
-        cols += [string.alias(member_col("str", n)), number.alias(member_col("dbl", n)),
-                 F.coalesce(number, from_text).alias(member_col("num", n))]
-    return m.select("*", *cols)
+        cols += [F.when(kind == "STRING", text).alias(member_col("str", n)),
+                 F.when(is_number, _m("cast", n)).alias(member_col("dbl", n))]
+    m = m.select("*", *cols).drop("__members")
+    return m.select("*", *[F.coalesce(_m("dbl", n), D.number_or_null(_m("str", n))).alias(member_col("num", n))
+                           for n in members])
 
 
 def _device(key: Column) -> Column:
@@ -133,10 +150,11 @@ def decode_json_aliased(messages: DataFrame, sensors: tuple[str, ...] = KNOWN_SE
     m = with_payload(messages, members=("type", "sensor", "value", "ts"))
     type_text = _m("str", "type")
     sensor_type = F.when(F.length(type_text) > 0, type_text).otherwise(_m("str", "sensor"))
-    out = m.select("topic", "partition", "offset", F.col("timestamp").alias("arrival_ts"),
-                   _device(F.col("key")).alias("device_id"), sensor_type.alias("sensor_type"),
-                   _m("dbl", "value").alias("value"), _m("text", "ts").alias("ts"))
-    return out.filter(F.col("sensor_type").isin(*sensors) & F.col("value").isNotNull())
+    staged = m.select("topic", "partition", "offset", F.col("timestamp").alias("arrival_ts"),
+                      _device(F.col("key")).alias("device_id"), sensor_type.alias("sensor_type"),
+                      _m("dbl", "value").alias("value"), _m("text", "ts").alias("ts"))
+    keep = F.col("sensor_type").isin(*sensors) & F.col("value").isNotNull()
+    return emit_where(staged, keep, [F.col(c) for c in staged.columns])
 
 
 def _alias_value(first: str, second: str) -> tuple[Column, Column]:
@@ -167,19 +185,18 @@ def decode_json_wide(messages: DataFrame) -> DataFrame:
                       dist_alias.alias("__da"), dist_ok.alias("__dok"))
     t, v = F.col("__t"), F.col("__v")
     known = t.isin(*KNOWN_SENSORS)
-    out = staged.select("topic", "partition", "offset", F.col("timestamp").alias("arrival_ts"),
-                        _device(F.col("key")).alias("device_id"), t.alias("sensor_type"),
-                        F.when(t == "SOUND", v).when(~known, F.col("__sa")).alias("sound_level"),
-                        F.when(t == "DISTANCE", v).when(~known, F.col("__da")).alias("distance"),
-                        (F.col("__obj").isNotNull() & t.isNotNull() & v.isNotNull()
-                         & (known | (F.col("__sok") & F.col("__dok")))).alias("__ok"),
-                        "__obj", _m("kind", "ts").alias("__ts_kind"), _m("str", "ts").alias("__ts_text"))
-    return out.filter("__ok").drop("__ok")
+    keep = F.col("__is_obj") & t.isNotNull() & v.isNotNull() & (known | (F.col("__sok") & F.col("__dok")))
+    return emit_where(staged, keep, [
+        F.col("topic"), F.col("partition"), F.col("offset"), F.col("timestamp").alias("arrival_ts"),
+        _device(F.col("key")).alias("device_id"), t.alias("sensor_type"),
+        F.when(t == "SOUND", v).when(~known, F.col("__sa")).alias("sound_level"),
+        F.when(t == "DISTANCE", v).when(~known, F.col("__da")).alias("distance"),
+        _m("kind", "ts").alias("__ts_kind"), _m("str", "ts").alias("__ts_text")])
 
 
 def event_time_wallclock(messages: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Event time keeping the written wall clock of 'ts'; arrival time in ``tz`` as fallback."""
-    m = with_payload(messages, members=("ts",)).filter(F.col("__obj").isNotNull())
+    m = with_payload(messages, members=("ts",)).filter(F.col("__is_obj"))
     fallback = instant_to_local(F.col("timestamp"), tz)
     return m.select("partition", "offset", wallclock_event_time(_m("str", "ts"), fallback).alias("event_ts"),
                     "topic", "key", "timestamp")
@@ -195,10 +212,10 @@ def zoned_time_of(kind_ts: Column, str_ts: Column, arrival: Column, tz: str = LO
 
 def event_time_zoned(messages: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Event time honouring any offset, in ``tz``; unreadable 'ts' drops the row, absent uses arrival."""
-    m = with_payload(messages, members=("ts",)).filter(F.col("__obj").isNotNull())
-    event_ts = zoned_time_of(_m("kind", "ts"), _m("str", "ts"), F.col("timestamp"), tz)
-    return (m.select("partition", "offset", event_ts.alias("event_ts"), "topic", "key", "timestamp")
-            .filter(F.col("event_ts").isNotNull()))
+    m = with_payload(messages, members=("ts",)).filter(F.col("__is_obj"))
+    staged = m.select("partition", "offset", zoned_time_of(_m("kind", "ts"), _m("str", "ts"), F.col("timestamp"), tz)
+                      .alias("event_ts"), "topic", "key", "timestamp")
+    return emit_where(staged, F.col("event_ts").isNotNull(), [F.col(c) for c in staged.columns])
 
 
 # ---------------------------------------------------------------- ingest rows
@@ -209,13 +226,14 @@ def traffic_store_rows(messages: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     'value' may be a JSON number or a string holding a decimal number. Event time follows the
     wall-clock rule with arrival second as fallback; received_at is the arrival second in ``tz``.
     """
-    m = with_payload(messages, members=("type", "value", "ts"))
+    m = with_payload(messages, members=("type", "value", "ts")).filter(F.col("__is_obj"))
     received = F.date_format(instant_to_local(F.col("timestamp"), tz), "yyyy-MM-dd HH:mm:ss").cast("timestamp_ntz")
-    out = m.select(_m("str", "type").alias("sensor_type"), _m("num", "value").alias("value"),
-                   wallclock_event_time(_m("str", "ts"), received).alias("event_ts"),
-                   F.coalesce(_device(F.col("key")), F.lit("unknown")).alias("device_id"),
-                   "topic", "partition", F.col("offset").alias("kafka_offset"), received.alias("received_at"))
-    return out.filter(F.col("sensor_type").isNotNull() & F.col("value").isNotNull())
+    staged = m.select(_m("str", "type").alias("sensor_type"), _m("num", "value").alias("value"),
+                      wallclock_event_time(_m("str", "ts"), received).alias("event_ts"),
+                      F.coalesce(_device(F.col("key")), F.lit("unknown")).alias("device_id"),
+                      "topic", "partition", F.col("offset").alias("kafka_offset"), received.alias("received_at"))
+    keep = F.col("sensor_type").isNotNull() & F.col("value").isNotNull()
+    return emit_where(staged, keep, [F.col(c) for c in staged.columns])
 
 
 def echo_to_distance(echoes: DataFrame, max_cm: int = 4000) -> DataFrame:
