@@ -29,22 +29,30 @@ def latest_per_key(events: pd.DataFrame, keys: list[str], n: int) -> pd.DataFram
     return ordered.groupby(keys, dropna=False, sort=False).tail(n)
 
 
-def fill_events(events: pd.DataFrame, n: int, channels: tuple[str, ...]) -> pd.DataFrame:
-    """Messages that still decide a forward-filled buffer of ``n`` points.
+def fill_events(events: pd.DataFrame, n: int, channels: tuple[str, ...], keys: list[str] | None = None) -> pd.DataFrame:
+    """Messages that still decide a forward-filled buffer of ``n`` points, per key.
 
-    Keeps the ``n`` latest messages plus, for each channel, the latest older message that set it:
-    everything else is superseded whatever arrives later.
+    Keeps each key's ``n`` latest messages plus, for each channel, the latest older message that
+    set it: everything else is superseded whatever arrives later.
     """
     if events.empty:
         return events
-    ordered = events.drop_duplicates(subset=["partition", "offset"], keep="last").sort_values(ORDER, kind="mergesort")
-    head, tail = ordered.iloc[:-n] if len(ordered) > n else ordered.iloc[:0], ordered.tail(n)
-    keep = [tail]
+    keys = keys or []
+    ordered = (events.drop_duplicates(subset=keys + ["partition", "offset"], keep="last")
+               .sort_values(keys + ORDER, kind="mergesort"))
+    if keys:
+        from_end = ordered.groupby(keys, dropna=False, sort=False).cumcount(ascending=False).to_numpy()
+    else:
+        from_end = np.arange(len(ordered))[::-1]
+    recent = from_end < n
+    keep = recent.copy()
+    older = ordered[~recent]
     for c in channels:
-        setters = head[head[c].notna()]
+        setters = older[older[c].notna()]
         if len(setters):
-            keep.append(setters.tail(1))
-    return pd.concat(keep).drop_duplicates(subset=["partition", "offset"]).sort_values(ORDER, kind="mergesort")
+            last = setters.groupby(keys, dropna=False, sort=False).tail(1) if keys else setters.tail(1)
+            keep |= ordered.index.isin(last.index)
+    return ordered[keep]
 
 
 def fill_points(events: pd.DataFrame, n: int, channels: tuple[str, ...], initial: float = 0.0) -> pd.DataFrame:

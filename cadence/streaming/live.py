@@ -43,7 +43,11 @@ def _save(state: GroupState, version: int, events: pd.DataFrame) -> None:
 
 
 def _reduce_partitions(reduce, schema: str):
-    """A mapInPandas function folding a partition's batches through ``reduce`` (bounded memory)."""
+    """A mapInPandas function folding a partition's batches through ``reduce`` (bounded memory).
+
+    Pandas functions record the shipped files when they are defined, so ``ship_package`` is
+    called at the top of each builder below, before any of them is created.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = None
         for pdf in batches:
@@ -54,7 +58,6 @@ def _reduce_partitions(reduce, schema: str):
 
 
 def _write(df: DataFrame, out_path: str, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
-    ship_package(df.sparkSession)
     return (df.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).queryName(name)
             .trigger(**trigger).start(out_path))
@@ -81,6 +84,7 @@ LAST_N_OUT = ("device_id string, sensor_type string, version long, recency int,
 
 def last_n_updates(messages: DataFrame, n: int = 60) -> DataFrame:
     """Streaming buffer versions of the last ``n`` accepted values per (device_id, sensor_type)."""
+    ship_package(messages.sparkSession)
     keys = ["device_id", "sensor_type"]
     decoded = _arrival(D.decode_json_aliased(messages)).select(*keys, *LAST_N_COLUMNS)
     partial = decoded.mapInPandas(_reduce_partitions(lambda p: B.latest_per_key(p, keys, n), LAST_N_IN), LAST_N_IN)
@@ -127,14 +131,14 @@ CHANNELS = ("sound_level", "distance")
 
 def forward_fill_updates(messages: DataFrame, n: int = 60, tz: str = D.LOCAL_TZ) -> DataFrame:
     """Streaming versions of each device's last ``n`` points carrying the latest sound and distance."""
+    ship_package(messages.sparkSession)
     wide = D.decode_json_wide(messages)
     event = D.zoned_time_of(F.col("__ts_kind"), F.col("__ts_text"), F.col("arrival_ts"), tz)
     decoded = (_arrival(wide.withColumn("__event", event).filter(F.col("__event").isNotNull()))
                .withColumn("event_us", F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), F.col("__event")))
                .select("device_id", *FILL_COLUMNS))
     partial = decoded.mapInPandas(_reduce_partitions(
-        lambda p: p.groupby("device_id", dropna=False, sort=False, group_keys=False)
-        .apply(lambda g: B.fill_events(g, n, CHANNELS)), FILL_IN), FILL_IN)
+        lambda p: B.fill_events(p.reset_index(drop=True), n, CHANNELS, ["device_id"]), FILL_IN), FILL_IN)
 
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         version, events = _load(state, FILL_COLUMNS)
@@ -202,6 +206,7 @@ def breach_updates(messages: DataFrame, n: int = 500, threshold: float = 1000) -
 
     The buffer is one bounded group; each partition forwards at most ``n`` rows per micro-batch.
     """
+    ship_package(messages.sparkSession)
     decoded = (_arrival(D.decode_volume_strict(messages))
                .select(F.lit(0).alias("__all"), *BREACH_COLUMNS))
     partial = decoded.mapInPandas(_reduce_partitions(lambda p: B.latest(p, n), BREACH_IN), BREACH_IN)
