@@ -45,7 +45,8 @@ def start_traffic_ingest(messages: DataFrame, store_path: str, checkpoint: str,
 
 def start_report_refresh(spark: SparkSession, readings: DataFrame, store_reader, report_path: str,
                          checkpoint: str, now: str, hours: int = 24, limit: int | None = 50000,
-                         threshold: float = 50, every: str = "10 seconds") -> StreamingQuery:
+                         threshold: float = 50, every: str = "10 seconds",
+                         trigger: dict | None = None) -> StreamingQuery:
     """Recompute the per-device traffic report whenever the store grows, at most every ``every``.
 
     ``readings`` is a stream over the store (it only signals new data); ``store_reader()``
@@ -56,4 +57,4 @@ def start_report_refresh(spark: SparkSession, readings: DataFrame, store_reader,
         S.traffic_report(recent, threshold).write.mode("overwrite").parquet(report_path)
 
     return (readings.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
-            .queryName("traffic_report_refresh").trigger(processingTime=every).start())
+            .queryName("traffic_report_refresh").trigger(**(trigger or {"processingTime": every})).start())

@@ -115,3 +115,25 @@ def test_fanout_sinks_agree(spark, sf001, tmp_path):
     assert rows and all(r.stored_rows >= 0 and r.live_messages >= 0 for r in rows)
     stored = sum(r.stored_rows for r in rows)
     assert stored == T.traffic_ingest(spark, sf001, work_dir=str(tmp_path / "ing")).count()
+
+
+def test_report_refresh_replaces_report(spark, sf001, tmp_path):
+    from cadence.operators import series as S
+    from cadence.sources.tables import SCHEMAS, load_table
+    store = str(tmp_path / "store")
+    load_table(spark, sf001, "readings").write.parquet(store)
+    reader = lambda: spark.read.schema(SCHEMAS["readings"]).parquet(store)
+    report = str(tmp_path / "report")
+    for _ in range(2):
+        stream = spark.readStream.schema(SCHEMAS["readings"]).parquet(store)
+        q = I.start_report_refresh(spark, stream, reader, report, str(tmp_path / "ckpt"), "2025-11-03 00:00:00",
+                                   trigger=DRAIN)
+        q.awaitTermination()
+        load_table(spark, sf001, "readings").limit(10).write.mode("append").parquet(store)
+    got = spark.read.parquet(report)
+    recent = S.recent_readings(spark.read.schema(SCHEMAS["readings"]).parquet(store).limit(0).unionByName(
+        load_table(spark, sf001, "readings")).unionByName(load_table(spark, sf001, "readings").limit(10)),
+        "2025-11-03 00:00:00").withColumnRenamed("timestamp", "event_ts")
+    want = S.traffic_report(recent)
+    norm = lambda df: sorted((r.device_id, r.metric, None if r.value is None else round(r.value, 6)) for r in df.collect())
+    assert norm(got) == norm(want)
