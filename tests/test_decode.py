@@ -1,7 +1,7 @@
 """Decoders: the documented payload cases and agreement with brute-force Python over sf0.01."""
 
 import collections
-from datetime import datetime
+from datetime import datetime, timezone
 
 import duckdb
 import pytest
@@ -146,3 +146,57 @@ def test_lines_match_brute_force(spark, sf001):
 def test_matches_sql(spark, sf001, duck001, name):
     import oracle
     oracle.compare(getattr(P, name)(spark, sf001), duck001, getattr(P, name.upper() + "_SQL"))
+
+
+def _distinct(rows):
+    seen = {}
+    for m in rows:
+        seen.setdefault((m[2], m[3], m[4]), m)
+    return list(seen.values())
+
+
+def test_traffic_ingest_matches_brute_force(spark, sf001, raw_messages, tmp_path):
+    tz = "Europe/Copenhagen"
+    want = []
+    for k, v, topic, p, o, ts in _distinct(raw_messages):
+        obj = brute.json_obj(v) if topic == "traffic-sensors" else None
+        if obj is None or not isinstance(obj.get("type"), str):
+            continue
+        value = brute.numeric(obj.get("value"))
+        if value is None:
+            continue
+        received = brute.local(ts, tz).replace(microsecond=0)
+        want.append((obj["type"], value, brute.wallclock(obj, received), _key(k) or "unknown", topic, p, o, received))
+    got = [tuple(r) for r in P.traffic_ingest(spark, sf001, work_dir=str(tmp_path / "t")).collect()]
+    assert collections.Counter(got) == collections.Counter(want)
+
+
+def test_volume_ingest_matches_brute_force(spark, sf001, raw_messages, tmp_path):
+    want = []
+    for _, v, topic, p, o, ts in _distinct(raw_messages):
+        if topic != "sound-level":
+            continue
+        s = brute.utf8(v)
+        x = brute.numeric(s) if s is not None else None
+        if x is None or not (-2 ** 31 <= int(x) < 2 ** 31):
+            continue
+        want.append((topic, p, o, ts.astimezone(timezone.utc).replace(tzinfo=None), int(x)))
+    got = [tuple(r) for r in P.volume_ingest(spark, sf001, work_dir=str(tmp_path / "v")).collect()]
+    assert collections.Counter(got) == collections.Counter(want)
+
+
+def test_traffic_line_publish_matches_brute_force(spark, sf001, tmp_path):
+    import json
+    lines = duckdb.sql(f"select device_id, line_no, read_at, raw from '{sf001}/serial_lines.parquet'").fetchall()
+    want = []
+    for d, n, read_at, raw in lines:
+        r = brute.parse_line(raw)
+        if r:
+            want.append((d, n, r[0], r[1], read_at.isoformat()))
+    rows = P.traffic_line_publish(spark, sf001, log_path=str(tmp_path / "topic")).collect()
+    got = [(r.device_id, r.line_no, r.sensor_type, r.value, r.ts) for r in rows]
+    assert collections.Counter(got) == collections.Counter(want)
+    for r in rows:
+        assert json.loads(r.payload) == {"type": r.sensor_type, "value": r.value, "ts": r.ts}
+    log = spark.read.parquet(str(tmp_path / "topic"))
+    assert log.count() == len(rows) and set(log.select("topic").distinct().toPandas()["topic"]) == {"traffic-sensors"}
