@@ -254,34 +254,45 @@ def recent_readings(readings: DataFrame, now: str, hours: int = 24, limit: int |
 
 # ---------------------------------------------------------------- the per-device report
 
-def traffic_report(recent: DataFrame, threshold: float = 50) -> DataFrame:
+def traffic_report(recent: DataFrame, threshold: float = 50, intensity_cuts: tuple[float, float] = (70, 85),
+                   proximity_cuts: tuple[float, float] = (10, 30)) -> DataFrame:
     """Long (device_id, metric, value) report of stats, bands, peak hours and correlation.
 
-    ``recent`` has the readings columns (event time as ``event_ts``). A metric is absent when its
-    part has no rows.
+    ``recent`` has the readings columns (event time as ``event_ts``). Statistics and both band
+    shares come from one grouped aggregation per (device, sensor); the hourly profile and the
+    correlation are the only other passes. A metric is absent when its part has no rows.
     """
-    stats = sensor_stats(recent, threshold)
-    parts = []
-    for sensor, prefix in ((SOUND, "sound"), (DISTANCE, "distance")):
-        s = stats.filter(F.col("sensor_type") == sensor)
-        parts.append(s.select("device_id", F.explode(F.array(*[
-            F.struct(F.lit(f"{prefix}_{m}").alias("metric"), F.col(m).cast("double").alias("value"))
-            for m in ("mean", "median", "stddev", "min", "max", "count")])).alias("m")))
-    bands = [(traffic_intensity(recent, threshold), {"intensity_low": "low", "intensity_medium": "medium",
-                                                     "intensity_high": "high"}),
-             (proximity_shares(recent), {"proximity_very_close": "very_close", "proximity_close": "close",
-                                         "proximity_far": "far"}),
-             (peak_quiet_hours(hourly_profile(recent, threshold)), {"peak_hour": "peak_hour",
-                                                                    "quietest_hour": "quietest_hour"}),
-             (sensor_correlation(recent), {"correlation": "correlation"})]
-    for df, names in bands:
-        parts.append(df.select("device_id", F.explode(F.array(*[
+    v = F.col("value")
+    lo, hi = intensity_cuts
+    near, mid = proximity_cuts
+    sound_kept = (F.col("sensor_type") == SOUND) & (v >= threshold)
+    kept = recent.filter((F.col("sensor_type") == DISTANCE) | sound_kept)
+    agg = (kept.groupBy("device_id", "sensor_type")
+           .agg(F.avg("value").alias("mean"), F.median("value").alias("median"),
+                F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"), F.max("value").alias("max"),
+                F.count(F.lit(1)).alias("count"),
+                _share(v < lo).alias("intensity_low"), _share((v >= lo) & (v < hi)).alias("intensity_medium"),
+                _share(v >= hi).alias("intensity_high"), _share(v <= near).alias("proximity_very_close"),
+                _share((v > near) & (v <= mid)).alias("proximity_close"), _share(v > mid).alias("proximity_far")))
+    stats = ("mean", "median", "stddev", "min", "max", "count")
+
+    def metrics(sensor: str, names: list[tuple[str, str]]) -> DataFrame:
+        return agg.filter(F.col("sensor_type") == sensor).select("device_id", F.explode(F.array(*[
             F.struct(F.lit(metric).alias("metric"), F.col(col).cast("double").alias("value"))
-            for metric, col in names.items()])).alias("m")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("device_id", "m.metric", "m.value")
+            for metric, col in names])).alias("m"))
+
+    sound = metrics(SOUND, [(f"sound_{m}", m) for m in stats] +
+                    [(c, c) for c in ("intensity_low", "intensity_medium", "intensity_high")])
+    distance = metrics(DISTANCE, [(f"distance_{m}", m) for m in stats] +
+                       [(c, c) for c in ("proximity_very_close", "proximity_close", "proximity_far")])
+    peaks = peak_quiet_hours(hourly_profile(recent, threshold)).select("device_id", F.explode(F.array(
+        F.struct(F.lit("peak_hour").alias("metric"), F.col("peak_hour").cast("double").alias("value")),
+        F.struct(F.lit("quietest_hour").alias("metric"), F.col("quietest_hour").cast("double").alias("value"))))
+        .alias("m"))
+    corr = sensor_correlation(recent).select("device_id", F.struct(F.lit("correlation").alias("metric"),
+                                                                   F.col("correlation").alias("value")).alias("m"))
+    return (sound.unionByName(distance).unionByName(peaks).unionByName(corr)
+            .select("device_id", "m.metric", "m.value"))
 
 
 def micros(start: Column, end: Column) -> Column:

@@ -169,3 +169,26 @@ def test_matches_sql(spark, sf001, duck001, name):
 def test_matches_sql_on_odd_rows(spark, odd, duck_odd, name):
     import oracle
     oracle.compare(getattr(P, name)(spark, odd), duck_odd, getattr(P, name.upper() + "_SQL"))
+
+
+def test_traffic_report_equals_its_parts(spark, sf001):
+    recent = S.recent_readings(P._readings(spark, sf001), P.NOW).withColumnRenamed("timestamp", "event_ts")
+    want = {}
+    for r in S.sensor_stats(recent, 50).collect():
+        prefix = "sound" if r.sensor_type == "SOUND" else "distance"
+        for m in ("mean", "median", "stddev", "min", "max", "count"):
+            want[(r.device_id, f"{prefix}_{m}")] = None if r[m] is None else float(r[m])
+    for r in S.traffic_intensity(recent, 50).collect():
+        want.update({(r.device_id, "intensity_low"): r.low, (r.device_id, "intensity_medium"): r.medium,
+                     (r.device_id, "intensity_high"): r.high})
+    for r in S.proximity_shares(recent).collect():
+        want.update({(r.device_id, "proximity_very_close"): r.very_close, (r.device_id, "proximity_close"): r.close,
+                     (r.device_id, "proximity_far"): r.far})
+    for r in S.peak_quiet_hours(S.hourly_profile(recent, 50)).collect():
+        want.update({(r.device_id, "peak_hour"): float(r.peak_hour), (r.device_id, "quietest_hour"): float(r.quietest_hour)})
+    for r in S.sensor_correlation(recent).collect():
+        want[(r.device_id, "correlation")] = r.correlation
+    got = {(r.device_id, r.metric): r.value for r in S.traffic_report(recent, 50).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert (got[k] is None and v is None) or got[k] == pytest.approx(v), k
