@@ -174,13 +174,18 @@ def align_sensors(readings: DataFrame, left: str = SOUND, right: str = DISTANCE)
     return l.join(r, ["device_id", "second"]).select("device_id", "second", "sound", "distance")
 
 
-def _second_moments(readings: DataFrame, sensor: str, prefix: str) -> DataFrame:
+def _second_moments(readings: DataFrame, left: str, right: str) -> DataFrame:
+    """Per (device, second): row count, non-null count, mean and squared deviation of each sensor."""
     second = F.date_trunc("second", F.col("event_ts")).cast("timestamp_ntz")
-    return (readings.filter(F.col("sensor_type") == sensor)
-            .groupBy("device_id", second.alias("second"))
-            .agg(F.count(F.lit(1)).alias(f"{prefix}_rows"), F.count("value").alias(f"{prefix}_n"),
-                 F.avg("value").alias(f"{prefix}_mean"),
-                 (F.var_pop("value") * F.count("value")).alias(f"{prefix}_m2")))
+    cols = []
+    for sensor, prefix in ((left, "x"), (right, "y")):
+        is_sensor = F.col("sensor_type") == sensor
+        value = F.when(is_sensor, F.col("value"))
+        cols += [F.count_if(is_sensor).alias(f"{prefix}_rows"), F.count(value).alias(f"{prefix}_n"),
+                 F.avg(value).alias(f"{prefix}_mean"), (F.var_pop(value) * F.count(value)).alias(f"{prefix}_m2")]
+    return (readings.filter(F.col("sensor_type").isin(left, right))
+            .groupBy("device_id", second.alias("second")).agg(*cols)
+            .filter((F.col("x_rows") > 0) & (F.col("y_rows") > 0)))
 
 
 def sensor_correlation(readings: DataFrame, left: str = SOUND, right: str = DISTANCE,
@@ -191,8 +196,7 @@ def sensor_correlation(readings: DataFrame, left: str = SOUND, right: str = DIST
     from those (a second with a and b values contributes a*b pairs), centred on the device means
     for numerical stability. Null when there are fewer than ``min_pairs`` pairs; 0 when undefined.
     """
-    s = _second_moments(readings, left, "x").join(_second_moments(readings, right, "y"), ["device_id", "second"])
-    s = s.withColumn("pairs", F.col("x_n") * F.col("y_n"))
+    s = _second_moments(readings, left, right).withColumn("pairs", F.col("x_n") * F.col("y_n"))
     dev = (s.groupBy("device_id")
            .agg(F.sum(F.col("x_rows") * F.col("y_rows")).alias("n_pairs"), F.sum("pairs").alias("n_complete"),
                 F.try_divide(F.sum(F.col("pairs") * F.col("x_mean")), F.sum("pairs")).alias("mx"),
