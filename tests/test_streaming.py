@@ -137,3 +137,27 @@ def test_report_refresh_replaces_report(spark, sf001, tmp_path):
     want = S.traffic_report(recent)
     norm = lambda df: sorted((r.device_id, r.metric, None if r.value is None else round(r.value, 6)) for r in df.collect())
     assert norm(got) == norm(want)
+
+
+def test_views_exact_across_micro_batches_and_restart(spark, sf001, tmp_path):
+    """Messages split at random into six files, one per micro-batch, with a restart after three:
+    every live view must equal the one computed from the whole log in a single batch."""
+    messages = read_message_log(spark, os.path.join(sf001, "messages.parquet"))
+    parts = messages.randomSplit([1.0] * 6, seed=11)
+    src = tmp_path / "log"
+    views = {"last": (L.start_last_n, L.current_last_n), "fill": (L.start_forward_fill, L.current_forward_fill),
+             "count": (L.start_message_count, L.current_message_count),
+             "breach": (L.start_breach_summary, L.current_breach_summary)}
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(str(src / f"part{i}"))
+        if i not in (2, 5):
+            continue
+        for name, (start, _) in views.items():
+            stream = stream_message_log(spark, str(src / "*"), max_files_per_trigger=1)
+            start(stream, str(tmp_path / name / "view"), str(tmp_path / name / "ckpt"), trigger=DRAIN).awaitTermination()
+    whole = {"last": P.stream_last_n, "fill": P.stream_forward_fill, "count": P.stream_message_count,
+             "breach": P.stream_breach_summary}
+    for name, (_, current) in views.items():
+        got = sorted(map(tuple, current(spark, str(tmp_path / name / "view")).collect()), key=repr)
+        want = sorted(map(tuple, whole[name](spark, sf001, work_dir=str(tmp_path / f"{name}_whole")).collect()), key=repr)
+        assert got == want, name
