@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cadence.operators import ratings as R
 from cadence.session import scratch_path
@@ -121,16 +122,23 @@ def ratings_report_job(spark: SparkSession, ratings: DataFrame, movies: DataFram
 
     Reports: unique_counts, avg_ratings, top10_movies, title_yearly_trend and genre_avg_ratings.
     Each replaces the previous run's report of the same name. The shared weighted ratings are
-    persisted once because every report re-reads them. Returns the per-movie means.
+    persisted once because every report re-reads them, and the five independent writes are
+    submitted together so Spark can run their jobs side by side. Returns the per-movie means.
     """
     weighted = R.weighted_ratings(ratings, movies, tags).persist()
     try:
         means = R.avg_rating_per_movie(weighted)
-        write_csv(R.unique_counts(ratings, movies), f"{out_dir}/unique_counts")
-        write_csv(means.orderBy("movieId"), f"{out_dir}/avg_ratings")
-        write_csv(R.top_rated(means, 10).select("movieId", "title", "avg_rating"), f"{out_dir}/top10_movies")
-        write_csv(R.yearly_rating_trend(weighted, title, span), f"{out_dir}/title_yearly_trend")
-        write_csv(R.genre_avg_rating(weighted, movies), f"{out_dir}/genre_avg_ratings")
+        reports = {
+            "unique_counts": R.unique_counts(ratings, movies),
+            "avg_ratings": means.orderBy("movieId"),
+            "top10_movies": R.top_rated(means, 10).select("movieId", "title", "avg_rating"),
+            "title_yearly_trend": R.yearly_rating_trend(weighted, title, span),
+            "genre_avg_ratings": R.genre_avg_rating(weighted, movies),
+        }
+        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+            futures = [pool.submit(write_csv, df, f"{out_dir}/{name}") for name, df in reports.items()]
+            for f in futures:
+                f.result()
     finally:
         weighted.unpersist()
     return read_csv(spark, f"{out_dir}/avg_ratings", MEANS_SCHEMA)
