@@ -9,18 +9,22 @@ from cadence.operators import decode as D
 from cadence.session import scratch_path
 from cadence.sources import stores as ST
 from cadence.sources.messages import as_messages, stream_message_log, write_message_log
-from cadence.sources.tables import load_table
+from cadence.sources.tables import load_table, spread
 from cadence.streaming import ingest as I
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return load_table(spark, folder, "messages")
+    return spread(load_table(spark, folder, "messages"))
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(load_table(spark, folder, "serial_lines"))
 
 
 # ---------------------------------------------------------------- decoders
 
 def parse_sensor_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return D.parse_sensor_lines(load_table(spark, folder, "serial_lines")).select(
+    return D.parse_sensor_lines(_lines(spark, folder)).select(
         "device_id", "line_no", "sensor_type", "value")
 
 
@@ -71,7 +75,7 @@ def publish_level_lines(lines: DataFrame, log_path: str) -> DataFrame:
 
 
 def volume_line_publish(spark: SparkSession, folder: str, log_path: str | None = None) -> DataFrame:
-    lines = load_table(spark, folder, "serial_lines")
+    lines = _lines(spark, folder)
     publish_level_lines(lines, log_path or scratch_path(spark, "level_topic"))
     return D.publishable_lines(lines)
 
@@ -85,7 +89,7 @@ def publish_traffic_lines(lines: DataFrame, log_path: str) -> DataFrame:
 
 
 def traffic_line_publish(spark: SparkSession, folder: str, log_path: str | None = None) -> DataFrame:
-    lines = load_table(spark, folder, "serial_lines")
+    lines = _lines(spark, folder)
     publish_traffic_lines(lines, log_path or scratch_path(spark, "traffic_topic"))
     return D.json_readings(lines)
 

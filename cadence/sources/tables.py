@@ -31,3 +31,17 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin rows over at least the default parallelism when the input has fewer splits.
+
+    Inputs stored as a few large single-row-group files arrive as a few splits; before per-row
+    work that is heavy on CPU (JSON and regex decoding, text splitting) this spreads them over
+    every core. Inputs that already have enough splits are returned unchanged, so the extra
+    shuffle never happens on large, well-split data.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
