@@ -236,11 +236,14 @@ def traffic_store_rows(messages: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     return emit_where(staged, keep, [F.col(c) for c in staged.columns])
 
 
-def echo_to_distance(echoes: DataFrame, max_cm: int = 4000) -> DataFrame:
-    """Echo time to whole centimetres: floor(us * 17 / 1000); no echo or out of range is an error."""
+def echo_to_distance(echoes: DataFrame, max_cm: int = 4000, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Echo time to whole centimetres: floor(us * 17 / 1000); no echo or out of range is an error.
+
+    ``keep`` names extra input columns to carry along (for example the measurement time).
+    """
     d = F.col("duration_us")
     scaled = d * 17
     cm = (scaled - F.pmod(scaled, F.lit(1000))) / 1000
     error = d.isNull() | (d == 0) | (cm <= 0) | (cm > max_cm)
-    return echoes.select("device_id", "seq", F.when(~error, cm.cast("int")).alias("distance_cm"),
+    return echoes.select("device_id", "seq", *keep, F.when(~error, cm.cast("int")).alias("distance_cm"),
                          F.coalesce(error, F.lit(True)).alias("is_error"))

@@ -133,6 +133,22 @@ def device_daily_breaches(spark: SparkSession, folder: str, threshold: float = 8
     return O.breach_summary(r, ["device_id", "day"], DAILY_ORDER, F.col("value") > threshold, "event_ts")
 
 
+def device_hourly_breaches(spark: SparkSession, folder: str, threshold: float = 85) -> DataFrame:
+    """Runs of loud sound per device, day and hour of day: the drill-down of the daily view."""
+    r = (_readings(spark, folder).filter(F.col("sensor_type") == S.SOUND)
+         .withColumn("day", F.to_date("event_ts")).withColumn("hour", F.hour("event_ts")))
+    return O.breach_summary(r, ["device_id", "day", "hour"], DAILY_ORDER, F.col("value") > threshold, "event_ts")
+
+
+def echo_error_rate(spark: SparkSession, folder: str, max_cm: int = 4000) -> DataFrame:
+    """Share of echo readings flagged as errors per device and hour of day, with the counts."""
+    from cadence.operators.decode import echo_to_distance
+    flagged = echo_to_distance(load_table(spark, folder, "echoes"), max_cm, keep=("measured_at",))
+    return (flagged.groupBy("device_id", F.hour("measured_at").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if("is_error").alias("errors"))
+            .withColumn("error_pct", F.col("errors") * 100.0 / F.col("n")))
+
+
 def threshold_runs(spark: SparkSession, folder: str, threshold: int = 1000) -> DataFrame:
     runs = O.threshold_runs(_levels(spark, folder), [], LEVEL_ORDER, F.col("volume") > threshold, "timestamp")
     return runs.select("run_no", "start_ts", "end_ts", "samples", "duration_us")
@@ -334,3 +350,30 @@ SELECT s.device_id, s.day, CAST(coalesce(p.breaches, 0) AS BIGINT) AS breaches,
        CASE WHEN s.span_us > 0 THEN 100.0 * coalesce(p.duration_us, 0) / s.span_us ELSE 0.0 END AS percent
 FROM span s LEFT JOIN per p ON s.device_id = p.device_id AND s.day = p.day
 """
+
+DEVICE_HOURLY_BREACHES_SQL = """
+WITH o AS (SELECT device_id, CAST(event_ts AS DATE) AS day, CAST(hour(event_ts) AS INTEGER) AS hour, event_ts AS ts,
+                  received_at, partition, kafka_offset, coalesce(value > 85, false) AS above
+           FROM readings WHERE sensor_type = 'SOUND'),
+f AS (SELECT *, above AND NOT coalesce(lag(above) OVER w, false) AS start FROM o
+      WINDOW w AS (PARTITION BY device_id, day, hour ORDER BY ts, received_at, partition, kafka_offset)),
+g AS (SELECT *, sum(CAST(start AS INTEGER)) OVER (PARTITION BY device_id, day, hour
+             ORDER BY ts, received_at, partition, kafka_offset ROWS UNBOUNDED PRECEDING) AS run_no FROM f),
+runs AS (SELECT device_id, day, hour, run_no, epoch_us(max(ts)) - epoch_us(min(ts)) AS d FROM g WHERE above GROUP BY ALL),
+per AS (SELECT device_id, day, hour, count(*) AS breaches, sum(d) AS duration_us FROM runs GROUP BY ALL),
+span AS (SELECT device_id, day, hour, epoch_us(max(ts)) - epoch_us(min(ts)) AS span_us FROM o GROUP BY ALL)
+SELECT s.device_id, s.day, s.hour, CAST(coalesce(p.breaches, 0) AS BIGINT) AS breaches,
+       CAST(coalesce(p.duration_us, 0) AS BIGINT) AS duration_us,
+       CASE WHEN s.span_us > 0 THEN 100.0 * coalesce(p.duration_us, 0) / s.span_us ELSE 0.0 END AS percent
+FROM span s LEFT JOIN per p ON s.device_id = p.device_id AND s.day = p.day AND s.hour = p.hour
+"""
+
+ECHO_ERROR_RATE_SQL = """
+WITH e AS (SELECT device_id, CAST(hour(measured_at) AS INTEGER) AS hour,
+                  (duration_us IS NULL OR duration_us = 0 OR floor(duration_us * 17 / 1000) <= 0
+                   OR floor(duration_us * 17 / 1000) > 4000) AS is_error
+           FROM echoes)
+SELECT device_id, hour, count(*) AS n, count(*) FILTER (WHERE is_error) AS errors,
+       100.0 * count(*) FILTER (WHERE is_error) / count(*) AS error_pct
+FROM e GROUP BY device_id, hour
+"""

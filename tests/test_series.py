@@ -155,7 +155,7 @@ NAMES = ["readings_scan", "ingest_row_count", "lookback", "noise_filter", "senso
          "last_n", "current_values", "sensor_stats", "device_daily_stats", "traffic_intensity", "proximity_shares",
          "hourly_profile", "peak_quiet_hours", "value_histogram", "align_sensors", "sensor_correlation",
          "forward_fill", "device_daily_breaches", "threshold_runs", "breach_summary", "time_range",
-         "volume_history_breaches"]
+         "volume_history_breaches", "device_hourly_breaches", "echo_error_rate"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -165,6 +165,7 @@ def test_matches_sql(spark, sf001, duck001, name):
 
 
 @pytest.mark.parametrize("name", ["sensor_stats", "forward_fill", "device_daily_breaches", "breach_summary",
+                                  "device_hourly_breaches", "echo_error_rate",
                                   "current_values", "sensor_correlation"])
 def test_matches_sql_on_odd_rows(spark, odd, duck_odd, name):
     import oracle
