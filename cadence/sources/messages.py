@@ -51,10 +51,14 @@ def write_message_log(messages: DataFrame, path: str, key_col: str = "key",
                       order_cols: tuple[str, ...] = ()) -> None:
     """Append messages to a Parquet log, grouped by key and ordered within it.
 
-    Hash-partitioning on the key plays the role of a topic partitioner: every key's messages
-    land in one file in ``order_cols`` order, so per-key order survives as it would in a topic.
+    With ``order_cols`` the rows are range-partitioned on (key, order) and sorted within each
+    part, so a key's messages stay in order across consecutive part files even when one busy key
+    is split over several of them. Without an order, the rebalance hint clusters by key and lets
+    adaptive execution split an oversized key.
     """
-    out = messages.repartition(F.col(key_col))
     if order_cols:
-        out = out.sortWithinPartitions(key_col, *order_cols)
+        out = (messages.repartitionByRange(F.col(key_col), *[F.col(c) for c in order_cols])
+               .sortWithinPartitions(key_col, *order_cols))
+    else:
+        out = messages.hint("rebalance", key_col)
     out.write.mode("append").parquet(path)

@@ -32,10 +32,12 @@ def with_event_date(readings: DataFrame) -> DataFrame:
 def write_by_event_date(readings: DataFrame, path: str) -> None:
     """Write the store split by event_date, replacing only the dates present in ``readings``.
 
-    Rows are clustered by date before writing so each date folder gets few, large files.
+    Rows are clustered by date before writing so each date folder gets few, large files; the
+    rebalance hint lets adaptive execution split a date that is too large for one task (a week
+    of data has only a handful of dates) instead of sending each date to a single writer.
     """
     dated = with_event_date(readings)
-    (dated.repartition("event_date").write
+    (dated.hint("rebalance", "event_date").write
      .option("partitionOverwriteMode", "dynamic")
      .mode("overwrite").partitionBy("event_date").parquet(path))
 
