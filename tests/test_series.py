@@ -193,3 +193,19 @@ def test_traffic_report_equals_its_parts(spark, sf001):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert (got[k] is None and v is None) or got[k] == pytest.approx(v), k
+
+
+def test_approx_hourly_quartiles_rank_within_one_percent(spark, sf001):
+    r = P._readings(spark, sf001)
+    values = S.noise_filter(r, "SOUND", 50).withColumn("hour", F.hour("event_ts"))
+    exact = {(x.device_id, x.hour): sorted(x.v) for x in
+             values.groupBy("device_id", "hour").agg(F.collect_list("value").alias("v")).collect()}
+    for x in S.approx_hourly_quantiles(r, 50).collect():
+        vals = exact[(x.device_id, x.hour)]
+        n = len(vals)
+        assert x.n == n
+        for q, got in ((0.25, x.q25), (0.5, x.q50), (0.75, x.q75)):
+            assert got in vals
+            lo = sum(v < got for v in vals)
+            hi = sum(v <= got for v in vals)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
