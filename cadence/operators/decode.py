@@ -24,9 +24,18 @@ def topic_messages(messages: DataFrame, topic: str) -> DataFrame:
     return messages.filter(F.col("topic") == topic)
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): copies delivered twice collapse to one."""
-    return messages.dropDuplicates(["topic", "partition", "offset"])
+def distinct_messages(messages: DataFrame, time_col: str = "timestamp", redelivery_delay: str | None = None,
+                      ) -> DataFrame:
+    """One row per (topic, partition, offset): copies delivered twice collapse to one.
+
+    On a stream the default keeps every identity in state, which is exact however late a copy
+    comes. When copies are known to arrive within ``redelivery_delay`` (for example "1 hour") of
+    the original's ``time_col``, the state is bounded by a watermark instead.
+    """
+    identity = ["topic", "partition", "offset"]
+    if redelivery_delay and messages.isStreaming:
+        return messages.withWatermark(time_col, redelivery_delay).dropDuplicatesWithinWatermark(identity)
+    return messages.dropDuplicates(identity)
 
 
 # ---------------------------------------------------------------- raw device lines

@@ -15,14 +15,16 @@ from cadence.operators import decode as D
 from cadence.operators import series as S
 
 
-def volume_rows(messages: DataFrame) -> DataFrame:
+def volume_rows(messages: DataFrame, redelivery_delay: str | None = None) -> DataFrame:
     """Distinct level messages decoded leniently: (topic, partition, offset, arrival_ts, volume)."""
-    return D.decode_volume_lenient(D.distinct_messages(D.topic_messages(messages, D.LEVEL_TOPIC)))
+    level = D.distinct_messages(D.topic_messages(messages, D.LEVEL_TOPIC), redelivery_delay=redelivery_delay)
+    return D.decode_volume_lenient(level)
 
 
-def traffic_rows(messages: DataFrame, tz: str = D.LOCAL_TZ) -> DataFrame:
+def traffic_rows(messages: DataFrame, tz: str = D.LOCAL_TZ, redelivery_delay: str | None = None) -> DataFrame:
     """Distinct traffic messages as rows of the readings store."""
-    return D.traffic_store_rows(D.distinct_messages(D.topic_messages(messages, D.TRAFFIC_TOPIC)), tz)
+    traffic = D.distinct_messages(D.topic_messages(messages, D.TRAFFIC_TOPIC), redelivery_delay=redelivery_delay)
+    return D.traffic_store_rows(traffic, tz)
 
 
 def _append(df: DataFrame, store_path: str, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
@@ -32,14 +34,14 @@ def _append(df: DataFrame, store_path: str, checkpoint: str, trigger: dict, name
 
 
 def start_volume_ingest(messages: DataFrame, store_path: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
-    return _append(volume_rows(messages), store_path, checkpoint, trigger or {"processingTime": "1 second"},
+                        trigger: dict | None = None, redelivery_delay: str | None = None) -> StreamingQuery:
+    return _append(volume_rows(messages, redelivery_delay), store_path, checkpoint, trigger or {"processingTime": "1 second"},
                    "volume_ingest")
 
 
 def start_traffic_ingest(messages: DataFrame, store_path: str, checkpoint: str, tz: str = D.LOCAL_TZ,
-                         trigger: dict | None = None) -> StreamingQuery:
-    return _append(traffic_rows(messages, tz), store_path, checkpoint, trigger or {"processingTime": "1 second"},
+                         trigger: dict | None = None, redelivery_delay: str | None = None) -> StreamingQuery:
+    return _append(traffic_rows(messages, tz, redelivery_delay), store_path, checkpoint, trigger or {"processingTime": "1 second"},
                    "traffic_ingest")
 
 

@@ -172,13 +172,14 @@ def current_forward_fill(spark: SparkSession, out_path: str) -> DataFrame:
 # ---------------------------------------------------------------- running message count per device
 
 def start_message_count(messages: DataFrame, out_path: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, redelivery_delay: str | None = None) -> StreamingQuery:
     """Running count of accepted, distinct messages per device.
 
     Distinctness is kept by streaming de-duplication on (topic, partition, offset), whose state is
-    sharded by message identity across the cluster.
+    sharded by message identity across the cluster; ``redelivery_delay`` bounds that state when
+    copies are known to arrive within it (see ``distinct_messages``).
     """
-    accepted = D.decode_json_aliased(messages).dropDuplicates(["topic", "partition", "offset"])
+    accepted = D.distinct_messages(D.decode_json_aliased(messages), "arrival_ts", redelivery_delay)
     counts = accepted.groupBy("device_id").agg(F.count(F.lit(1)).alias("n"))
 
     def append(batch: DataFrame, batch_id: int) -> None:

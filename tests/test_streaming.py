@@ -161,3 +161,14 @@ def test_views_exact_across_micro_batches_and_restart(spark, sf001, tmp_path):
         got = sorted(map(tuple, current(spark, str(tmp_path / name / "view")).collect()), key=repr)
         want = sorted(map(tuple, whole[name](spark, sf001, work_dir=str(tmp_path / f"{name}_whole")).collect()), key=repr)
         assert got == want, name
+
+
+def test_bounded_dedup_with_watermark(spark, sf001, tmp_path):
+    """With a redelivery bound the ingest still stores each message once."""
+    stream = stream_message_log(spark, sf001, "messages.parquet")
+    q = I.start_volume_ingest(stream, str(tmp_path / "store"), str(tmp_path / "ckpt"), trigger=DRAIN,
+                              redelivery_delay="1 hour")
+    q.awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "store"))
+    want = T.volume_ingest(spark, sf001, work_dir=str(tmp_path / "exact"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
