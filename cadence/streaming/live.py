@@ -134,7 +134,11 @@ def forward_fill_updates(messages: DataFrame, n: int = 60, tz: str = D.LOCAL_TZ)
     ship_package(messages.sparkSession)
     wide = D.decode_json_wide(messages)
     event = D.zoned_time_of(F.col("__ts_kind"), F.col("__ts_text"), F.col("arrival_ts"), tz)
-    decoded = (_arrival(wide.withColumn("__event", event).filter(F.col("__event").isNotNull()))
+    staged = wide.withColumn("__event", event)
+    kept = D.emit_where(staged, F.col("__event").isNotNull(),
+                        [F.col(c) for c in ("device_id", "arrival_ts", "partition", "offset", "__event",
+                                            "sound_level", "distance")])
+    decoded = (_arrival(kept)
                .withColumn("event_us", F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), F.col("__event")))
                .select("device_id", *FILL_COLUMNS))
     partial = decoded.mapInPandas(_reduce_partitions(
