@@ -45,17 +45,3 @@ def number_or_null(text: Column) -> Column:
 def lenient_int(text: Column) -> Column:
     """Finite number text truncated toward zero to a 32-bit integer, else null."""
     return number_or_null(text).try_cast("int")
-
-
-def json_object(text: Column) -> Column:
-    """Parsed JSON as a variant when ``text`` holds a JSON object, else null."""
-    v = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
-
-
-def member_kind(obj: Column, name: str) -> Column:
-    """Type name of member ``name`` of a JSON object: STRING, BIGINT, DECIMAL(..), DOUBLE, VOID...
-
-    Null when the member is absent.
-    """
-    return F.schema_of_variant(F.variant_get(obj, f"$.{name}", "variant"))

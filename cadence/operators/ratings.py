@@ -129,11 +129,6 @@ def unweighted_avg_rating_per_movie(rated: DataFrame) -> DataFrame:
             .agg(F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings")))
 
 
-def wide_mean(wide: DataFrame, keys: list[str]) -> DataFrame:
-    """Mean of the non-null ratings of a wide (one row per tag) table per ``keys``."""
-    return wide.groupBy(*keys).agg(F.avg("rating").alias("avg_rating"))
-
-
 def yearly_rating_trend(weighted: DataFrame, title: str, span: int = 10) -> DataFrame:
     """Tag-weighted mean rating per year of one title over its latest ``span`` + 1 years."""
     rows = trailing_years(title_ratings(weighted, title), span)

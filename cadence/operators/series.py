@@ -12,7 +12,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.times import micros_between
 
 SOUND, DISTANCE = "SOUND", "DISTANCE"
 TIME_FORMATS = ("%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%dT%H:%M:%S", "%Y-%m-%dT%H:%M:%S.%f",
@@ -297,7 +296,3 @@ def traffic_report(recent: DataFrame, threshold: float = 50, intensity_cuts: tup
                                                                    F.col("correlation").alias("value")).alias("m"))
     return (sound.unionByName(distance).unionByName(peaks).unionByName(corr)
             .select("device_id", "m.metric", "m.value"))
-
-
-def micros(start: Column, end: Column) -> Column:
-    return micros_between(start, end)
