@@ -24,7 +24,10 @@ TIE = "__tie"
 def _num_chunks(df: DataFrame, num_chunks: int | None) -> int:
     if num_chunks:
         return num_chunks
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "")
+    if configured.isdigit():
+        return int(configured)
+    return df.sparkSession.sparkContext.defaultParallelism
 
 
 def ordered_chunks(df: DataFrame, keys: list[str], order: list[str], num_chunks: int | None = None) -> DataFrame:
