@@ -67,7 +67,10 @@ def run_pieces(df: DataFrame, keys: list[str], order: list[str], above: Column,
     sample count and whether it starts at the chunk's first row. The summary has, per (key,
     chunk), the row count, first and last time and whether the last row is above.
     """
-    rows = ordered_chunks(df.withColumn("__above", F.coalesce(above, F.lit(False))), keys, order, num_chunks)
+    # Only the columns the runs need are checkpointed.
+    needed = list(dict.fromkeys([*keys, *order, ts]))
+    narrow = df.select(*needed, F.coalesce(above, F.lit(False)).alias("__above"))
+    rows = ordered_chunks(narrow, keys, order, num_chunks)
     w = Window.partitionBy(CHUNK, *keys).orderBy(ROW)
     prev = F.lag("__above").over(w)
     rows = rows.withColumn("__start", F.col("__above") & ~F.coalesce(prev, F.lit(False)))

@@ -115,7 +115,8 @@ def traffic_report(spark: SparkSession, folder: str, now: str = NOW, hours: int
 
 def forward_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's rows in arrival order carrying the latest sound and distance (0 before any)."""
-    r = _readings(spark, folder).filter(F.col("value").isNotNull())
+    r = (_readings(spark, folder).filter(F.col("value").isNotNull())
+         .select("device_id", "event_ts", "sensor_type", "value", *S.ARRIVAL_ORDER))
     kind = F.upper(F.col("sensor_type"))
     channels = {"sound": F.when(kind == S.SOUND, F.col("value")),
                 "distance": F.when(kind == S.DISTANCE, F.col("value"))}
