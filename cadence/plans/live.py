@@ -19,7 +19,9 @@ DRAIN = {"availableNow": True}
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_message_log(spark, folder, "messages.parquet")
+    # A folder of tables keeps each table in one file, so every micro-batch would be one split.
+    return stream_message_log(spark, folder, "messages.parquet",
+                              spread_to=spark.sparkContext.defaultParallelism)
 
 
 def _drain(query) -> None:

@@ -104,7 +104,7 @@ def _run_now(query) -> None:
 def volume_ingest(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Stream the level topic from its earliest offset into the level store, then read the store."""
     work = work_dir or scratch_path(spark, "volume_ingest")
-    messages = stream_message_log(spark, folder, "messages.parquet")
+    messages = stream_message_log(spark, folder, "messages.parquet", spread_to=spark.sparkContext.defaultParallelism)
     _run_now(I.start_volume_ingest(messages, f"{work}/store", f"{work}/checkpoint", trigger={"availableNow": True}))
     return spark.read.schema("topic string, partition int, offset long, arrival_ts timestamp, volume int") \
         .parquet(f"{work}/store")
@@ -113,7 +113,7 @@ def volume_ingest(spark: SparkSession, folder: str, work_dir: str | None = None)
 def traffic_ingest(spark: SparkSession, folder: str, work_dir: str | None = None, tz: str = D.LOCAL_TZ) -> DataFrame:
     """Stream the traffic topic into the readings store, then read the store."""
     work = work_dir or scratch_path(spark, "traffic_ingest")
-    messages = stream_message_log(spark, folder, "messages.parquet")
+    messages = stream_message_log(spark, folder, "messages.parquet", spread_to=spark.sparkContext.defaultParallelism)
     _run_now(I.start_traffic_ingest(messages, f"{work}/store", f"{work}/checkpoint", tz,
                                     trigger={"availableNow": True}))
     return spark.read.schema(", ".join([

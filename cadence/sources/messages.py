@@ -20,17 +20,20 @@ def read_message_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_message_log(spark: SparkSession, folder: str, file_glob: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, spread_to: int | None = None) -> DataFrame:
     """The log folder as a stream, oldest files first (a file source replays from the earliest data).
 
-    ``file_glob`` selects the log's files when the folder holds other data too.
+    ``file_glob`` selects the log's files when the folder holds other data too. ``spread_to``
+    round-robins each micro-batch over that many partitions, for logs kept in a few large files
+    whose micro-batches would otherwise decode in a few tasks.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(spread_to) if spread_to else stream
 
 
 def kafka_reader_options(bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> dict:
