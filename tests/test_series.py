@@ -209,3 +209,16 @@ def test_approx_hourly_quartiles_rank_within_one_percent(spark, sf001):
             lo = sum(v < got for v in vals)
             hi = sum(v <= got for v in vals)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_hot_series_and_repeated_rows_spread_over_chunks(spark):
+    from datetime import datetime
+    one_key = spark.createDataFrame([("hot", datetime(2025, 11, 1), i) for i in range(2000)],
+                                    "device_id string, ts timestamp_ntz, seq long")
+    chunks = O.ordered_chunks(one_key, ["device_id"], ["ts", "seq"], num_chunks=4)
+    sizes = [r["count"] for r in chunks.groupBy("__chunk").count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 2000 * 0.5
+    copies = spark.createDataFrame([("hot", datetime(2025, 11, 1), 1)] * 2000, "device_id string, ts timestamp_ntz, seq long")
+    sizes = [r["count"] for r in O.ordered_chunks(copies, ["device_id"], ["ts", "seq"], num_chunks=4)
+             .groupBy("__chunk").count().collect()]
+    assert len(sizes) == 4 and sum(sizes) == 2000
