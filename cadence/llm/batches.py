@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
 
 
 def bounded(batches: Iterator[pa.RecordBatch], column: str = "text",
             limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of at most ``limit`` bytes of ``column`` each, or a single row that is longer."""
     for batch in batches:
-        sizes = batch.column(column).fill_null("" if pa.types.is_string(batch.column(column).type) else b"")
-        ends = np.cumsum([len(x) for x in sizes.cast(pa.binary()).to_pylist()] or [0])
+        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(), dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
@@ -51,3 +51,14 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 20_000
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     """The column as UTF-8 bytes, nulls as empty."""
     return [x or b"" for x in batch.column(column).cast(pa.binary()).to_pylist()]
+
+
+def replace_pieces(pieces: pa.ListArray, values_of: Callable[[list], list[bytes]]) -> tuple[pa.Buffer, np.ndarray]:
+    """Put a value in place of each piece of each text, asking for the value of a piece once.
+
+    Returns all values one after the other, and where those of each piece start (and the last ends).
+    """
+    coded = pieces.values.dictionary_encode()
+    values = pa.array(values_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary()).take(coded.indices)
+    starts = np.frombuffer(values.buffers()[1], np.int32)[:len(values) + 1] if len(values) else np.zeros(1, np.int32)
+    return values.buffers()[2] or pa.py_buffer(b""), starts

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.llm import bpe_trie
+from cadence.llm import bpe_trie, token_files, token_lengths
+from cadence.session import scratch_path
 from cadence.sources.tables import table_path
 
 
@@ -22,3 +23,22 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 def encoded_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Ids and decoded text of every document under the lower-casing word vocabulary, as digests."""
     return bpe_trie.encode_documents(documents_of(spark, folder), vocabulary_path("word_bpe_49k.json", tokenizers))
+
+
+def token_length_totals(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How many documents and tokens any context limit keeps, from the histogram of encoded lengths."""
+    lengths = token_lengths.length_histogram(documents_of(spark, folder),
+                                             vocabulary_path("byte_bpe_50k.json", tokenizers))
+    return token_lengths.context_totals(lengths)
+
+
+def token_file_digests(spark: SparkSession, folder: str, tokenizers: str | None = None,
+                       output: str | None = None) -> DataFrame:
+    """Write every document's ids to compressed files and read them back: place, number and checksum.
+
+    The files go to the new folder ``output``, by default one in the shared scratch folder.
+    """
+    output = output or scratch_path(spark, "token-files")
+    token_files.write_token_files(documents_of(spark, folder), output,
+                                  vocabulary_path("byte_bpe_50k.json", tokenizers))
+    return token_files.read_token_digests(spark.read.parquet(output))
