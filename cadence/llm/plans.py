@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.llm import bpe_trie, token_files, token_lengths
+from cadence.llm import bpe_trie, substring_dedup, suffix_dedup, token_files, token_lengths
 from cadence.session import scratch_path
 from cadence.sources.tables import table_path
 
@@ -42,3 +42,13 @@ def token_file_digests(spark: SparkSession, folder: str, tokenizers: str | None
     token_files.write_token_files(documents_of(spark, folder), output,
                                   vocabulary_path("byte_bpe_50k.json", tokenizers))
     return token_files.read_token_digests(spark.read.parquet(output))
+
+
+def earlier_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, what is left without runs of 50 words that an earlier document has."""
+    return substring_dedup.removal_report(documents_of(spark, folder))
+
+
+def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, what is left without strings of 200 bytes that occur anywhere else."""
+    return suffix_dedup.removal_report(documents_of(spark, folder))
