@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.llm import bpe_trie, substring_dedup, suffix_dedup, token_files, token_lengths
+from cadence.llm import (bpe_trie, licence_scan, quality_rules, substring_dedup, suffix_dedup, token_files,
+                         token_lengths)
 from cadence.session import scratch_path
 from cadence.sources.tables import table_path
 
@@ -52,3 +53,13 @@ def earlier_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, what is left without strings of 200 bytes that occur anywhere else."""
     return suffix_dedup.removal_report(documents_of(spark, folder))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document and whether they suit its language and source."""
+    return quality_rules.judge(documents_of(spark, folder))
+
+
+def stated_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that documents state, as a whole or in a line or sentence."""
+    return licence_scan.find_licences(documents_of(spark, folder))
