@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.llm.quality_rules import let
+
 PERMISSION = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
@@ -49,28 +51,36 @@ NAMES = {
 }
 NOTICES = ["Licensed under {}", "Released under {}", "Distributed under {}", "This work is licensed under {}",
            "This software is licensed under {}", "This project is licensed under {}", "SPDX-License-Identifier: {}"]
-SPELLINGS = [(r"licenc", "licens"), (r"\bv(?:ersion)? ?(?=\d)", ""), (r"(?<=\d)\.0\b", ""), (r"\bnon[- ]commercial\b", "noncommercial"),
-             (r"\bshare[- ]alike\b", "sharealike"), (r"\bgnu gpl\b", "gnu general public license")]
+# Equivalent spellings, as they read without punctuation.
+SPELLINGS = {"licenc": "licens", " version ": " ", " v2": " 2", " v3": " 3", " v4": " 4", " 1 0": " 1", " 2 0": " 2",
+             " 3 0": " 3", " 4 0": " 4", "non commercial": "noncommercial", "share alike": "sharealike",
+             "gnu gpl": "gnu general public license", "all rights reserved": ""}
+
 
+def spelled(text: Column) -> Column:
+    for written, form in SPELLINGS.items():
+        text = F.replace(text, F.lit(written), F.lit(form))
+    return F.trim(text)
 
-def canonical(text: Column) -> Column:
-    """One form for all ways to write the same licence text."""
-    text = F.lower(text)
-    text = F.regexp_replace(text, r"(?m)^[^a-z0-9\n]*(?:copyright\b|©|\(c\))[^\n]*$", " ")
-    for written, form in SPELLINGS:
-        text = F.regexp_replace(text, written, form)
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
 
+def canonical_parts(text: Column) -> Column:
+    """Lines and sentences in one form for all ways to write them; copyright lines come out empty."""
+    parts = F.split(F.lower(text), r"[.!?;]\s+|\n")
+    plain = F.transform(parts, lambda p: F.trim(F.regexp_replace(p, r"[\x00-/:-@\[-`{-\x7F\xA0\u2010-\u201F]+", " ")))
+    return F.transform(plain, lambda p: F.when(p.startswith("copyright ") | p.startswith("©") | p.startswith("c 19") |
+                                               p.startswith("c 20"), "").otherwise(spelled(p)))
 
-def digest(text: Column) -> Column:
-    return F.sha2(canonical(text), 256)
+
+def canonical(parts: Column) -> Column:
+    """The whole text in one form, from its parts."""
+    return spelled(F.array_join(F.array_remove(parts, ""), " "))
 
 
 def known_digests(spark: SparkSession) -> DataFrame:
     """licence and digest of every known text; a few hundred rows at most."""
     notices = [(licence, notice.format(name)) for licence, names in NAMES.items() for name in names for notice in NOTICES]
     known = spark.createDataFrame(FULL_TEXTS + notices, "licence string, text string")
-    return known.select("licence", digest(F.col("text")).alias("digest")).distinct()
+    return known.select("licence", F.sha2(canonical(canonical_parts(F.col("text"))), 256).alias("digest")).distinct()
 
 
 def find_licences(documents: DataFrame) -> DataFrame:
@@ -80,12 +90,12 @@ def find_licences(documents: DataFrame) -> DataFrame:
     Documents without a doc_id are left out; rows that share one are counted together. The known
     digests are a fixed list, so they are broadcast and documents are never shuffled.
     """
-    text = F.col("text")
-    parts = F.split(text, r"(?<=[.!?;])\s+|\n")
-    units = documents.filter("doc_id is not null").select("doc_id", F.explode(F.concat(
-        F.array(F.struct(text.alias("unit"), F.lit(True).alias("whole"))),
-        F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.struct(p.alias("unit"), F.lit(False).alias("whole"))))
-    ).alias("u")).select("doc_id", "u.*")
-    found = (units.select("doc_id", "whole", digest(F.col("unit")).alias("digest"))
-             .join(F.broadcast(known_digests(documents.sparkSession)), "digest"))
+    def units(parts: Column) -> Column:
+        whole = F.struct(F.sha2(canonical(parts), 256).alias("digest"), F.lit(True).alias("whole"))
+        return F.concat(F.array(whole), F.transform(F.array_remove(parts, ""), lambda p: F.struct(
+            F.sha2(p, 256).alias("digest"), F.lit(False).alias("whole"))))
+
+    digests = (documents.filter("doc_id is not null")
+               .select("doc_id", F.inline(let(canonical_parts(F.coalesce("text", F.lit(""))), units))))
+    found = digests.join(F.broadcast(known_digests(documents.sparkSession)), "digest")
     return found.groupBy("doc_id", "licence").agg(F.count("*").alias("n_places"), F.max("whole").alias("whole"))

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.llm import (bpe_trie, licence_scan, quality_rules, substring_dedup, suffix_dedup, token_files,
+from cadence.llm import (bpe_trie, jaccard_join, licence_scan, quality_rules, substring_dedup, suffix_dedup, token_files,
                          token_lengths)
 from cadence.session import scratch_path
 from cadence.sources.tables import table_path
@@ -63,3 +63,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def stated_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that documents state, as a whole or in a line or sentence."""
     return licence_scan.find_licences(documents_of(spark, folder))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the smallest doc_id of those that share three quarters of their 5-word runs."""
+    return jaccard_join.near_duplicates(documents_of(spark, folder))
