@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.llm import (bpe_trie, jaccard_join, licence_scan, quality_rules, substring_dedup, suffix_dedup, token_files,
-                         token_lengths)
+                         token_lengths, toxicity)
 from cadence.session import scratch_path
 from cadence.sources.tables import table_path
 
@@ -68,3 +68,10 @@ def stated_licences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the smallest doc_id of those that share three quarters of their 5-word runs."""
     return jaccard_join.near_duplicates(documents_of(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from the labels outside a held-out quarter."""
+    documents = documents_of(spark, folder)
+    labels = spark.read.parquet(table_path(folder, "labels"))
+    return toxicity.scored(documents, toxicity.fit(toxicity.labelled(documents, labels)))
