@@ -10,13 +10,15 @@ from __future__ import annotations
 import os
 from array import array
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from cadence.llm.batches import replace_pieces
 
-CACHED_PIECES = 800_000
+CACHED_PIECES = 1_200_000
+SPACE_LETTER = "\u0120"  # how byte-level vocabularies write a space
 OTHER_SPACE = r" [ \t\n\r\v\f]| $"  # a space that no word follows
 
 
@@ -31,6 +33,8 @@ class PieceIds:
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.code = "H" if self.size <= 1 << 16 else "I"
         self.width = array(self.code).itemsize
+        leads = {i for t, i in self.tokenizer.get_vocab().items() if t[0] == SPACE_LETTER}
+        self.leads = np.isin(np.arange(self.size), list(leads))
         self.seen: dict[str, bytes] = {}
 
     def fresh(self, pieces: list[str]) -> list[bytes]:
@@ -42,7 +46,10 @@ class PieceIds:
         if len(self.seen) + len(pieces) > CACHED_PIECES:
             self.seen.clear()
         missing = [p for p in pieces if p not in self.seen]
-        self.seen.update(zip(missing, self.fresh([" " + p for p in missing])))
+        if missing:  # in one text: only a token at the start of a piece begins with a space
+            ids = np.array(self.tokenizer.encode(" " + " ".join(missing), add_special_tokens=False).ids, self.code)
+            raw, starts = ids.tobytes(), (np.flatnonzero(self.leads[ids]) * self.width).tolist()
+            self.seen.update(zip(missing, map(raw.__getitem__, map(slice, starts, [*starts[1:], len(raw)])), strict=True))
         return [self.seen[p] for p in pieces]
 
     def encode(self, texts: pa.StringArray) -> list[bytes]:

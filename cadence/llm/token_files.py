@@ -31,15 +31,15 @@ from cadence.llm.byte_ids import piece_ids
 from cadence.session import ship_package
 
 SHARD_IDS = 1 << 20
-ROUNDS, RULES = 4, 3800  # of pairs replaced together; as many rules a round
+ROUNDS, RULES = 3, 5000  # of pairs replaced together; as many rules a round
 LEAST = 6  # uses that a rule must have
 SHARD_SCHEMA = ("shard long, n_ids long, vocabulary int, wide boolean, doc_ids array<long>, n_tokens binary, "
                 "starts binary, rules binary, lengths binary, symbols binary")
-TABLE_BITS = 18
+SLOT_BITS = 17
 
 
 def _slots(pairs: np.ndarray) -> np.ndarray:
-    return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+    return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,20 +58,21 @@ def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> tuple[np.nda
         if len(symbols) < 2:
             break
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        pairs[last[:-1]] = np.uint64(2**64 - 1)
-        ordered = np.sort(pairs)
-        heads = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-        counts = np.diff(np.r_[heads, len(ordered)])
-        counts[ordered[heads] == np.uint64(2**64 - 1)] = 0
-        top = np.argsort(-counts, kind="stable")[:RULES]
+        slots = _slots(pairs)
+        inside = ~last[:-1]
+        pair_of = np.zeros(1 << SLOT_BITS, np.uint64)
+        pair_of[slots[inside]] = pairs[inside]  # pairs that share a slot leave it to one of them
+        chosen_place = inside & (pair_of[slots] == pairs)
+        counts = np.bincount(slots[chosen_place], minlength=1 << SLOT_BITS)
+        top = np.argpartition(-counts, RULES)[:RULES]
         top = top[counts[top] >= LEAST]
         if not len(top):
             break
-        chosen = ordered[heads[top]]
-        table = np.zeros(1 << TABLE_BITS, np.int64)
-        table[_slots(chosen[::-1])] = np.arange(len(chosen))[::-1]
-        found = table[_slots(pairs)]
-        rank = np.where(chosen[found] == pairs, found, len(chosen))
+        top = top[np.argsort(-counts[top], kind="stable")]
+        chosen = pair_of[top]
+        rank_of = np.full(1 << SLOT_BITS, len(chosen), np.int32)
+        rank_of[top] = np.arange(len(chosen))
+        rank = np.where(chosen_place, rank_of[slots], np.int32(len(chosen)))
         left, right = np.r_[len(chosen), rank[:-1]], np.r_[rank[1:], len(chosen)]
         at = np.flatnonzero((rank < len(chosen)) & (rank < left) & (rank <= right))
         symbols[at] = (vocabulary + made + rank[at]).astype(np.uint32)
