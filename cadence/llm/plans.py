@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.llm import (bpe_trie, jaccard_join, licence_scan, quality_rules, substring_dedup, suffix_dedup, token_files,
+from cadence.llm import (bpe_trie, decontaminate, jaccard_join, licence_scan, quality_rules, substring_dedup, suffix_dedup, token_files,
                          token_lengths, toxicity)
 from cadence.session import scratch_path
 from cadence.sources.tables import table_path
@@ -75,3 +75,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = documents_of(spark, folder)
     labels = spark.read.parquet(table_path(folder, "labels"))
     return toxicity.scored(documents, toxicity.fit(toxicity.labelled(documents, labels)))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents contain passages of the benchmark, exactly or with a few characters changed."""
+    return decontaminate.find_passages(documents_of(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
