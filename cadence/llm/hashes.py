@@ -14,7 +14,7 @@ import pyarrow as pa
 
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 BASE = 0x9E3779B97F4A7C13  # odd, so that its powers have inverses modulo 2**64
-SEGMENT = 1 << 21
+SEGMENT = 1 << 19
 PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -73,18 +73,25 @@ def words(raw: np.ndarray, offsets: np.ndarray, codes: np.ndarray = BYTE_CODES,
     return starts, ends, mix(np.add.reduceat(values, starts - starts[0])), firsts
 
 
+def coded(symbols: np.ndarray) -> np.ndarray:
+    """Symbols as 64-bit hashes: bytes get theirs here, words have them."""
+    return BYTE_CODES[symbols] if symbols.dtype == np.uint8 else symbols
+
+
 def runs(symbols: np.ndarray, k: int) -> np.ndarray:
     """Hash of the ``k`` symbols from each place on; empty when there are fewer."""
+    symbols = coded(symbols)
     total = np.r_[np.uint64(0), np.cumsum(symbols * powers(len(symbols) or 1)[:len(symbols)])]
     size = max(0, len(symbols) - k + 1)
     return mix((total[k:] - total[:-k])[:size] * powers(size or 1, True)[:size]) if size else np.empty(0, np.uint64)
 
 
-def _segment(symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray, first: int, last: int, window: int,
+def _segment(symbols: np.ndarray, firsts: np.ndarray, first: int, last: int, window: int,
              k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors of the windows that start at ``first`` or later and before ``last``."""
     reach = window - k
     low, high = max(0, first - reach), min(len(symbols), last + reach + window)
-    part = symbols[low:high]
+    part = coded(symbols[low:high])
     total = np.r_[np.uint64(0), np.cumsum(part * powers(len(part)))]
     back = powers(len(part) + 1, True)
     grams = mix((total[k:] - total[:-k]) * back[:len(part) - k + 1])
@@ -95,11 +102,12 @@ def _segment(symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray, first:
         span *= 2
     rest = reach + 1 - span
     best = np.minimum(best[:-rest], best[rest:]) if rest else best
-    heads = np.arange(max(first, low), min(last, low + len(best)))
-    heads = heads[stops[heads] - heads >= window]
-    at = np.unique(best[heads - low] & PLACE).astype(np.int64)
-    left = np.maximum(starts[at + low] - low, at - reach)
-    right = np.minimum(stops[at + low] - low, at + window)
+    heads = np.arange(first, min(last, low + len(best)))
+    heads = heads[firsts[np.searchsorted(firsts, heads, side="right")] - heads >= window] - low
+    at = np.unique(best[heads] & PLACE).astype(np.int64)
+    text = np.searchsorted(firsts, at + low, side="right")
+    left = np.maximum(firsts[text - 1] - low, at - reach)
+    right = np.minimum(firsts[text] - low, at + window)
     around = mix((total[right] - total[left]) * back[left] + (at - left).astype(np.uint64) * np.uint64(BASE)
                  + ((right - at) << 20).astype(np.uint64))
     return at + low, grams[at], around
@@ -109,13 +117,12 @@ def anchors(symbols: np.ndarray, firsts: np.ndarray, window: int, k: int,
             ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places of the anchors of all windows that lie within a text, with two hashes of each.
 
-    ``firsts`` says where each text starts (and the last one ends). The first hash is that of the
+    ``symbols`` are hashes of words, or bytes; ``firsts`` says where each text starts (and the last
+    one ends). The first hash is that of the
     anchor, the second that of its surroundings: all windows that hold it, cut off at the text's
-    ends.
+    ends. Works through the symbols in segments, so a very long text takes no more memory.
     """
-    sizes = np.diff(firsts)
-    starts, stops = np.repeat(firsts[:-1], sizes), np.repeat(firsts[1:], sizes)
-    found = [_segment(symbols, starts, stops, a, min(a + SEGMENT, len(symbols)), window, k)
+    found = [_segment(symbols, firsts, a, min(a + SEGMENT, len(symbols)), window, k)
              for a in range(0, len(symbols), SEGMENT) if len(symbols) - a >= window]
     if not found:
         return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)

@@ -36,7 +36,7 @@ class Windows:
     def symbols(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         raw, offsets = hashes.text_bytes(column)
         if not self.of_words:
-            return hashes.BYTE_CODES[raw], offsets
+            return raw, offsets
         _, _, codes, firsts = hashes.words(raw, offsets)
         return codes, firsts
 
