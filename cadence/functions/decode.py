@@ -12,6 +12,9 @@ INTEGER_TEXT = r"[+-]?[0-9]+"
 # A finite decimal number, optionally signed, with an optional fraction and exponent.
 NUMBER_TEXT = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
+# Stands for a U+FFFD of the text itself; private-use characters no device sends.
+HELD_REPLACEMENT = "\uF8FE\uF8FF\uF8FE"
+
 
 def _padded(core: str) -> str:
     """Whole-text pattern: ``core`` as group 1, surrounded only by white space."""
@@ -24,8 +27,13 @@ def utf8_or_null(raw: Column) -> Column:
 
 
 def utf8_dropping_invalid(raw: Column) -> Column:
-    """Bytes as text with every invalid UTF-8 sequence removed."""
-    return F.regexp_replace(F.make_valid_utf8(raw.cast("string")), r"\uFFFD", "")
+    """Bytes as text with every invalid UTF-8 sequence removed.
+
+    Spark marks those with U+FFFD, so one that the text itself has is set aside meanwhile.
+    """
+    held = F.replace(raw.cast("string"), F.lit("\uFFFD"), F.lit(HELD_REPLACEMENT))
+    valid = F.replace(F.make_valid_utf8(held), F.lit("\uFFFD"), F.lit(""))
+    return F.replace(valid, F.lit(HELD_REPLACEMENT), F.lit("\uFFFD"))
 
 
 def strict_int(text: Column) -> Column:

@@ -24,17 +24,18 @@ def topic_messages(messages: DataFrame, topic: str) -> DataFrame:
     return messages.filter(F.col("topic") == topic)
 
 
-def distinct_messages(messages: DataFrame, time_col: str = "timestamp", redelivery_delay: str | None = None,
-                      ) -> DataFrame:
+def distinct_messages(messages: DataFrame, redelivery_delay: str | None = None) -> DataFrame:
     """One row per (topic, partition, offset): copies delivered twice collapse to one.
 
     On a stream the default keeps every identity in state, which is exact however late a copy
-    comes. When copies are known to arrive within ``redelivery_delay`` (for example "1 hour") of
-    the original's ``time_col``, the state is bounded by a watermark instead.
+    comes. With ``redelivery_delay`` (for example "1 hour") an identity is forgotten that long after
+    its first delivery, by the clock of this job: no message is ever dropped for being old, and
+    a copy that comes later still passes and is left to ``stores.merge_first_arrival``.
     """
     identity = ["topic", "partition", "offset"]
     if redelivery_delay and messages.isStreaming:
-        return messages.withWatermark(time_col, redelivery_delay).dropDuplicatesWithinWatermark(identity)
+        arrived = messages.withColumn("__arrived", F.current_timestamp()).withWatermark("__arrived", redelivery_delay)
+        return arrived.dropDuplicatesWithinWatermark(identity).drop("__arrived")
     return messages.dropDuplicates(identity)
 
 
@@ -127,7 +128,12 @@ def with_payload(messages: DataFrame, topic: str = TRAFFIC_TOPIC,
     """
     text = D.utf8_or_null(F.col("value"))
     m = topic_messages(messages, topic).withColumn("__payload", text)
-    m = m.withColumn("__is_obj", F.coalesce(F.json_object_keys("__payload").isNotNull(), F.lit(False)))
+    # Spark's JSON functions pass over text around the first value, so the payload must also be the
+    # only element of a list, read by the strict parser.
+    listed = F.concat(F.lit("["), F.col("__payload"), F.lit("]"))
+    only_object = (F.json_object_keys("__payload").isNotNull() & F.try_parse_json(listed).isNotNull() &
+                   (F.json_array_length(listed) == 1))
+    m = m.withColumn("__is_obj", F.coalesce(only_object, F.lit(False)))
     if not members:
         return m.drop("__payload")
     positional = "struct<" + ", ".join(f"m{i}: variant" for i in range(len(members))) + ">"
@@ -251,8 +257,8 @@ def echo_to_distance(echoes: DataFrame, max_cm: int = 4000, keep: tuple[str, ...
     ``keep`` names extra input columns to carry along (for example the measurement time).
     """
     d = F.col("duration_us")
-    scaled = d * 17
+    scaled = F.try_multiply(d, F.lit(17))  # null, and so an error, for times beyond all measuring
     cm = (scaled - F.pmod(scaled, F.lit(1000))) / 1000
-    error = d.isNull() | (d == 0) | (cm <= 0) | (cm > max_cm)
+    error = scaled.isNull() | (d == 0) | (cm <= 0) | (cm > max_cm)
     return echoes.select("device_id", "seq", *keep, F.when(~error, cm.cast("int")).alias("distance_cm"),
                          F.coalesce(error, F.lit(True)).alias("is_error"))

@@ -32,9 +32,20 @@ def ratings_with_tags(rated: DataFrame, tags: DataFrame) -> DataFrame:
     return rated.join(t, ["movieId", "userId"], "left")
 
 
-def ratings_with_links(df: DataFrame, links: DataFrame) -> DataFrame:
-    """Adds imdbId and tmdbId from the (at most one) links row of the movie."""
-    return df.join(links.select("movieId", "imdbId", "tmdbId"), "movieId", "left")
+def movies_with_links(movies: DataFrame, links: DataFrame) -> DataFrame:
+    """Movies with imdbId and tmdbId from the (at most one) links row of each."""
+    return (movies.select("movieId", "title", "genres")
+            .join(links.select("movieId", "imdbId", "tmdbId"), "movieId", "left"))
+
+
+def ratings_with_links(ratings: DataFrame, movies: DataFrame, links: DataFrame) -> DataFrame:
+    """Ratings of existing movies with title, genres and external ids.
+
+    Links join the movies first, so the many ratings of a busy movie go through a single join.
+    """
+    return (ratings.select("movieId", "userId", "rating", "timestamp")
+            .join(movies_with_links(movies, links), "movieId")
+            .select("movieId", "userId", "rating", "timestamp", "title", "genres", "imdbId", "tmdbId"))
 
 
 def readable_times(df: DataFrame, ts_col: str = "timestamp", text_col: str = "rating_time",
@@ -48,7 +59,7 @@ def readable_times(df: DataFrame, ts_col: str = "timestamp", text_col: str = "ra
 
 def wide_ratings(ratings: DataFrame, movies: DataFrame, tags: DataFrame, links: DataFrame) -> DataFrame:
     """The shared wide table: ratings x movies x tags x links with readable rating and tag times."""
-    w = ratings_with_links(ratings_with_tags(rated_movies_join(ratings, movies), tags), links)
+    w = ratings_with_tags(ratings_with_links(ratings, movies, links), tags)
     w = readable_times(w, "timestamp", "rating_timestamp_hr", None)
     w = readable_times(w, "tag_timestamp", "tag_timestamp_hr", None)
     return w.select("movieId", "userId", "rating", "timestamp", "title", "genres", "tag",
@@ -123,10 +134,13 @@ def avg_rating_per_movie(weighted: DataFrame) -> DataFrame:
             .agg(_weighted_mean().alias("avg_rating")))
 
 
-def unweighted_avg_rating_per_movie(rated: DataFrame) -> DataFrame:
-    """Plain mean rating per (movieId, title), each ratings row once, with the non-null count."""
-    return (rated.groupBy("movieId", "title")
-            .agg(F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings")))
+def unweighted_avg_rating_per_movie(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Plain mean rating per movie, each ratings row once, with the non-null count.
+
+    Ratings are reduced to a row per movie before titles are joined, so a busy movie costs no more.
+    """
+    means = ratings.groupBy("movieId").agg(F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings"))
+    return means.join(movies.select("movieId", "title"), "movieId").select("movieId", "title", "avg_rating", "n_ratings")
 
 
 def yearly_rating_trend(weighted: DataFrame, title: str, span: int = 10) -> DataFrame:

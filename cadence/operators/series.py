@@ -147,15 +147,19 @@ def peak_quiet_hours(profile: DataFrame) -> DataFrame:
 
 
 def value_histogram(readings: DataFrame, bins: int = 30, threshold: float = 50) -> DataFrame:
-    """Equal-width bins over [min, max] per device and sensor; the top edge falls in the last bin."""
-    values = kept_series(readings, threshold, keep_null_distance=False)
+    """Equal-width bins over [min, max] per device and sensor; the top edge falls in the last bin.
+
+    Rows are first counted per distinct value, so a busy device brings few rows to the join.
+    """
+    values = (kept_series(readings, threshold, keep_null_distance=False)
+              .groupBy("device_id", "sensor_type", "value").agg(F.count(F.lit(1)).alias("times")))
     bounds = values.groupBy("device_id", "sensor_type").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     w = (F.col("hi") - F.col("lo")) / bins
     b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
         F.least(F.floor((F.col("value") - F.col("lo")) / w) + 1, F.lit(bins))).cast("int")
     counted = (values.join(bounds, ["device_id", "sensor_type"])
                .groupBy("device_id", "sensor_type", b.alias("bin"), "lo", "hi")
-               .agg(F.count(F.lit(1)).alias("n")))
+               .agg(F.sum("times").alias("n")))
     return counted.select("device_id", "sensor_type", "bin",
                           (F.col("lo") + (F.col("bin") - 1) * w).alias("lower"),
                           (F.col("lo") + F.col("bin") * w).alias("upper"), "n")
@@ -181,6 +185,7 @@ def _second_moments(readings: DataFrame, left: str, right: str) -> DataFrame:
         is_sensor = F.col("sensor_type") == sensor
         value = F.when(is_sensor, F.col("value"))
         cols += [F.count_if(is_sensor).alias(f"{prefix}_rows"), F.count(value).alias(f"{prefix}_n"),
+                 F.min(value).alias(f"{prefix}_min"), F.max(value).alias(f"{prefix}_max"),
                  F.avg(value).alias(f"{prefix}_mean"), (F.var_pop(value) * F.count(value)).alias(f"{prefix}_m2")]
     return (readings.filter(F.col("sensor_type").isin(left, right))
             .groupBy("device_id", second.alias("second")).agg(*cols)
@@ -205,10 +210,12 @@ def sensor_correlation(readings: DataFrame, left: str = SOUND, right: str = DIST
     c = (s.filter(F.col("pairs") > 0).join(dev.select("device_id", "mx", "my"), "device_id")
          .groupBy("device_id")
          .agg(F.sum(F.col("pairs") * dx * dy).alias("sxy"),
+              # Sums of squares of a constant series need not come out as zero.
+              ((F.min("x_min") < F.max("x_max")) & (F.min("y_min") < F.max("y_max"))).alias("varies"),
               F.sum(F.col("y_n") * (F.col("x_m2") + F.col("x_n") * dx * dx)).alias("sxx"),
               F.sum(F.col("x_n") * (F.col("y_m2") + F.col("y_n") * dy * dy)).alias("syy")))
     r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
-    defined = (F.col("n_complete") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    defined = (F.col("n_complete") >= 2) & F.col("varies") & (F.col("sxx") > 0) & (F.col("syy") > 0)
     corr = F.when(F.col("n_pairs") < min_pairs, F.lit(None).cast("double")).when(
         defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).otherwise(F.lit(0.0))
     return (dev.join(c, "device_id", "left")
@@ -245,8 +252,8 @@ def current_values(readings: DataFrame, n: int = 60) -> DataFrame:
                     F.coalesce("mean_last_n", F.lit(0.0)).alias("mean_last_n")))
 
 
-def recent_readings(readings: DataFrame, now: str, hours: int = 24, limit: int | None = 50000) -> DataFrame:
-    """Each device's newest rows within the look-back window, at most ``limit`` per device."""
+def recent_readings(readings: DataFrame, now: str, hours: int = 24, limit: int | None = None) -> DataFrame:
+    """Each device's rows within the look-back window; with ``limit``, only that many of its newest."""
     rows = lookback(readings, now, hours)
     if limit is not None:
         w = Window.partitionBy("device_id").orderBy(F.desc("event_ts"), *[F.desc(c) for c in ARRIVAL_ORDER])
@@ -296,3 +303,36 @@ def traffic_report(recent: DataFrame, threshold: float = 50, intensity_cuts: tup
                                                                    F.col("correlation").alias("value")).alias("m"))
     return (sound.unionByName(distance).unionByName(peaks).unionByName(corr)
             .select("device_id", "m.metric", "m.value"))
+
+
+def window_reports(readings: DataFrame, now: str, hours: tuple[int, ...] = (1, 6, 12, 24, 48),
+                   threshold: float = 50) -> DataFrame:
+    """The report of every device over each look-back window: (hours, device_id, metric, value).
+
+    Every reading since ``now`` less a window's hours counts. A row takes part once per window that
+    it lies in, so the store is read once for all of them.
+    """
+    rows = lookback(readings, now, max(hours))
+    starts = [F.when(F.col("event_ts") >= _ntz(parse_time(now) - timedelta(hours=h)), F.lit(h)) for h in hours]
+    dealt = rows.withColumn("hours", F.explode(F.array_compact(F.array(*starts))))
+    report = traffic_report(dealt.withColumn("device_id", F.struct("hours", "device_id")), threshold)
+    return report.select("device_id.hours", "device_id.device_id", "metric", "value")
+
+
+def late_arrivals(readings: DataFrame, threshold: int = 60) -> DataFrame:
+    """Per device and day of event_ts: rows, rows received more than ``threshold`` seconds after their
+    event, and the longest delay in microseconds (negative if all came before it)."""
+    delay = (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("event_ts").cast("timestamp")))
+    return (readings.groupBy("device_id", F.to_date("event_ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(delay > threshold * 1_000_000).alias("late"),
+                 F.max(delay).alias("max_delay_us")))
+
+
+def second_means(readings: DataFrame, left: str = SOUND, right: str = DISTANCE) -> DataFrame:
+    """Per device and second in which both sensors have a row: rows and mean of each.
+
+    What a chart of aligned readings needs, without a row for every pair of readings.
+    """
+    return _second_moments(readings, left, right).select(
+        "device_id", "second", F.col("x_rows").alias("n_sound"), F.col("x_mean").alias("sound"),
+        F.col("y_rows").alias("n_distance"), F.col("y_mean").alias("distance"))

@@ -41,7 +41,7 @@ def ratings_with_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 def ratings_with_links(spark: SparkSession, folder: str) -> DataFrame:
     ratings, movies, _, links = _tables(spark, folder)
-    return R.ratings_with_links(R.rated_movies_join(ratings, movies), links)
+    return R.ratings_with_links(ratings, movies, links)
 
 
 def readable_rating_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +76,7 @@ def avg_rating_per_movie(spark: SparkSession, folder: str) -> DataFrame:
 
 def unweighted_avg_rating_per_movie(spark: SparkSession, folder: str) -> DataFrame:
     ratings, movies, _, _ = _tables(spark, folder)
-    return R.unweighted_avg_rating_per_movie(R.rated_movies_join(ratings, movies))
+    return R.unweighted_avg_rating_per_movie(ratings, movies)
 
 
 def yearly_rating_trend(spark: SparkSession, folder: str, title: str = DEFAULT_TITLE,

@@ -44,11 +44,6 @@ def sensor_series(spark: SparkSession, folder: str, threshold: float = 50) -> Da
     return S.sensor_series(_readings(spark, folder), threshold)
 
 
-def recent_readings(spark: SparkSession, folder: str, now: str = NOW, hours: int = 24,
-                    limit: int | None = 50000) -> DataFrame:
-    return S.recent_readings(_readings(spark, folder), now, hours, limit)
-
-
 def last_n(spark: SparkSession, folder: str, n: int = 60) -> DataFrame:
     return S.last_n(_readings(spark, folder), n)
 
@@ -104,11 +99,20 @@ def sensor_correlation(spark: SparkSession, folder: str, min_pairs: int = 11) ->
     return S.sensor_correlation(_readings(spark, folder), min_pairs=min_pairs)
 
 
-def traffic_report(spark: SparkSession, folder: str, now: str = NOW, hours: int = 24,
-                   limit: int | None = 50000, threshold: float = 50) -> DataFrame:
-    """Per-device report over each device's newest readings in the look-back window."""
-    recent = S.recent_readings(_readings(spark, folder), now, hours, limit).withColumnRenamed("timestamp", "event_ts")
-    return S.traffic_report(recent, threshold)
+def traffic_window_report(spark: SparkSession, folder: str, now: str = NOW,
+                          hours: tuple[int, ...] = (1, 6, 12, 24, 48), threshold: float = 50) -> DataFrame:
+    """Per-device report over every reading of each look-back window."""
+    return S.window_reports(_readings(spark, folder), now, hours, threshold)
+
+
+def readings_late_arrivals(spark: SparkSession, folder: str, threshold: int = 60) -> DataFrame:
+    """Per device and day, how many stored readings arrived late and how late the latest was."""
+    return S.late_arrivals(_readings(spark, folder), threshold)
+
+
+def aligned_second_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device and second with both sensors, the number and mean of their readings."""
+    return S.second_means(_readings(spark, folder))
 
 
 # ---------------------------------------------------------------- ordered series
@@ -280,12 +284,19 @@ SELECT s.device_id, s.sensor_type, coalesce(a.latest, 0.0) AS latest, coalesce(a
 FROM slots s LEFT JOIN a ON s.device_id = a.device_id AND s.sensor_type = a.sensor_type
 """
 
-RECENT_READINGS_SQL = """
-SELECT device_id, event_ts AS timestamp, sensor_type, value, received_at, partition, kafka_offset FROM (
-  SELECT *, row_number() OVER (PARTITION BY device_id
-            ORDER BY event_ts DESC, received_at DESC, partition DESC, kafka_offset DESC) AS k
-  FROM readings WHERE event_ts >= TIMESTAMP '2025-11-03 00:00:00' - INTERVAL 24 HOUR)
-WHERE k <= 50000
+READINGS_LATE_ARRIVALS_SQL = """
+SELECT device_id, CAST(event_ts AS DATE) AS day, count(*) AS n,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_ts) > 60000000) AS late,
+       max(epoch_us(received_at) - epoch_us(event_ts)) AS max_delay_us
+FROM readings GROUP BY ALL
+"""
+
+ALIGNED_SECOND_MEANS_SQL = """
+SELECT device_id, date_trunc('second', event_ts) AS second,
+       count(*) FILTER (WHERE sensor_type = 'SOUND') AS n_sound, avg(value) FILTER (WHERE sensor_type = 'SOUND') AS sound,
+       count(*) FILTER (WHERE sensor_type = 'DISTANCE') AS n_distance,
+       avg(value) FILTER (WHERE sensor_type = 'DISTANCE') AS distance
+FROM readings GROUP BY ALL HAVING n_sound > 0 AND n_distance > 0
 """
 
 FORWARD_FILL_SQL = """

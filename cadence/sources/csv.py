@@ -47,7 +47,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
 
     ``single_file`` gathers the rows into one part file; use it only for report-sized results.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df  # a shuffle, so that the work before it stays parallel
     (out.write.mode("overwrite").options(**CSV_OPTIONS)
      .option("quoteAll", "false").option("emptyValue", '""')
      .csv(path))

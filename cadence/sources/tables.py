@@ -33,15 +33,13 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin rows over at least the default parallelism when the input has fewer splits.
+def spread(df: DataFrame, few: int = 8) -> DataFrame:
+    """Round-robin the rows of an input of fewer than ``few`` splits over the default parallelism.
 
-    Inputs stored as a few large single-row-group files arrive as a few splits; before per-row
-    work that is heavy on CPU (JSON and regex decoding, text splitting) this spreads them over
-    every core. Inputs that already have enough splits are returned unchanged, so the extra
-    shuffle never happens on large, well-split data.
+    A table kept in one small file arrives as one split, and per-row work that is heavy on CPU (JSON
+    and regex decoding, text splitting) would use one core. Any larger table is returned unchanged,
+    however many cores there are.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() >= few:
         return df
-    return df.repartition(target)
+    return df.repartition(max(few, df.sparkSession.sparkContext.defaultParallelism))

@@ -8,7 +8,13 @@ de-duplication on that identity.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+from datetime import datetime
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cadence.operators import decode as D
@@ -45,18 +51,37 @@ def start_traffic_ingest(messages: DataFrame, store_path: str, checkpoint: str,
                    "traffic_ingest")
 
 
-def start_report_refresh(spark: SparkSession, readings: DataFrame, store_reader, report_path: str,
-                         checkpoint: str, now: str, hours: int = 24, limit: int | None = 50000,
-                         threshold: float = 50, every: str = "10 seconds",
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Recompute the per-device traffic report whenever the store grows, at most every ``every``.
+def start_report_refresh(spark: SparkSession, store_reader: Callable[[], DataFrame], report_path: str,
+                         checkpoint: str, hours: tuple[int, ...] = (1, 6, 12, 24, 48), threshold: float = 50,
+                         every: str = "10 seconds", clock: Callable[[], datetime] | None = None,
+                         tz: str = D.LOCAL_TZ) -> StreamingQuery:
+    """Recompute the per-device report of every look-back window each ``every``, new readings or not.
 
-    ``readings`` is a stream over the store (it only signals new data); ``store_reader()``
-    returns the whole store as a batch DataFrame. Each refresh replaces the report table.
+    ``store_reader()`` returns the whole store; ``clock()`` the local time that windows end at, taken
+    anew for each refresh (by default the time in ``tz``). A refresh adds a version of the report
+    beside the one before, which stays readable until then; ``current_report`` reads the newest.
+    Versions of this run that no reader should still be on are removed.
     """
-    def refresh(_batch: DataFrame, _batch_id: int) -> None:
-        recent = S.recent_readings(store_reader(), now, hours, limit).withColumnRenamed("timestamp", "event_ts")
-        S.traffic_report(recent, threshold).write.mode("overwrite").parquet(report_path)
-
-    return (readings.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
-            .queryName("traffic_report_refresh").trigger(**(trigger or {"processingTime": every})).start())
+    clock = clock or (lambda: datetime.now(ZoneInfo(tz)).replace(tzinfo=None))
+    made: list[str] = []
+
+    def refresh(_tick: DataFrame, _batch_id: int) -> None:
+        now = clock()
+        version = f"{report_path}/version={time.time_ns()}"
+        report = S.window_reports(store_reader(), now.strftime("%Y-%m-%d %H:%M:%S"), hours, threshold)
+        report.withColumn("refreshed_at", F.lit(now)).write.parquet(version)
+        made.append(version)
+        if len(made) > 3:
+            path = spark._jvm.org.apache.hadoop.fs.Path(made.pop(0))
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()  # so that every trigger fires
+    return (ticks.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
+            .queryName("traffic_report_refresh").trigger(processingTime=every).start())
+
+
+def current_report(spark: SparkSession, report_path: str) -> DataFrame:
+    """The newest complete version of the report."""
+    versions = spark.read.parquet(report_path)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.filter(F.col("version") == newest).drop("version")

@@ -183,7 +183,7 @@ def start_message_count(messages: DataFrame, out_path: str, checkpoint: str,
     sharded by message identity across the cluster; ``redelivery_delay`` bounds that state when
     copies are known to arrive within it (see ``distinct_messages``).
     """
-    accepted = D.distinct_messages(D.decode_json_aliased(messages), "arrival_ts", redelivery_delay)
+    accepted = D.distinct_messages(D.decode_json_aliased(messages), redelivery_delay)
     counts = accepted.groupBy("device_id").agg(F.count(F.lit(1)).alias("n"))
 
     def append(batch: DataFrame, batch_id: int) -> None:

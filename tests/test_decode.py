@@ -200,3 +200,28 @@ def test_traffic_line_publish_matches_brute_force(spark, sf001, tmp_path):
         assert json.loads(r.payload) == {"type": r.sensor_type, "value": r.value, "ts": r.ts}
     log = spark.read.parquet(str(tmp_path / "topic"))
     assert log.count() == len(rows) and set(log.select("topic").distinct().toPandas()["topic"]) == {"traffic-sensors"}
+
+
+def test_only_a_single_json_object_is_decoded(spark):
+    """Payloads made up for the test: the first is right, the others are not one JSON object."""
+    from datetime import datetime
+    from cadence.sources.messages import MESSAGE_SCHEMA
+    good = '{"type": "SOUND", "value": 1, "ts": "2025-11-01T10:00:00"}'
+    payloads = [good, good.replace('"', "'"), good + " x", good + good, good + "}", good + "," + good, "[" + good + "]", "1"]
+    messages = spark.createDataFrame([(b"d", p.encode(), "traffic-sensors", 0, i, datetime(2025, 11, 1), 0)
+                                      for i, p in enumerate(payloads)], MESSAGE_SCHEMA)
+    for decode in (D.decode_json_aliased, D.decode_json_wide, D.event_time_wallclock, D.event_time_zoned):
+        assert [r.offset for r in decode(messages).collect()] == [0]
+    assert [r.kafka_offset for r in D.traffic_store_rows(messages).collect()] == [0]
+
+
+def test_huge_echo_time_is_an_error_reading(spark):
+    echoes = spark.createDataFrame([("d", 1, 9 * 10**17), ("d", 2, 1000)], "device_id string, seq long, duration_us long")
+    got = {r.seq: (r.distance_cm, r.is_error) for r in D.echo_to_distance(echoes).collect()}
+    assert got == {1: (None, True), 2: (17, False)}
+
+
+def test_valid_replacement_character_stays(spark):
+    raw = "A\uFFFDB".encode() + b"\xff,5"
+    lines = spark.createDataFrame([("d", 1, raw)], "device_id string, line_no long, raw binary")
+    assert [r.sensor_type for r in D.parse_sensor_lines(lines).collect()] == ["A\uFFFDB"]

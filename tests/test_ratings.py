@@ -39,7 +39,7 @@ def test_tag_weighted_means(small):
     ratings, movies, tags, _ = small
     means = {r.movieId: r.avg_rating for r in R.avg_rating_per_movie(R.weighted_ratings(ratings, movies, tags)).collect()}
     assert means == {1: 4.0, 2: 4.5, 3: 4.5}
-    plain = {r.movieId: r.avg_rating for r in R.unweighted_avg_rating_per_movie(R.rated_movies_join(ratings, movies)).collect()}
+    plain = {r.movieId: r.avg_rating for r in R.unweighted_avg_rating_per_movie(ratings, movies).collect()}
     assert plain[1] == pytest.approx(10 / 3)
 
 

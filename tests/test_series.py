@@ -151,7 +151,7 @@ def test_traffic_report_metrics(spark, traffic):
     assert "correlation" in rep and rep["correlation"] is None
 
 
-NAMES = ["readings_scan", "ingest_row_count", "lookback", "noise_filter", "sensor_series", "recent_readings",
+NAMES = ["readings_scan", "ingest_row_count", "lookback", "noise_filter", "sensor_series", "readings_late_arrivals", "aligned_second_means",
          "last_n", "current_values", "sensor_stats", "device_daily_stats", "traffic_intensity", "proximity_shares",
          "hourly_profile", "peak_quiet_hours", "value_histogram", "align_sensors", "sensor_correlation",
          "forward_fill", "device_daily_breaches", "threshold_runs", "breach_summary", "time_range",
@@ -222,3 +222,44 @@ def test_hot_series_and_repeated_rows_spread_over_chunks(spark):
     sizes = [r["count"] for r in O.ordered_chunks(copies, ["device_id"], ["ts", "seq"], num_chunks=4)
              .groupBy("__chunk").count().collect()]
     assert len(sizes) == 4 and sum(sizes) == 2000
+
+
+def _readings_of(spark, rows):
+    from cadence.sources.tables import SCHEMAS
+    return spark.createDataFrame(rows, SCHEMAS["readings"])
+
+
+def test_window_report_counts_every_reading_of_a_busy_device(spark):
+    second = F.expr("timestamp_ntz'2025-11-02 23:30:00' - make_interval(0, 0, 0, id % 2, 0, 0, 0)")
+    rows = spark.range(120_000).select(
+        F.lit("SOUND").alias("sensor_type"), (F.col("id") % 7 + 60.0).alias("value"), second.alias("event_ts"),
+        F.lit("busy").alias("device_id"), F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+        F.col("id").alias("kafka_offset"), second.alias("received_at"))
+    got = {(r.hours, r.metric): r.value for r in S.window_reports(rows, "2025-11-03 00:00:00", (1, 24, 48)).collect()}
+    assert [got[h, "sound_count"] for h in (1, 24, 48)] == [60_000, 60_000, 120_000]
+
+
+def test_correlation_of_constant_series_is_zero(spark):
+    from datetime import datetime, timedelta
+    rows = []
+    for i in range(12):
+        at = datetime(2025, 11, 1) + timedelta(seconds=i)
+        rows += [("SOUND", 0.1, at, "d", "t", 0, i, at), ("DISTANCE", 0.3, at, "d", "t", 0, 100 + i, at)]
+    assert [r.correlation for r in S.sensor_correlation(_readings_of(spark, rows)).collect()] == [0.0]
+
+
+def test_late_arrivals_need_more_than_the_threshold(spark):
+    from datetime import datetime
+    noon = datetime(2025, 11, 1, 12)
+    rows = [("SOUND", None, noon, "d", "t", 0, 1, noon.replace(minute=1)),
+            ("TEMP", 1.0, noon, "d", "t", 0, 2, noon.replace(minute=1, microsecond=1)),
+            ("SOUND", 1.0, noon.replace(day=2), "d", "t", 0, 3, noon.replace(day=2, hour=11))]
+    got = sorted((r.day.day, r.n, r.late, r.max_delay_us) for r in S.late_arrivals(_readings_of(spark, rows)).collect())
+    assert got == [(1, 2, 1, 60_000_001), (2, 1, 0, -3_600_000_000)]
+
+
+def test_time_range_with_a_bad_bound_takes_the_day_before_now(spark):
+    from datetime import datetime
+    levels = spark.createDataFrame([(datetime(2025, 11, 1, h), h) for h in (0, 12, 23)], "timestamp timestamp_ntz, id int")
+    got = S.time_range(levels, "junk", "2025-11-01 05:00:00", now="2025-11-02 12:00:00").collect()
+    assert sorted(r.id for r in got) == [12, 23]

@@ -117,26 +117,32 @@ def test_fanout_sinks_agree(spark, sf001, tmp_path):
     assert stored == T.traffic_ingest(spark, sf001, work_dir=str(tmp_path / "ing")).count()
 
 
-def test_report_refresh_replaces_report(spark, sf001, tmp_path):
-    from cadence.operators import series as S
-    from cadence.sources.tables import SCHEMAS, load_table
-    store = str(tmp_path / "store")
-    load_table(spark, sf001, "readings").write.parquet(store)
-    reader = lambda: spark.read.schema(SCHEMAS["readings"]).parquet(store)
+def test_report_refreshes_without_new_rows_and_moves_its_windows(spark, sf001, tmp_path):
+    import time
+    from datetime import datetime
+    from cadence.sources.tables import load_table
+    times = iter([datetime(2025, 11, 2), datetime(2025, 11, 3)])
+    seen, last = [], datetime(2025, 11, 3)
+
+    def clock():
+        seen.append(next(times, last))
+        return seen[-1]
+
     report = str(tmp_path / "report")
-    for _ in range(2):
-        stream = spark.readStream.schema(SCHEMAS["readings"]).parquet(store)
-        q = I.start_report_refresh(spark, stream, reader, report, str(tmp_path / "ckpt"), "2025-11-03 00:00:00",
-                                   trigger=DRAIN)
-        q.awaitTermination()
-        load_table(spark, sf001, "readings").limit(10).write.mode("append").parquet(store)
-    got = spark.read.parquet(report)
-    recent = S.recent_readings(spark.read.schema(SCHEMAS["readings"]).parquet(store).limit(0).unionByName(
-        load_table(spark, sf001, "readings")).unionByName(load_table(spark, sf001, "readings").limit(10)),
-        "2025-11-03 00:00:00").withColumnRenamed("timestamp", "event_ts")
-    want = S.traffic_report(recent)
-    norm = lambda df: sorted((r.device_id, r.metric, None if r.value is None else round(r.value, 6)) for r in df.collect())
-    assert norm(got) == norm(want)
+    query = I.start_report_refresh(spark, lambda: load_table(spark, sf001, "readings"), report, str(tmp_path / "ckpt"),
+                                   hours=(24,), every="1 second", clock=clock)
+    reports = {}
+    deadline = time.time() + 120
+    while len(reports) < 2 and time.time() < deadline:
+        if query.exception():
+            raise query.exception()
+        if seen and any(p.name == "_SUCCESS" for p in (tmp_path / "report").glob("*/*")):
+            rows = I.current_report(spark, report).collect()
+            reports[rows[0].refreshed_at] = {(r.device_id, r.metric): r.value for r in rows}
+        time.sleep(0.2)
+    query.stop()
+    assert set(reports) == {datetime(2025, 11, 2), last}
+    assert reports[datetime(2025, 11, 2)] != reports[last]
 
 
 def test_views_exact_across_micro_batches_and_restart(spark, sf001, tmp_path):
@@ -172,3 +178,43 @@ def test_bounded_dedup_with_watermark(spark, sf001, tmp_path):
     got = spark.read.parquet(str(tmp_path / "store"))
     want = T.volume_ingest(spark, sf001, work_dir=str(tmp_path / "exact"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_bounded_dedup_keeps_late_messages_over_several_batches(spark, tmp_path):
+    from datetime import datetime
+    from cadence.sources.messages import MESSAGE_SCHEMA
+    def message(offset, hour):
+        return None, b"100", "sound-level", 0, offset, datetime(2025, 11, 1, hour), 0
+    batches = [[message(1, 12), message(1, 12), message(2, 13)], [message(3, 7), message(1, 12)], [message(4, 6), message(3, 7)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "log" / str(i)))
+        stream = stream_message_log(spark, str(tmp_path / "log" / "*"), max_files_per_trigger=1)
+        I.start_volume_ingest(stream, str(tmp_path / "store"), str(tmp_path / "ckpt"), trigger=DRAIN,
+                              redelivery_delay="1 hour").awaitTermination()
+    assert sorted(r.offset for r in spark.read.parquet(str(tmp_path / "store")).collect()) == [1, 2, 3, 4]
+
+
+def test_published_lines_can_be_ingested(spark, tmp_path):
+    from datetime import datetime
+    at = datetime(2025, 11, 1, 10)
+    lines = spark.createDataFrame([(f"d{i % 3}", i, at, f"SOUND,{i}\r\n".encode()) for i in range(30)],
+                                  "device_id string, line_no long, read_at timestamp_ntz, raw binary")
+    log = str(tmp_path / "traffic")
+    T.publish_traffic_lines(lines, log)
+    T.publish_traffic_lines(lines, log)
+    messages = read_message_log(spark, log)
+    assert messages.select("partition", "offset").distinct().count() == 60
+    I.start_traffic_ingest(stream_message_log(spark, log), str(tmp_path / "store"), str(tmp_path / "ckpt"),
+                           trigger=DRAIN).awaitTermination()
+    stored = spark.read.parquet(str(tmp_path / "store")).collect()
+    assert sorted(r.value for r in stored) == sorted(2 * [float(i) for i in range(30)])
+    for device in ("d0", "d1", "d2"):  # offsets rise with the lines of a device
+        values = [r.value for r in sorted(stored, key=lambda r: r.kafka_offset) if r.device_id == device]
+        assert values == 2 * sorted(set(values))
+
+    levels = lines.selectExpr("device_id", "line_no", "read_at", "cast(cast(line_no as string) as binary) raw")
+    log = str(tmp_path / "level")
+    assert sorted(r.payload for r in T.publish_level_lines(levels, log).collect()) == sorted(str(i) for i in range(30))
+    I.start_volume_ingest(stream_message_log(spark, log), str(tmp_path / "levels"), str(tmp_path / "ckpt2"),
+                          trigger=DRAIN).awaitTermination()
+    assert sorted(r.volume for r in spark.read.parquet(str(tmp_path / "levels")).collect()) == list(range(30))
