@@ -130,7 +130,7 @@ def ratings_report_job(spark: SparkSession, ratings: DataFrame, movies: DataFram
         means = R.avg_rating_per_movie(weighted)
         reports = {
             "unique_counts": R.unique_counts(ratings, movies),
-            "avg_ratings": means.orderBy("movieId"),
+            "avg_ratings": means,
             "top10_movies": R.top_rated(means, 10).select("movieId", "title", "avg_rating"),
             "title_yearly_trend": R.yearly_rating_trend(weighted, title, span),
             "genre_avg_ratings": R.genre_avg_rating(weighted, movies),
