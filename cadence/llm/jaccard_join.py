@@ -1,10 +1,11 @@
 """Documents whose sets of word n-grams are alike, by an exact Jaccard join on token combinations.
 
-Sets that are alike share a token among the few that come first in any common order (their
-prefixes), and two tokens if the prefixes are one longer. Rare tokens come first here and are looked
-up singly. Frequent ones, which would put many unlike documents together, are looked up in pairs in
-sets that are small enough for that. Documents that share an entry are candidates; their full sets
-are then compared.
+Sets that are alike share tokens among the few that come first in any common order (their
+prefixes), and more of them the longer the prefixes are. First the tokens with the smallest hashes
+are taken from each set and counted: a set that shares too few of them with any others has no
+partner. What is left is put in order of frequency and prefixed again. Rare tokens are then looked
+up singly; frequent ones, which would put many unlike documents together, in pairs, from prefixes
+that are one longer. Documents that share an entry are candidates; their full sets are compared.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from cadence.llm.batches import bounded, whole_groups
 from cadence.llm.components import connected
 from cadence.session import scratch_path, ship_package
 
-SLOT_BITS = 20
-SLOTS_A_ROW = 1 << 14
-PAIRED = 92  # largest set whose frequent tokens are looked up in pairs
+FREQUENT = 100  # documents with a token from which on it is looked up in pairs
+# Sizes of sets whose frequent tokens are looked up in pairs, and of those who do so singly. They
+# overlap so far that two sets that are alike always have one way in common.
+PAIRED, NOT_SINGLE = range(27, 124), range(48, 70)
 BLOCK_TOKENS = 2_000_000
 
 
@@ -41,117 +43,126 @@ def set_name(tokens: np.ndarray) -> int:
     return int(hashes.mix(tokens ^ np.uint64(hashes.BASE)).sum(dtype=np.uint64).view(np.int64))
 
 
-def slots(tokens: np.ndarray) -> np.ndarray:
-    return (tokens >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
 def texts_of(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
 
 
-def frequent_slots(documents: DataFrame, n: int) -> np.ndarray:
-    """Which of 2**20 slots hold far more tokens than the others, counted over all documents.
+def reserve(size: int) -> int:
+    """How many tokens more than needed for a single common one a first prefix has."""
+    return max(1, size // 10)
 
-    Each task counts into a table of fixed size and the tables are added up in parts, so neither
-    tasks nor driver hold more than that table. The result only chooses the order of tokens.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SLOT_BITS, np.int64)
-        for batch in bounded(batches):
-            found = token_sets(batch.column("text"), n)
-            total += np.bincount(slots(np.concatenate(found)), minlength=len(total)) if found else 0
-        parts = total.astype("<u4").reshape(-1, SLOTS_A_ROW)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts))), pa.array([p.tobytes() for p in parts])],
-                                         ["part", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, "<u4").astype(np.int64)
-        for part, counts in sums.items():
-            usual = np.median(counts)
-            high = np.flatnonzero(counts > usual + 8 * np.sqrt(usual) + 20) + part * SLOTS_A_ROW
-            yield pa.RecordBatch.from_arrays([pa.array(high)], ["slot"])
 
-    rows = texts_of(documents).select("text").mapInArrow(count, "part long, counts binary")
-    high = rows.repartition("part").mapInArrow(add, "slot long").toPandas()["slot"].to_numpy()
-    frequent = np.zeros(1 << SLOT_BITS, bool)
-    frequent[high] = True
-    return frequent
+def first_prefix(size: int, percent: int) -> int:
+    """Two sets that are alike share ``reserve`` tokens (of the smaller one) among these first ones."""
+    return min(size, size - -(-percent * size // 100) + reserve(size))
 
 
-def entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """What a set is looked up by.
+def entries(tokens: np.ndarray, counts: np.ndarray, size: int, percent: int) -> np.ndarray:
+    """What a set is looked up by: ``tokens`` are those of its first prefix that others have too.
 
-    Two sets that are alike differ in size by no more than the threshold allows, so sets near the
-    limit ``PAIRED`` are entered both ways and meet those on either side.
+    The set's partner may be smaller by ``percent``, and has that much less of a reserve.
     """
-    size = len(tokens)
-    prefix = size - -(-percent * size // 100) + 1
-    often = frequent[slots(tokens)]
-    ordered = np.r_[tokens[~often], tokens[often]]
+    common = reserve(-(-percent * size // 100))
+    length = len(tokens) - common + 1  # the tokens that no other set has come first and are left out
+    ordered = np.lexsort((tokens, counts))
+    rare = int((counts <= FREQUENT).sum())
     found = []
-    if 100 * size > percent * PAIRED:
-        found.append(ordered[:prefix])
-    if percent * size <= 100 * PAIRED:
-        rare = min(prefix + 1, size - int(often.sum()))
-        common = ordered[rare:prefix + 1]
-        first, second = np.triu_indices(len(common), 1)
-        found += [ordered[:rare], hashes.mix(common[first] * np.uint64(hashes.BASE) + common[second])]
-    return np.unique(np.concatenate(found))
+    if size not in NOT_SINGLE:
+        found.append(tokens[ordered[:max(0, length)]])
+    if size in PAIRED and length >= 0:
+        names = tokens[ordered[:length + 1]]
+        first, second = np.triu_indices(max(0, len(names) - rare), 1)
+        found += [names[:rare], hashes.mix(names[rare:][first] * np.uint64(hashes.BASE) + names[rare:][second])]
+    return np.unique(np.concatenate(found)) if found else tokens[:0]
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the position of the first one that it reaches by links.
 
-    Goes from set to set; each is compared with those not reached yet, all at once.
+    Goes from set to set. Each is compared with those not reached yet that share one of its rarest
+    tokens, counted within these sets, all at once.
     """
     sizes = np.array([len(s) for s in sets])
-    names = np.unique(np.concatenate(sets), return_inverse=True)[1]
     starts = np.r_[0, np.cumsum(sizes)]
+    names, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    order = np.lexsort((names, counts[names], owner))  # keeps each set's tokens in place
+    place = np.arange(len(names)) - starts[owner]
+    needed = -(-percent * sizes // 100)
+    key = order[(place <= (sizes - needed)[owner]) & (counts[names[order]] > 1)]
+    key_name, key_owner = names[key], owner[key]
+    own_keys = np.searchsorted(key_owner, np.arange(len(sets) + 1))
+
     root = np.full(len(sets), -1)
-    marked = np.zeros(int(names.max()) + 1, np.int32)
-    rest, held, heads = np.arange(len(sets)), names, starts[:-1]
+    marked = np.zeros(len(counts), np.int32)
+    listed, lists, heads = 2 * len(sets) + 1, key_owner[:0], np.zeros(len(counts) + 1, np.int64)
+    left = len(sets)
     for seed in range(len(sets)):
         if root[seed] >= 0:
             continue
         root[seed] = seed
+        left -= 1
         waiting = [seed]
-        while waiting:
-            open_ = root[rest] < 0
-            if not open_.any():
-                break
-            if 2 * open_.sum() < len(rest):
-                rest = rest[open_]
-                held = np.concatenate([names[starts[i]:starts[i + 1]] for i in rest])
-                heads = np.r_[0, np.cumsum(sizes[rest])][:-1]
+        while waiting and left:
+            if 2 * left < listed:  # half of the listed sets are reached: list the others anew
+                rest = np.flatnonzero(root[key_owner] < 0)
+                rest = rest[np.argsort(key_name[rest], kind="stable")]
+                lists, heads = key_owner[rest], np.searchsorted(key_name[rest], np.arange(len(counts) + 1))
+                others = np.flatnonzero(root < 0)
+                tokens_of_others = names[np.repeat(root < 0, sizes)]
+                listed = left
             at = waiting.pop()
-            own = names[starts[at]:starts[at + 1]]
-            marked[own] = 1
-            common = np.add.reduceat(marked[held], heads)
-            marked[own] = 0
-            near = rest[(100 * common >= percent * (sizes[at] + sizes[rest] - common)) & (root[rest] < 0)]
+            tokens = key_name[own_keys[at]:own_keys[at + 1]]
+            near = np.unique(np.concatenate([lists[:0], *(lists[heads[t]:heads[t + 1]] for t in tokens)]))
+            near = near[root[near] < 0]
+            if not len(near):
+                continue
+            marked[names[starts[at]:starts[at + 1]]] = 1
+            if 8 * len(near) > len(others):  # most of them: one pass over all is faster than picking
+                common = np.add.reduceat(marked[tokens_of_others], np.r_[0, np.cumsum(sizes[others])][:-1])
+                common = common[np.searchsorted(others, near)]
+            else:
+                held = np.concatenate([marked[names[starts[i]:starts[i + 1]]] for i in near])
+                common = np.add.reduceat(held, np.r_[0, np.cumsum(sizes[near])][:-1])
+            marked[names[starts[at]:starts[at + 1]]] = 0
+            near = near[100 * common >= percent * (sizes[at] + sizes[near] - common)]
             root[near] = seed
+            left -= len(near)
             waiting += near.tolist()
     return root
 
 
-def candidate_groups(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """Nodes that may be linked, by group: node and root. No link leaves a group."""
-    frequent = documents.sparkSession.sparkContext.broadcast(frequent_slots(documents, n))
+def candidate_groups(documents: DataFrame, sizes: DataFrame, n: int, percent: int) -> DataFrame:
+    """Nodes that may be linked, by group: node and root. No link leaves a group.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``sizes`` has node and size of all sets.
+    """
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             sets = [s for s in token_sets(batch.column("text"), n) if len(s)]
-            found = [entries(s, frequent.value, percent) for s in sets]
-            if found:
+            if sets:
+                lengths = [first_prefix(len(s), percent) for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found).view(np.int64)),
-                     pa.array(np.repeat([set_name(s) for s in sets], [len(f) for f in found]))], ["entry", "node"])
+                    [pa.array(np.concatenate([s[:k] for s, k in zip(sets, lengths)]).view(np.int64)),
+                     pa.array(np.repeat([set_name(s) for s in sets], lengths))], ["token", "node"])
 
-    rows = texts_of(documents).select("text").mapInArrow(run, "entry long, node long")
-    least = rows.withColumn("b", F.expr("min(node) over (partition by entry)"))
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, found = [], []
+            for node, size, shared in zip(*(batch.column(c).to_pylist() for c in ("node", "size", "shared"))):
+                counts, tokens = np.array([(x["n"], x["token"]) for x in shared], np.int64).T
+                found.append(entries(tokens.view(np.uint64), counts, size, percent))
+                nodes.append(node)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)),
+                                                  pa.array(np.repeat(nodes, [len(f) for f in found]))], ["entry", "node"])
+
+    rows = texts_of(documents).select("text").mapInArrow(prefixes, "token long, node long")
+    of_token = "over (partition by token)"
+    shared = (rows.selectExpr("*", f"min(node) {of_token} low", f"max(node) {of_token} high", f"count(*) {of_token} n")
+              .filter("low < high").groupBy("node").agg(F.collect_set(F.struct("n", "token")).alias("shared")))
+    looked_up = shared.join(sizes, "node").mapInArrow(look_up, "entry long, node long")
+    least = looked_up.withColumn("b", F.expr("min(node) over (partition by entry)"))
     return connected(least.filter("node > b").select(F.col("node").alias("a"), "b"))
 
 
@@ -180,7 +191,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 75) -> Data
     nodes = (named.filter("node is not null").groupBy("node")
              .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")))
 
-    groups = candidate_groups(documents, n, percent)
+    groups = candidate_groups(documents, nodes.select("node", "size"), n, percent)
     members = groups.union(groups.select("root", "root").distinct()).join(nodes.filter("doc_id is not null"), "node")
     blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / BLOCK_TOKENS).alias("blocks"))
     dealt = (members.join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
