@@ -53,12 +53,17 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [x or b"" for x in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
-def replace_pieces(pieces: pa.ListArray, values_of: Callable[[list], list[bytes]]) -> tuple[pa.Buffer, np.ndarray]:
+def replace_pieces(pieces: pa.ListArray, *values_of: Callable[[list], list[bytes]]) -> list[tuple[pa.Buffer, np.ndarray]]:
     """Put a value in place of each piece of each text, asking for the value of a piece once.
 
-    Returns all values one after the other, and where those of each piece start (and the last ends).
+    For each of ``values_of``: all values one after the other, and where those of each piece start
+    (and the last one ends).
     """
     coded = pieces.values.dictionary_encode()
-    values = pa.array(values_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary()).take(coded.indices)
-    starts = np.frombuffer(values.buffers()[1], np.int32)[:len(values) + 1] if len(values) else np.zeros(1, np.int32)
-    return values.buffers()[2] or pa.py_buffer(b""), starts
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    out = []
+    for function in values_of:
+        values = pa.array(function(distinct), pa.binary()).take(coded.indices)
+        starts = np.frombuffer(values.buffers()[1], np.int32)[:len(values) + 1] if len(values) else np.zeros(1, np.int32)
+        out.append((values.buffers()[2] or pa.py_buffer(b""), starts))
+    return out

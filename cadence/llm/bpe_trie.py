@@ -17,11 +17,12 @@ from collections.abc import Iterable, Iterator
 from os.path import commonprefix
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.batches import bounded, texts
+from cadence.llm.batches import bounded, replace_pieces
 from cadence.session import ship_package
 
 # What the vocabulary file calls a word: contractions, runs of letters, single digits, other runs.
@@ -65,7 +66,7 @@ class WordEncoder:
         for size, tail in sorted({(n, t[max(0, n - 3):]) for t in self.whole for n in [len(t.removesuffix(self.suffix))]},
                                  reverse=True):
             self.lengths.setdefault(tail, []).append(size)
-        self.seen: dict[bytes, tuple[str, str]] = {}
+        self.seen: dict[str, tuple[bytes, bytes]] = {}
 
     def edge(self, token: str, right: bool) -> list[tuple[str, float]]:
         """The pieces that stand at one edge of a token while it is built, each with the rank of
@@ -139,37 +140,43 @@ class WordEncoder:
         text = text.lower() if "Σ" not in text else "".join(c.lower() for c in text)
         return [w.encode().decode("latin-1").translate(self.letters) for w in self.word.findall(text)]
 
-    def learn(self, chunks: set[bytes]) -> None:
+    def learn(self, chunks: list[str]) -> None:
         """Remember ids and tokens of chunks, each a run without ASCII white space."""
-        pieces: dict[bytes, list[str]] = {}
+        pieces: dict[str, list[str]] = {}
         known: dict[str, tuple[str, str]] = {}
-        for chunk in chunks:
-            text = chunk.decode(errors="replace")
+        for text in chunks:
             if self.split_special and self.split_special.search(text):
-                pieces[chunk] = [w for part in self.split_special.split(text)
+                pieces[text] = [w for part in self.split_special.split(text)
                                  for w in ([part] if part in self.special else self.words_of(part))]
                 known |= {t: (str(i), t) for t, i in self.special.items()}
             else:
-                pieces[chunk] = self.words_of(text)
+                pieces[text] = self.words_of(text)
         known |= self.encode_words({w for p in pieces.values() for w in p} - known.keys())
         for chunk, words in pieces.items():
-            self.seen[chunk] = known[words[0]] if len(words) == 1 else tuple(
-                " ".join(known[w][side] for w in words) for side in (0, 1))
+            self.seen[chunk] = tuple("".join([known[w][side] + " " for w in words]).encode() for side in (0, 1))
         gc.freeze()  # the table lives as long as the process: the collector need not visit it
 
-    def digest(self, documents: list[bytes]) -> Iterator[tuple[int, str, str]]:
-        """Number of ids, SHA-256 of the ids and SHA-256 of the decoded text of each document."""
-        split = [d.split() for d in documents]
-        chunks = set().union(*split)
+    def ids_of(self, chunks: list[str]) -> list[bytes]:
+        """The decimal ids of each chunk, each followed by a space."""
         if len(self.seen) + len(chunks) > CACHED_CHUNKS:
             self.seen.clear()
         if len(self.apart) > CACHED_CHUNKS:
             self.apart.clear()
-        self.learn(chunks - self.seen.keys())
-        for chunks in split:
-            pairs = [self.seen[c] for c in chunks]
-            ids = " ".join([p[0] for p in pairs if p[0]]).encode()
-            text = " ".join([p[1] for p in pairs if p[0]]).encode()
+        self.learn([c for c in chunks if c not in self.seen])
+        return [self.seen[c][0] for c in chunks]
+
+    def tokens_of(self, chunks: list[str]) -> list[bytes]:
+        """The tokens of chunks that ``ids_of`` has just seen, each followed by a space."""
+        return [self.seen[c][1] for c in chunks]
+
+    def digest(self, documents: pa.StringArray) -> Iterator[tuple[int, str, str]]:
+        """Number of ids, SHA-256 of the ids and SHA-256 of the decoded text of each document."""
+        chunks = pc.ascii_split_whitespace(documents)
+        at = chunks.offsets.to_numpy()
+        sides = [(memoryview(data), starts[at].tolist()) for data, starts in
+                 replace_pieces(chunks, self.ids_of, self.tokens_of)]
+        for i in range(len(documents)):
+            ids, text = (bytes(data[starts[i]:max(starts[i], starts[i + 1] - 1)]) for data, starts in sides)
             yield ids.count(b" ") + bool(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text).hexdigest()
 
 
@@ -188,14 +195,14 @@ def encode_documents(documents: DataFrame, vocabulary: str, keep: tuple[str, ...
     with open(vocabulary, encoding="utf-8") as f:
         content = f.read()
     shared = documents.sparkSession.sparkContext.broadcast(content)
-    chosen = documents.select(*keep, F.col("text").cast("binary").alias("__text"))
+    chosen = documents.select(*keep, F.coalesce("text", F.lit("")).alias("__text"))
     schema = chosen.drop("__text").schema.simpleString()[7:-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = str(hash(shared.value))
         encoder = _ENCODERS.get(key) or _ENCODERS.setdefault(key, WordEncoder(shared.value))
         for batch in bounded(batches, "__text"):
-            n, ids, decoded = zip(*encoder.digest(texts(batch, "__text")))
+            n, ids, decoded = zip(*encoder.digest(batch.column("__text")))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in keep), pa.array(n, pa.int64()), pa.array(ids), pa.array(decoded)],
                 [*keep, "n_tokens", "ids_sha256", "decoded_sha256"])

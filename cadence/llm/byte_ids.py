@@ -59,7 +59,7 @@ class PieceIds:
         """
         whole = pc.match_substring_regex(texts, OTHER_SPACE)
         pieces = pc.split_pattern(pc.if_else(whole, "", texts), " ")
-        ids, starts = replace_pieces(pieces, self.values)
+        [(ids, starts)] = replace_pieces(pieces, self.values)
         raw, at = memoryview(ids), pieces.offsets.to_numpy()
         firsts = self.fresh(pc.if_else(whole, texts, pc.list_element(pieces, 0)).to_pylist())
         return [first + raw[a:b] for first, a, b in zip(firsts, starts[at[:-1] + 1], starts[at[1:]])]

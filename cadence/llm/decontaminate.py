@@ -45,10 +45,9 @@ def align(passage: np.ndarray, text: np.ndarray, edits: int) -> tuple[int, int,
     ``text`` starts where the band of diagonals does, so a row of the table is one band wide. Cells
     hold edits and, in the lower bits, where their alignment starts.
     """
+    end = len(text)
+    text = np.r_[text, np.zeros(max(edits, len(passage) - end), np.uint8)]  # room for letters that are missing
     width = len(text) - len(passage) + 1
-    if width < 1:
-        text = np.r_[text, np.zeros(1 - width, np.uint8)]
-        width = 1
     one = 1 << 24
     steps = np.arange(width, dtype=np.int64) * one
     row = np.arange(width, dtype=np.int64)
@@ -59,7 +58,7 @@ def align(passage: np.ndarray, text: np.ndarray, edits: int) -> tuple[int, int,
         if row.min() >= (edits + 1) * one:
             return None
     best = int(row.argmin())
-    return int(row[best] % one), best + len(passage), int(row[best] // one)
+    return int(row[best] % one), min(end, best + len(passage)), int(row[best] // one)
 
 
 class PassageIndex:

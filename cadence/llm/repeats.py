@@ -51,7 +51,7 @@ def plain(documents: DataFrame) -> DataFrame:
 def anchor_table(documents: DataFrame, windows: Windows) -> DataFrame:
     """One row per anchor: doc_id, at (its place in the text), gram and around (its two hashes)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
+        for batch in bounded(batches, limit=4 << 20):
             symbols, firsts = windows.symbols(batch.column("text"))
             at, grams, around = hashes.anchors(symbols, firsts, windows.size, windows.anchor)
             row = np.searchsorted(firsts, at, side="right") - 1

@@ -86,7 +86,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def train(texts: np.ndarray, features: np.ndarray, positive: np.ndarray, size: int, prior: float,
-          rounds: int = 600, rate: float = 0.03, decay: float = 1e-5) -> tuple[np.ndarray, float]:
+          rounds: int = 600, rate: float = 0.03, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear model by the non-negative positive-unlabelled risk.
 
     ``texts`` and ``features`` list the features that each text has; ``positive`` marks the confirmed
@@ -115,7 +115,7 @@ def fit(examples: DataFrame, most: int = 20_000, features: int = 500, seed: int
     """Train on ``examples`` (text, toxic: 1 where confirmed).
 
     At most about ``most`` rows are used, chosen by chance; this bounds what the driver holds. Only
-    features in one of a hundred confirmed examples or more are looked at, and of these the
+    features in five confirmed examples and one in a hundred or more are looked at, and of these the
     ``features`` that are most typical of them, at least three times as common there as in all text. Without confirmed examples all texts score near 0.
     """
     ship_package(examples.sparkSession)
@@ -136,7 +136,7 @@ def fit(examples: DataFrame, most: int = 20_000, features: int = 500, seed: int
             names, n = np.unique(names[once], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n)], ["name", "n"])
 
-    least = max(2, confirmed * min(1, most / total) / 100)
+    least = max(5, confirmed * min(1, most / total) / 100)
     known = (rows.filter("positive").mapInArrow(count, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
              .filter(F.col("n") >= least).toPandas())
     candidates = Features(np.sort(known["name"].to_numpy(np.int64).view(np.uint64)))
