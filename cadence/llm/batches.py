@@ -48,11 +48,6 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 20_000
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
-    """The column as UTF-8 bytes, nulls as empty."""
-    return [x or b"" for x in batch.column(column).cast(pa.binary()).to_pylist()]
-
-
 def replace_pieces(pieces: pa.ListArray, *values_of: Callable[[list], list[bytes]]) -> list[tuple[pa.Buffer, np.ndarray]]:
     """Put a value in place of each piece of each text, asking for the value of a piece once.
 

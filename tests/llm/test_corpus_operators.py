@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -231,7 +232,7 @@ def test_detector_finds_held_out_examples(spark):
     assert sum(got[i] == (i % 2 == 0) for i in range(100)) >= 97
     kept = toxicity.without_toxic(fresh, detector)
     assert kept.columns == fresh.columns and kept.count() == sum(not p for p in got.values())
-    assert toxicity.fit(fresh.selectExpr("text", "0 toxic")).score(__import__("pyarrow").array(["a"]))[0] < 0.01
+    assert toxicity.fit(fresh.selectExpr("text", "0 toxic")).score(pa.array(["a"]))[0] < 0.01
 
 
 def test_empty_tables(spark):
