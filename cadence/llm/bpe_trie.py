@@ -27,7 +27,7 @@ from cadence.session import ship_package
 
 # What the vocabulary file calls a word: contractions, runs of letters, single digits, other runs.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-CACHED_CHUNKS = 800_000
+CACHED_CHUNKS, CACHED_PAIRS = 500_000, 300_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -160,7 +160,7 @@ class WordEncoder:
         """The decimal ids of each chunk, each followed by a space."""
         if len(self.seen) + len(chunks) > CACHED_CHUNKS:
             self.seen.clear()
-        if len(self.apart) > CACHED_CHUNKS:
+        if len(self.apart) > CACHED_PAIRS:
             self.apart.clear()
         self.learn([c for c in chunks if c not in self.seen])
         return [self.seen[c][0] for c in chunks]
@@ -201,7 +201,7 @@ def encode_documents(documents: DataFrame, vocabulary: str, keep: tuple[str, ...
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = str(hash(shared.value))
         encoder = _ENCODERS.get(key) or _ENCODERS.setdefault(key, WordEncoder(shared.value))
-        for batch in bounded(batches, "__text"):
+        for batch in bounded(batches, "__text", limit=4 << 20):
             n, ids, decoded = zip(*encoder.digest(batch.column("__text")))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in keep), pa.array(n, pa.int64()), pa.array(ids), pa.array(decoded)],
