@@ -122,7 +122,7 @@ def by_anchor(contexts: DataFrame, order: tuple[str, ...], compare: Callable[[pa
 
 
 def window_hashes(contexts: DataFrame, windows: Windows) -> DataFrame:
-    """One row for each window around each anchor: its content as a hash, and where it starts.
+    """One row for each window around each anchor: its content as a hash, and where both start.
 
     For anchors with more contexts than one task should compare; counting these rows is spread over
     tasks however many there are.
@@ -138,10 +138,10 @@ def window_hashes(contexts: DataFrame, windows: Windows) -> DataFrame:
                 size = len(found)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(size, gram)), pa.array(np.full(size, doc_id)), pa.array(np.full(size, n)),
-                     pa.array((at - left + np.arange(size)).astype(np.int32)), pa.array(found.view(np.int64))],
-                    ["gram", "doc_id", "n", "start", "window"])
+                     pa.array(np.full(size, at, np.int32)), pa.array((at - left + np.arange(size)).astype(np.int32)), pa.array(found.view(np.int64))],
+                    ["gram", "doc_id", "n", "at", "start", "window"])
 
-    return contexts.mapInArrow(run, "gram long, doc_id long, n long, start int, window long")
+    return contexts.mapInArrow(run, "gram long, doc_id long, n long, at int, start int, window long")
 
 
 def merged(spans: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:

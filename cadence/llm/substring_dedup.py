@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cadence.llm.repeats import (Windows, by_anchor, cut_documents, merged, shared_anchors, surroundings,
                                  window_hashes)
 
-SPANS = "doc_id long, start int, stop int"
+SPANS = "doc_id long, at int, start int, stop int"
 
 
 class SuffixAutomaton:
@@ -82,7 +82,7 @@ def compare_shards(table: pa.Table, window: int) -> pa.Table:
 
     All runs found in one context hold its anchor, so they overlap and make one span.
     """
-    found: list[tuple[int, int, int]] = []
+    found: list[tuple[int, int, int, int]] = []
     gram = doc = automaton = None
     waiting: list[list[bytes]] = []
     columns = (table.column(c).to_pylist() for c in ("gram", "doc_id", "at", "before", "behind"))
@@ -96,11 +96,11 @@ def compare_shards(table: pa.Table, window: int) -> pa.Table:
         left = before.split()
         words = left + behind.split()
         if len(automaton.next) > 1 and (span := automaton.long_matches(words, window)):
-            found.append((doc_id, at - len(left) + span[0], at - len(left) + span[1]))
+            found.append((doc_id, at, at - len(left) + span[0], at - len(left) + span[1]))
         waiting.append(words)
-    doc_ids, starts, stops = zip(*found) if found else ((), (), ())
-    return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "start": pa.array(starts, pa.int32()),
-                     "stop": pa.array(stops, pa.int32())})
+    doc_ids, places, starts, stops = zip(*found) if found else ((), (), (), ())
+    return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "at": pa.array(places, pa.int32()),
+                     "start": pa.array(starts, pa.int32()), "stop": pa.array(stops, pa.int32())})
 
 
 def earlier_passages(documents: DataFrame, window: int = 50, anchor: int = 8, shard: int = 1000) -> DataFrame:
@@ -111,12 +111,19 @@ def earlier_passages(documents: DataFrame, window: int = 50, anchor: int = 8, sh
     documents without a doc_id neither have nor cause any; rows that share a doc_id count as one
     document. An anchor with more than ``shard`` different surroundings is not put into one
     automaton: its windows are grouped by content instead, over many tasks.
+
+    Surroundings that a document repeats are compared once, at their first place in the first
+    document that has them; what is found there holds for their other places too.
     """
     windows = Windows(window, anchor, of_words=True)
     shared = shared_anchors(documents, windows)
     contexts = shared.groupBy("gram", "around").agg(F.min(F.struct("doc_id", "at")).alias("first"))
-    whole = (shared.join(contexts, ["gram", "around"]).filter("doc_id > first.doc_id")
+    places = shared.join(contexts, ["gram", "around"])
+    whole = (places.filter("doc_id > first.doc_id")
              .select("doc_id", (F.col("at") - windows.reach).alias("start"), (F.col("at") + window).alias("stop")))
+    # No doc_id is below the first one; an equality would become a join key and need its own shuffle.
+    again = (places.filter("doc_id <= first.doc_id and at > first.at")
+             .groupBy("doc_id", F.col("first.at").alias("at")).agg(F.collect_set(F.col("at") - F.col("first.at")).alias("shifts")))
     shards = (contexts.groupBy("gram").agg(F.count("*").alias("n"), F.min("first.doc_id").alias("low"),
                                            F.max("first.doc_id").alias("high")).filter("low < high"))
     open_ = surroundings(documents, contexts.join(shards, "gram").select("first.*", "gram", "n"), windows)
@@ -124,9 +131,13 @@ def earlier_passages(documents: DataFrame, window: int = 50, anchor: int = 8, sh
                       lambda table: compare_shards(table, window), SPANS)
     hashed = window_hashes(open_.filter(F.col("n") > shard), windows)
     first = hashed.groupBy("gram", "window").agg(F.min("doc_id").alias("first"))
-    large = (hashed.join(first, ["gram", "window"]).filter("doc_id > first")
-             .select("doc_id", "start", (F.col("start") + window).alias("stop")))
-    return whole.union(small).union(large)
+    large = (hashed.join(first, ["gram", "window"]).filter("doc_id > first").groupBy("doc_id", "at")
+             .agg(F.min("start").alias("start"), (F.max("start") + window).alias("stop")))
+    shifts = F.concat(F.array(F.lit(0)), F.coalesce("shifts", F.array().cast("array<int>")))
+    found = (small.union(large).join(again, ["doc_id", "at"], "left")
+             .select("doc_id", "start", "stop", F.explode(shifts).alias("shift"))
+             .select("doc_id", (F.col("start") + F.col("shift")).alias("start"), (F.col("stop") + F.col("shift")).alias("stop")))
+    return whole.union(found)
 
 
 def kept_words_digest(text: bytes, spans: list[tuple[int, int]]) -> tuple[int, int, str]:

@@ -125,6 +125,20 @@ def test_earlier_passages_equal_brute_force(spark, passages, shard):
     assert got == gone
 
 
+@pytest.mark.parametrize("shard", [1000, 1])
+def test_repeated_section_is_removed_at_all_its_places(spark, shard):
+    """The earlier document has only a part of the section that the later one repeats."""
+    rng = random.Random(12)
+    section = words(rng, 300)
+    texts = [" ".join(words(rng, 20) + section[120:180] + words(rng, 20)),
+             " ".join(sum((words(rng, 10) + section for _ in range(3)), []))]
+    gone = set()
+    for r in substring_dedup.earlier_passages(frame(spark, texts), shard=shard).collect():
+        assert r.doc_id == 1
+        gone.update(range(r.start, r.stop))
+    assert gone == {310 * k + 10 + i for k in range(3) for i in range(120, 180)}
+
+
 @pytest.mark.parametrize("bucket", [100_000, 1])
 def test_repeated_strings_equal_brute_force(spark, passages, bucket):
     from collections import Counter
