@@ -2,8 +2,8 @@
 
 A passage of m characters with k edits still shares m + 1 - q - k q of its q-grams with the original
 (the q-gram lemma), all on diagonals that lie at most k apart. So hits are counted in overlapping
-bands of diagonals; a band with enough of them is aligned with the passage, and counts if no more
-than k edits are needed.
+bands of diagonals, as wide as the passage's edits ask for and each within one document; a band with
+enough of them is aligned with the passage, and counts if no more than k edits are needed.
 """
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ class PassageIndex:
         self.sizes = np.array([len(t) for t in self.texts], np.int64)
         self.edits = np.array([edits_allowed(s) for s in self.sizes], np.int64)
         self.needed = np.maximum(1, self.sizes + 1 - Q - self.edits * Q)
-        self.band = 1 << int(4 * self.edits.max(initial=0) + 2).bit_length()
+        self.band = np.array([1 << int(4 * e + 2).bit_length() for e in self.edits], np.int64)
         found = [grams(t) for t in self.texts]
         names = np.concatenate(found)
         order = np.argsort(names, kind="stable")
@@ -108,31 +108,33 @@ class PassageIndex:
         at = np.repeat(at, times)
         entry = np.repeat(self.first[gram] - np.r_[0, np.cumsum(times)[:-1]], times) + np.arange(len(at))
         owner = self.owner[entry]
-        diagonal = at - self.place[entry] + self.band
+        row = np.searchsorted(offsets, at, side="right") - 1
+        # Counted from the first diagonal that a passage can have in a document, so never below 0.
+        diagonal = at - offsets[row] - self.place[entry] + self.sizes[owner]
         found: dict[tuple[int, int, int], tuple] = {}
-        for shift in (0, self.band // 2):
-            bands = (diagonal + shift) // self.band
-            keys, n = np.unique(owner * (len(text) + 4 * self.band) + bands, return_counts=True)
-            passages, bands = keys // (len(text) + 4 * self.band), keys % (len(text) + 4 * self.band)
-            for k in np.flatnonzero(n >= self.needed[passages]):
-                passage = int(passages[k])
-                low = int(bands[k]) * self.band - shift - self.band
-                self._verify(text, offsets, passage, low, found)
+        for half in (0, 1):
+            band = (diagonal + half * self.band[owner] // 2) // self.band[owner]
+            order = np.lexsort((band, owner, row))
+            keys = np.stack([row[order], owner[order], band[order]])
+            heads = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)][:len(order)])
+            n = np.diff(np.r_[heads, len(order)])
+            for k in heads[n >= self.needed[keys[1, heads]]]:
+                document, passage, number = map(int, keys[:, k])
+                width = int(self.band[passage])
+                low = number * width - half * width // 2 - int(self.sizes[passage])
+                self._verify(text[offsets[document]:offsets[document + 1]], document, passage, low, found)
         return list(found.values())
 
-    def _verify(self, text: np.ndarray, offsets: np.ndarray, passage: int, low: int, found: dict) -> None:
+    def _verify(self, text: np.ndarray, row: int, passage: int, low: int, found: dict) -> None:
+        """Align a passage with the band of diagonals from ``low`` on in the text of one document."""
         size, edits = int(self.sizes[passage]), int(self.edits[passage])
-        middle = min(max(low + (self.band + size) // 2, 0), len(text) - 1)
-        for row in {int(np.searchsorted(offsets, p, side="right")) - 1
-                    for p in (max(low, 0), middle, min(low + self.band + size, len(text)) - 1)}:
-            start, stop = max(low - edits, int(offsets[row])), min(low + self.band + size + edits, int(offsets[row + 1]))
-            if stop - start < size - edits:
-                continue
-            span = align(self.texts[passage], text[start:stop], edits)
-            if span and span[2] <= edits:
-                first = start + span[0] - int(offsets[row])
-                key = (row, passage, (start + span[1]) // max(1, size // 2))
-                found.setdefault(key, (row, int(self.items[passage]), first, start + span[1] - int(offsets[row]), span[2]))
+        start, stop = max(low - edits, 0), min(low + int(self.band[passage]) + size + edits, len(text))
+        if stop - start < size - edits:
+            return
+        span = align(self.texts[passage], text[start:stop], edits)
+        if span and span[2] <= edits:
+            key = (row, passage, (start + span[1]) // max(1, size // 2))
+            found.setdefault(key, (row, int(self.items[passage]), start + span[0], start + span[1], span[2]))
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -214,6 +214,19 @@ def test_passages_with_few_changes_are_found(spark):
     assert decontaminate.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_passages_are_found_beside_a_long_one(spark):
+    """Copies in many short documents that are searched together, and two copies in one document."""
+    rng = random.Random(13)
+    short, long_ = " ".join(words(rng, 25)), " ".join(words(rng, 700))
+    texts = [f"{rng.randrange(10**6)} {short} {rng.randrange(10**6)}" for _ in range(60)]
+    texts += [f"{short} {' '.join(words(rng, 20))} {short}", long_]
+    benchmark = spark.createDataFrame([(1, short), (2, long_)], "item_id long, text string")
+    found = decontaminate.find_passages(frame(spark, texts).coalesce(1), benchmark).collect()
+    got = sorted((r.doc_id, r.item_id, r.start, r.stop) for r in found)
+    copies = [(i, 1, t.index(short), t.index(short) + len(short)) for i, t in enumerate(texts[:61])]
+    assert got == [*copies, (60, 1, len(texts[60]) - len(short), len(texts[60])), (61, 2, 0, len(long_))]
+
+
 def test_licences_are_found_whatever_their_spelling(spark):
     full = "Copyright (c) 2020 Some Body. All rights reserved.\n\n" + licence_scan.PERMISSION.upper().replace(" ", "  ")
     texts = [*ODD, full, "Some code.\nThis work is licenced under the GNU General Public License v3\nmore", "No licence here."]
