@@ -234,6 +234,21 @@ def test_licences_are_found_whatever_their_spelling(spark):
     assert got == {(0, "MIT", True), (1, "GPL-3.0", False)}
 
 
+def test_full_licences_and_file_headers_are_found(spark):
+    long_ = sorted(licence_scan.long_texts())
+    bsd = "BSD 3-Clause License\n\nCopyright (c) 2021, Some Body\n\n" + licence_scan.BSD.format(
+        "1. ", "2. ", "3. " + licence_scan.BSD_NAMES, "HOLDER").replace("COPYRIGHT HOLDERS", "\nCOPYRIGHT HOLDERS")
+    gnu = "# Copyright 2020 Some Body\n#\n# This program is free software; you can redistribute it and/or modify\n" \
+          "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either " \
+          "version 2 of the License, or\n# (at your option) any later version.\n#\n# More.\nimport os\n"
+    apache = '// Licensed under the Apache License, Version 2.0 (the "License");\n// you may not use this file.\nint a;\n'
+    texts = [bsd, gnu, apache, *(t for _, t in long_)]
+    got = {(r.doc_id, r.licence, r.whole) for r in licence_scan.find_licences(frame(spark, texts)).collect()}
+    assert {(0, "BSD-3-Clause", True), (1, "GPL-2.0", False), (2, "Apache-2.0", False)} == {g for g in got if g[0] < 3}
+    assert {(3 + i, licence, True) for i, (licence, _) in enumerate(long_)} <= got
+    assert {licence for licence, _ in long_} == {"Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"}
+
+
 def test_quality_measures_and_limits(spark):
     rng = random.Random(6)
     good = [" ".join(words(rng, 80)) for _ in range(300)]
