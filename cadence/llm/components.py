@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.llm.busy_keys import join_counted
 from cadence.session import scratch_path
 
 
-def _stars(links: DataFrame, larger: bool) -> DataFrame:
-    """Ties neighbours of each node to the smallest of them: the larger ones, or the others."""
+def _stars(links: DataFrame, larger: bool, total: int) -> DataFrame:
+    """Ties neighbours of each node to the smallest of them: the larger ones, or the others.
+
+    ``total`` is about the number of links.
+    """
     if larger:
         links = links.union(links.select("b", "a"))
-    least = links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    joined = links.join(least, "a")
+    least = links.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("held"))
+    least = least.select("a", F.least("a", "low").alias("low"), "held")
+    joined = join_counted(links, least, "a", total)
     out = joined.filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")) if larger else (
         joined.select(F.col("b").alias("a"), F.col("low").alias("b")).union(least.select("a", "low")))
     return out.filter("a > b").distinct()
@@ -35,4 +40,4 @@ def connected(links: DataFrame) -> DataFrame:
         before, state = state, links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        links = _stars(_stars(links, larger=True), larger=False)
+        links = _stars(_stars(links, True, state[0]), False, state[0])

@@ -10,7 +10,7 @@ that are one longer. Documents that share an entry are candidates; their full se
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cadence.llm import hashes
 from cadence.llm.batches import bounded, whole_groups
+from cadence.llm.busy_keys import join_counted
 from cadence.llm.components import connected
 from cadence.session import scratch_path, ship_package
 
@@ -166,14 +167,9 @@ def candidate_groups(documents: DataFrame, sizes: DataFrame, n: int, percent: in
     return connected(least.filter("node > b").select(F.col("node").alias("a"), "b"))
 
 
-def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
-    """Per document: doc_id, n_shingles (size of its set) and component_id.
-
-    Documents link when their sets' intersection has at least ``percent`` of their union, and
-    component_id is the smallest doc_id that a document reaches by links, itself included. Letters
-    A-Z count as a-z. Null and blank texts have an empty set and no links; so repeated rows give
-    repeated results. A group of candidates too large for one task is compared in blocks, each pair
-    of blocks by another task.
+def named_sets(documents: DataFrame, n: int, more: Callable[[list[np.ndarray]], pa.Array] | None = None) -> DataFrame:
+    """doc_id, n_shingles (size of the set) and node (the same for equal sets, null for empty ones), as a table
+    in the scratch folder. ``more`` may add a binary column ``extra`` from the sets.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -182,19 +178,27 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 75) -> Data
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             sets = token_sets(batch.column("text"), n)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([set_name(s) if len(s) else None for s in sets], pa.int64())], ["doc_id", "n_shingles", "node"])
+            columns = {"doc_id": batch.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                       "node": pa.array([set_name(s) if len(s) else None for s in sets], pa.int64())}
+            if more:
+                columns["extra"] = more(sets)
+            yield pa.RecordBatch.from_pydict(columns)
 
-    texts_of(documents).mapInArrow(name, "doc_id long, n_shingles long, node long").write.parquet(path)
-    named = spark.read.parquet(path)
-    nodes = (named.filter("node is not null").groupBy("node")
-             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")))
+    schema = "doc_id long, n_shingles long, node long" + (", extra binary" if more else "")
+    texts_of(documents).mapInArrow(name, schema).write.parquet(path)
+    return spark.read.parquet(path)
 
-    groups = candidate_groups(documents, nodes.select("node", "size"), n, percent)
+
+def confirmed_links(documents: DataFrame, nodes: DataFrame, groups: DataFrame, n: int, percent: int, total: int) -> DataFrame:
+    """Links (a, b) that tie together the alike nodes of each group, found by comparing full sets.
+
+    ``nodes`` has node, doc_id (one document with that set) and size; ``groups`` has node and root; ``total`` is
+    the number of documents. A group too large for one task is compared in blocks, each pair of blocks by
+    another task.
+    """
     members = groups.union(groups.select("root", "root").distinct()).join(nodes.filter("doc_id is not null"), "node")
-    blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / BLOCK_TOKENS).alias("blocks"))
-    dealt = (members.join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / BLOCK_TOKENS).alias("blocks"), F.count("*").alias("held"))
+    dealt = (join_counted(members, blocks, "root", total).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("doc_id", "node", F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("task")))
     wanted = dealt.groupBy("doc_id").agg(F.first("node").alias("node"), F.collect_set("task").alias("tasks"))
@@ -217,14 +221,39 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 75) -> Data
             away = np.flatnonzero(root != np.arange(len(root)))
             yield pa.RecordBatch.from_arrays([pa.array(node[away]), pa.array(node[root[away]])], ["a", "b"])
 
-    links = (texts_of(documents).join(wanted, "doc_id").mapInArrow(fetch, "task long, node long, tokens binary")
-             .repartition("task").sortWithinPartitions("task").mapInArrow(compare, "a long, b long"))
+    return (texts_of(documents).join(wanted, "doc_id").mapInArrow(fetch, "task long, node long, tokens binary")
+            .repartition("task").sortWithinPartitions("task").mapInArrow(compare, "a long, b long"))
+
+
+def distinct_sets(named: DataFrame) -> DataFrame:
+    """One row per node of ``named_sets``: node, its smallest doc_id and size."""
+    return (named.filter("node is not null").groupBy("node")
+            .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")))
+
+
+def classes(named: DataFrame, nodes: DataFrame, links: DataFrame, total: int) -> DataFrame:
+    """Per document of ``named_sets``: doc_id, n_shingles and component_id, the smallest doc_id reached by ``links``."""
     reached = nodes.join(connected(links), "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
-    least = reached.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return (named.join(reached.select("node", "root").join(least, "root"), "node", "left")
+    least = reached.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("held"))
+    return (named.join(join_counted(reached.select("node", "root"), least, "root", total), "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
+    """Per document: doc_id, n_shingles (size of its set) and component_id.
+
+    Documents link when their sets' intersection has at least ``percent`` of their union, and
+    component_id is the smallest doc_id that a document reaches by links, itself included. Letters
+    A-Z count as a-z. Null and blank texts have an empty set and no links; so repeated rows give
+    repeated results.
+    """
+    named = named_sets(documents, n)
+    nodes = distinct_sets(named)
+    total = named.count()
+    groups = candidate_groups(documents, nodes.select("node", "size"), n, percent)
+    return classes(named, nodes, confirmed_links(documents, nodes, groups, n, percent, total), total)
+
+
 def one_of_each(documents: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
     """``documents`` with all columns, but of near duplicates only the one with the smallest doc_id."""
     others = near_duplicates(documents, n, percent).filter("doc_id > component_id").select("doc_id")

@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.llm import (bpe_trie, decontaminate, jaccard_join, licence_scan, quality_rules, substring_dedup, suffix_dedup, token_files,
-                         token_lengths, toxicity)
+from cadence.llm import (bpe_trie, decontaminate, jaccard_join, licence_scan, lsh_forest, phrases, quality_rules, substring_dedup,
+                         suffix_dedup, token_files, token_lengths, toxicity)
 from cadence.session import scratch_path
 from cadence.sources.tables import table_path
 
@@ -74,9 +74,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learnt from the labels outside a held-out quarter."""
     documents = documents_of(spark, folder)
     labels = spark.read.parquet(table_path(folder, "labels"))
-    return toxicity.scored(documents, toxicity.fit(toxicity.labelled(documents, labels)))
+    return toxicity.scored(documents, toxicity.fit(toxicity.training_texts(documents, labels)))
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents contain passages of the benchmark, exactly or with a few characters changed."""
     return decontaminate.find_passages(documents_of(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
+
+
+def set_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The set phrases of each language, those of two and three words whose words belong together most."""
+    return phrases.set_phrases(documents_of(spark, folder))
+
+
+def kept_of_alike(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the smallest doc_id of those that share 85 % of their 3-word runs, which is the one to keep."""
+    return lsh_forest.near_duplicates(documents_of(spark, folder))

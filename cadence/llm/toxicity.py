@@ -14,17 +14,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm import hashes
 from cadence.llm.batches import bounded
-from cadence.session import ship_package
+from cadence.session import scratch_path, ship_package
 
 BEGINNINGS = (4, 5, 6)  # bytes
 SLOT_BITS = 20
+PART_BYTES = 1 << 20  # of text looked at together; its features take some thirty times as much
 
 
 def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -111,24 +111,22 @@ def train(texts: np.ndarray, features: np.ndarray, positive: np.ndarray, size: i
     return weights[:-1], float(weights[-1])
 
 
-def fit(examples: DataFrame, most: int = 20_000, features: int = 500, seed: int = 7) -> Detector:
-    """Train on ``examples`` (text, toxic: 1 where confirmed).
+def fit(examples: DataFrame, features: int = 500) -> Detector:
+    """Train on ``examples`` (text, toxic: 1 where confirmed, null where nobody looked), some ten thousand at most.
 
-    At most about ``most`` rows are used, chosen by chance; this bounds what the driver holds. Only
-    features in five confirmed examples and one in a hundred or more are looked at, and of these the
-    ``features`` that are most typical of them, at least three times as common there as in all text. Without confirmed examples all texts score near 0.
+    Only features in five confirmed examples and one in a hundred or more are looked at, and of these the
+    ``features`` that are most typical of them, at least three times as common there as in all text. The class
+    prior is the share of confirmed examples among labelled ones. Without any, all texts score near 0.
     """
     ship_package(examples.sparkSession)
     rows = examples.select(F.coalesce("text", F.lit("")).alias("text"),
                            F.coalesce(F.col("toxic") == 1, F.lit(False)).alias("positive"))
-    total, confirmed = rows.agg(F.count("*"), F.count_if("positive")).first()
+    looked_at, confirmed = examples.agg(F.count("toxic"), F.count_if(F.col("toxic") == 1)).first()
     if not confirmed:
         return Detector(Features(np.empty(0, np.uint64)), np.empty(0), -10.0)
-    if total > most:
-        rows = rows.sample(most / total, seed)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
+        for batch in bounded(batches, limit=PART_BYTES):
             names, texts = text_features(batch.column("text"))
             order = np.lexsort((texts, names))
             names, texts = names[order], texts[order]
@@ -136,13 +134,13 @@ def fit(examples: DataFrame, most: int = 20_000, features: int = 500, seed: int
             names, n = np.unique(names[once], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n)], ["name", "n"])
 
-    least = max(5, confirmed * min(1, most / total) / 100)
+    least = max(5, confirmed / 100)
     known = (rows.filter("positive").mapInArrow(count, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
              .filter(F.col("n") >= least).toPandas())
     candidates = Features(np.sort(known["name"].to_numpy(np.int64).view(np.uint64)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
+        for batch in bounded(batches, limit=PART_BYTES):
             texts, found = candidates.present(batch.column("text"))
             ends = np.searchsorted(texts, np.arange(batch.num_rows), side="right")
             lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(found.astype(np.int32)))
@@ -164,7 +162,7 @@ def fit(examples: DataFrame, most: int = 20_000, features: int = 500, seed: int
     number[top] = np.arange(len(top))
     use = number[found] >= 0
     weights, bias = train(texts[use], number[found[use]], positive.astype(float), len(top),
-                          min(0.9, confirmed / total))
+                          min(0.9, confirmed / looked_at))
     return Detector(Features(candidates.names[top]), weights, bias)
 
 
@@ -173,11 +171,10 @@ def score(documents: DataFrame, detector: Detector, column: str = "score") -> Da
     ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(detector)  # a few thousand weights
 
-    @F.pandas_udf("double")
-    def rate(texts):
-        column = pa.array(texts, pa.string(), from_pandas=True)
-        batch = pa.RecordBatch.from_arrays([column], ["text"])
-        return pd.Series(np.concatenate([shared.value.score(b.column("text")) for b in bounded([batch])] or [[]]))
+    @F.arrow_udf("double")
+    def rate(texts: pa.Array) -> pa.Array:
+        parts = bounded([pa.RecordBatch.from_arrays([texts], ["text"])], limit=PART_BYTES)
+        return pa.array(np.concatenate([shared.value.score(part.column("text")) for part in parts] or [[]]))
 
     return documents.withColumn(column, rate("text"))
 
@@ -187,14 +184,31 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """text and toxic of the documents whose labels may be learnt."""
-    known = labels.select("doc_id", "toxic").filter(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
-    return documents.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+def training_texts(documents: DataFrame, labels: DataFrame, most: int = 20_000, others: float = 0.05) -> DataFrame:
+    """text and toxic to train on, as a table in the scratch folder: bounded samples, the same in every run.
+
+    Up to ``most`` labelled documents outside the held-out quarter, and for each of them ``others`` of all documents
+    outside it as unlabelled text, with a null label. They are chosen by a hash of doc_id before any text is read.
+    Labels of "not toxic" are better evidence than no label, so most texts have one where there are enough.
+    """
+    spark = documents.sparkSession
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic")
+    known = known.filter(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    share = min(1.0, others * min(most, known.count()) / max(1, documents.count()))
+    by_chance = ~held_out(F.col("doc_id")) & (F.pmod(F.xxhash64("doc_id", F.lit("others")), F.lit(1 << 20)) < share * (1 << 20))
+    rows = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+            .join(F.broadcast(chosen), "doc_id", "left").filter(F.col("toxic").isNotNull() | by_chance))
+    path = scratch_path(spark, "training-texts")
+    rows.select("text", "toxic").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scored(documents: DataFrame, detector: Detector, threshold: float = 0.3) -> DataFrame:
-    """Per document: doc_id, held_out, score and predicted (1 from ``threshold`` on)."""
+    """Per document: doc_id, held_out, score and predicted (1 from ``threshold`` on).
+
+    Null texts score as empty ones do; repeated rows give repeated results.
+    """
     rows = score(documents.select("doc_id", "text"), detector)
     return rows.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                        (F.col("score") >= threshold).cast("int").alias("predicted"))
