@@ -48,33 +48,40 @@ def signatures(sets: list[np.ndarray]) -> pa.Array:
     return pa.array([next(rows).tobytes() if len(s) else None for s in sets], pa.binary())
 
 
+def merge(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Unite the groups of ``a`` and ``b``, pair by pair; ``group`` has the first row of each row's group."""
+    while len(a):
+        first, second = group[a], group[b]
+        np.minimum.at(group, np.maximum(first, second), np.minimum(first, second))
+        while (group != group[group]).any():
+            group[:] = group[group]
+        apart = group[a] != group[b]
+        a, b = a[apart], b[apart]
+
+
 def neighbour_pairs(orders: np.ndarray, known: int, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows to tie together among sorted ``orders`` (tree, then signature from the tree's byte on).
 
     Both rows share the tree and ``DEPTH`` bytes, at least ``least`` of their signatures, and the second one is
-    not among the first ``known`` rows. Rows already tied through those between them are left out.
+    not among the first ``known`` rows, or next to the other. Rows already tied through nearer ones are left out.
     """
     shared = (orders[1:, :DEPTH + 1] == orders[:-1, :DEPTH + 1]).all(axis=1)
     first = np.flatnonzero(shared)
-    found = []
-    chain = np.arange(len(orders))
+    group = np.arange(len(orders))
+    found = [(first[:0], first[:0])]
     for step in range(1, NEIGHBOURS + 1):
-        if not len(first):
-            break
         second = first + step
-        new = (second >= known) | (step == 1)
-        new &= chain[first] != chain[second]
+        new = ((second >= known) | (step == 1)) & (group[first] != group[second])
         a, b = first[new], second[new]
         alike = (orders[a, 1:] == orders[b, 1:]).mean(axis=1) >= least
         found.append((a[alike], b[alike]))
-        if step == 1:
-            follows = np.zeros(len(orders), bool)
-            follows[b[alike]] = True
-            chain = np.cumsum(~follows)
+        merge(group, a[alike], b[alike])
         first = first[second < len(shared)]
         first = first[shared[first + step]]
-    a, b = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (list(zip(*found)) or ((), ())))
-    return a, b
+        if not len(first):
+            break
+    a, b = zip(*found)
+    return np.concatenate(a), np.concatenate(b)
 
 
 def candidate_groups(nodes: DataFrame, percent: int) -> DataFrame:
