@@ -143,7 +143,7 @@ def count_sequences(documents: DataFrame, size: int, words: Parts | None = None,
     that may be frequent themselves.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, limit=4 << 20):
+        for batch in bounded(batches, limit=1 << 20):
             text = Words(batch.column("text"), batch.column("lang"))
             places, names = text.places(size), text.names(size)
             if shorter:
