@@ -13,7 +13,7 @@ EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 # ISO local date-time with optional fraction (up to microseconds) and optional +hh:mm / -hh:mm offset.
 ISO_LOCAL = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?"
-ISO_WITH_OFFSET = rf"^({ISO_LOCAL})([+-]\d{{2}}:\d{{2}})?$"
+ISO_WITH_OFFSET = rf"^({ISO_LOCAL})([+-]\d{{2}}:\d{{2}})?\z"
 
 
 def epoch_seconds_to_utc(col: Column) -> Column:

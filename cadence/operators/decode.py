@@ -128,11 +128,11 @@ def with_payload(messages: DataFrame, topic: str = TRAFFIC_TOPIC,
     """
     text = D.utf8_or_null(F.col("value"))
     m = topic_messages(messages, topic).withColumn("__payload", text)
-    # Spark's JSON functions pass over text around the first value, so the payload must also be the
-    # only element of a list, read by the strict parser.
-    listed = F.concat(F.lit("["), F.col("__payload"), F.lit("]"))
-    only_object = (F.json_object_keys("__payload").isNotNull() & F.try_parse_json(listed).isNotNull() &
-                   (F.json_array_length(listed) == 1))
+    # Spark's JSON functions pass over text around the first value, so the payload must also fit into
+    # a list before another element. A name that an object repeats counts with its last value.
+    listed = F.from_json(F.concat(F.lit("["), F.col("__payload"), F.lit(",1]")), "array<string>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    only_object = (F.size(listed) == 2) & F.col("__payload").rlike(r"^[ \t\r\n]*\{")
     m = m.withColumn("__is_obj", F.coalesce(only_object, F.lit(False)))
     if not members:
         return m.drop("__payload")
@@ -251,6 +251,21 @@ def traffic_store_rows(messages: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     return emit_where(staged, keep, [F.col(c) for c in staged.columns])
 
 
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """Messages of both sensor topics that give no row in their store, each once and as they were sent.
+
+    These are level messages without a readable number, and traffic messages that are no JSON object
+    with a string 'type' and a numeric 'value'.
+    """
+    sent = ["key", "value", "topic", "partition", "offset", "timestamp"]
+    level = (topic_messages(messages, LEVEL_TOPIC)
+             .withColumn("__stored", D.lenient_int(D.utf8_or_null(F.col("value"))).isNotNull()))
+    traffic = (with_payload(messages, members=("type", "value"))
+               .withColumn("__stored", _m("str", "type").isNotNull() & _m("num", "value").isNotNull()))
+    both = [emit_where(m, ~F.col("__stored"), [F.col(c) for c in sent]) for m in (level, traffic)]
+    return distinct_messages(both[0].union(both[1]))
+
+
 def echo_to_distance(echoes: DataFrame, max_cm: int = 4000, keep: tuple[str, ...] = ()) -> DataFrame:
     """Echo time to whole centimetres: floor(us * 17 / 1000); no echo or out of range is an error.
 

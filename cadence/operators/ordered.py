@@ -145,6 +145,38 @@ def _global_summary(df: DataFrame, runs: DataFrame, ts: str) -> DataFrame:
                       _percent(F.coalesce("duration_us", F.lit(0)), F.coalesce("span_us", F.lit(0))).alias("percent"))
 
 
+def hourly_noise(levels: DataFrame, order: list[str], threshold: float = 1000, ceiling: float = 1023,
+                 num_chunks: int | None = None) -> DataFrame:
+    """Per clock hour: how loud it was and how long the threshold was exceeded.
+
+    ``levels`` has timestamp and volume. Columns: hour_start, samples, avg_volume, breaches (runs above ``threshold``
+    that begin in the hour), breach_us (time of runs within the hour), breach_percent (of the hour) and ceiling (rows
+    at ``ceiling`` or above, the most that the sensor can tell). A run that crosses a full hour is cut there, so sums
+    over all hours equal those of ``breach_summary``. Hours without a row or a run are left out.
+    """
+    hour = F.expr("interval 1 hour")
+    start = F.col("hour_start")
+    runs = threshold_runs(levels, [], order, F.col("volume") > threshold, "timestamp", num_chunks)
+    hours = F.sequence(_hour_of("start_ts"), _hour_of("end_ts"), hour)
+    parts = (runs.withColumn("hour_start", F.explode(hours))
+             .select("hour_start", (_hour_of("start_ts") == start).cast("long").alias("breaches"),
+                     micros_between(F.greatest("start_ts", start), F.least(F.col("end_ts"), start + hour)).alias("breach_us")))
+    time = parts.groupBy("hour_start").agg(F.sum("breaches").alias("breaches"), F.sum("breach_us").alias("breach_us"))
+    rows = (levels.groupBy(_hour_of("timestamp").alias("hour_start"))
+            .agg(F.count("*").alias("samples"), F.avg("volume").alias("avg_volume"),
+                 F.count_if(F.col("volume") >= ceiling).alias("ceiling")))
+    none = F.lit(0).cast("long")
+    return (rows.join(time, "hour_start", "full")
+            .select("hour_start", F.coalesce("samples", none).alias("samples"), "avg_volume",
+                    F.coalesce("breaches", none).alias("breaches"), F.coalesce("breach_us", none).alias("breach_us"),
+                    (F.coalesce("breach_us", none) / 36_000_000).alias("breach_percent"),
+                    F.coalesce("ceiling", none).alias("ceiling")))
+
+
+def _hour_of(column: str) -> Column:
+    return F.date_trunc("hour", F.col(column)).cast("timestamp_ntz")
+
+
 # ---------------------------------------------------------------- forward fill
 
 def forward_fill(df: DataFrame, keys: list[str], order: list[str], channels: dict[str, Column],

@@ -12,6 +12,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.functions.times import micros_between
+
 
 SOUND, DISTANCE = "SOUND", "DISTANCE"
 TIME_FORMATS = ("%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%dT%H:%M:%S", "%Y-%m-%dT%H:%M:%S.%f",
@@ -322,7 +324,7 @@ def window_reports(readings: DataFrame, now: str, hours: tuple[int, ...] = (1, 6
 def late_arrivals(readings: DataFrame, threshold: int = 60) -> DataFrame:
     """Per device and day of event_ts: rows, rows received more than ``threshold`` seconds after their
     event, and the longest delay in microseconds (negative if all came before it)."""
-    delay = (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("event_ts").cast("timestamp")))
+    delay = micros_between(F.col("event_ts"), F.col("received_at"))
     return (readings.groupBy("device_id", F.to_date("event_ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("n"), F.count_if(delay > threshold * 1_000_000).alias("late"),
                  F.max(delay).alias("max_delay_us")))

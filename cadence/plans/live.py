@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from cadence.session import scratch_path
 from cadence.sources.messages import stream_message_log
+from cadence.sources.tables import stream_path
+from cadence.streaming import hourly as H
 from cadence.streaming import ingest as I
 from cadence.streaming import live as L
 
@@ -20,7 +22,7 @@ DRAIN = {"availableNow": True}
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
     # A folder of tables keeps each table in one file, so every micro-batch would be one split.
-    return stream_message_log(spark, folder, "messages.parquet",
+    return stream_message_log(spark, stream_path(folder, "messages"),
                               spread_to=spark.sparkContext.defaultParallelism)
 
 
@@ -56,6 +58,13 @@ def stream_breach_summary(spark: SparkSession, folder: str, n: int = 500, thresh
     return L.current_breach_summary(spark, f"{work}/view")
 
 
+def stream_hourly_traffic(spark: SparkSession, folder: str, threshold: float = 50, work_dir: str | None = None) -> DataFrame:
+    """Per device and hour: readings of each sensor and their means, after the whole topic."""
+    checkpoint = f"{work_dir or scratch_path(spark, 'stream_hourly_traffic')}/checkpoint"
+    _drain(H.start_hourly_traffic(_messages(spark, folder), checkpoint, threshold, trigger=DRAIN))
+    return H.current_hourly_traffic(spark, checkpoint)
+
+
 def stream_fanout(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """One topic feeds the durable readings store and the live count, each with its own checkpoint.
 

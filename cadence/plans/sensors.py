@@ -163,6 +163,11 @@ def breach_summary(spark: SparkSession, folder: str, threshold: int = 1000) -> D
     return O.breach_summary(_levels(spark, folder), [], LEVEL_ORDER, F.col("volume") > threshold, "timestamp")
 
 
+def level_noise_assessment(spark: SparkSession, folder: str, threshold: int = 1000) -> DataFrame:
+    """How loud each hour was, how long the threshold was exceeded, and how often the sensor hit its maximum."""
+    return O.hourly_noise(_levels(spark, folder), LEVEL_ORDER, threshold)
+
+
 def time_range(spark: SparkSession, folder: str, start: str | None = "2025-10-29 00:00:00",
                end: str | None = "2025-10-29 23:59:59", now: str = NOW) -> DataFrame:
     levels = load_table(spark, folder, "volume_readings")
@@ -335,6 +340,20 @@ SELECT CAST((SELECT count(*) FROM runs) AS BIGINT) AS breaches,
             ELSE 0.0 END AS percent
 """
 
+LEVEL_NOISE_ASSESSMENT_SQL = _LEVEL_RUNS.format(threshold=1000, extra="") + """
+, parts AS (SELECT unnest(generate_series(date_trunc('hour', start_ts), end_ts, INTERVAL 1 HOUR)) AS h, start_ts, end_ts FROM runs),
+times AS (SELECT h, count(*) FILTER (WHERE date_trunc('hour', start_ts) = h) AS breaches,
+                 sum(epoch_us(least(end_ts, h + INTERVAL 1 HOUR)) - epoch_us(greatest(start_ts, h))) AS breach_us
+          FROM parts GROUP BY h),
+hours AS (SELECT date_trunc('hour', "timestamp") AS h, count(*) AS samples, avg(volume) AS avg_volume,
+                 count(*) FILTER (WHERE volume >= 1023) AS ceiling
+          FROM volume_readings WHERE "timestamp" IS NOT NULL GROUP BY 1)
+SELECT h AS hour_start, coalesce(samples, 0) AS samples, avg_volume, coalesce(breaches, 0) AS breaches,
+       CAST(coalesce(breach_us, 0) AS BIGINT) AS breach_us, coalesce(breach_us, 0) / 36000000.0 AS breach_percent,
+       coalesce(ceiling, 0) AS ceiling
+FROM hours FULL JOIN times USING (h)
+"""
+
 BREACH_SUMMARY_SQL = _LEVEL_RUNS.format(threshold=1000, extra="") + _SUMMARY
 
 VOLUME_HISTORY_BREACHES_SQL = _LEVEL_RUNS.format(

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cadence.operators import audit as A
 from cadence.operators import decode as D
 from cadence.session import scratch_path
 from cadence.sources import stores as ST
 from cadence.sources.messages import as_messages, stream_message_log, write_message_log
-from cadence.sources.tables import load_table, spread
+from cadence.sources.tables import SCHEMAS, load_table, spread, stream_path
 from cadence.streaming import ingest as I
+from cadence.streaming import publish as PB
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +106,7 @@ def _run_now(query) -> None:
 def volume_ingest(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Stream the level topic from its earliest offset into the level store, then read the store."""
     work = work_dir or scratch_path(spark, "volume_ingest")
-    messages = stream_message_log(spark, folder, "messages.parquet", spread_to=spark.sparkContext.defaultParallelism)
+    messages = stream_message_log(spark, stream_path(folder, "messages"), spread_to=spark.sparkContext.defaultParallelism)
     _run_now(I.start_volume_ingest(messages, f"{work}/store", f"{work}/checkpoint", trigger={"availableNow": True}))
     return spark.read.schema("topic string, partition int, offset long, arrival_ts timestamp, volume int") \
         .parquet(f"{work}/store")
@@ -113,7 +115,7 @@ def volume_ingest(spark: SparkSession, folder: str, work_dir: str | None = None)
 def traffic_ingest(spark: SparkSession, folder: str, work_dir: str | None = None, tz: str = D.LOCAL_TZ) -> DataFrame:
     """Stream the traffic topic into the readings store, then read the store."""
     work = work_dir or scratch_path(spark, "traffic_ingest")
-    messages = stream_message_log(spark, folder, "messages.parquet", spread_to=spark.sparkContext.defaultParallelism)
+    messages = stream_message_log(spark, stream_path(folder, "messages"), spread_to=spark.sparkContext.defaultParallelism)
     _run_now(I.start_traffic_ingest(messages, f"{work}/store", f"{work}/checkpoint", tz,
                                     trigger={"availableNow": True}))
     return spark.read.schema(", ".join([
@@ -121,6 +123,31 @@ def traffic_ingest(spark: SparkSession, folder: str, work_dir: str | None = None
         "partition int", "kafka_offset long", "received_at timestamp_ntz"])).parquet(f"{work}/store")
 
 
+def traffic_lines_to_store(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Publish the device lines as JSON messages, then store what the topic delivers, and read the store.
+
+    Started again with the same ``work_dir``, both sides go on where they were.
+    """
+    work, now = work_dir or scratch_path(spark, "traffic_chain"), {"availableNow": True}
+    lines = spark.readStream.schema(SCHEMAS["serial_lines"]).parquet(stream_path(folder, "serial_lines"))
+    _run_now(PB.start_line_publish(lines.repartition(spark.sparkContext.defaultParallelism), f"{work}/topic",
+                                   f"{work}/publisher", trigger=now))
+    messages = stream_message_log(spark, PB.published(f"{work}/topic"))
+    _run_now(I.start_traffic_ingest(messages, f"{work}/store", f"{work}/consumer", trigger=now))
+    return spark.read.schema(SCHEMAS["readings"]).parquet(f"{work}/store")
+
+
+def ingest_audit(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Per topic and partition, what was redelivered, is missing, stored and rejected.
+
+    Rejected messages are written to ``quarantine_path`` as they were sent, each once, in place of those
+    of an earlier audit there.
+    """
+    path = quarantine_path or scratch_path(spark, "quarantine")
+    D.rejected_messages(_messages(spark, folder)).write.mode("overwrite").parquet(path)
+    return A.partition_audit(load_table(spark, folder, "messages"), spark.read.parquet(path))
+
+
 def readings_upsert(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """Merge the readings so each source message keeps its first arrival; write and read back."""
     merged = ST.merge_first_arrival(load_table(spark, folder, "readings"))

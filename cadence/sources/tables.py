@@ -33,6 +33,11 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def stream_path(folder: str, name: str) -> str:
+    """The path of a table for Spark's file stream, which takes a single file only by a pattern."""
+    return f"{folder.rstrip('/')}/{{{name}.parquet}}"
+
+
 def spread(df: DataFrame, few: int = 8) -> DataFrame:
     """Round-robin the rows of an input of fewer than ``few`` splits over the default parallelism.
 

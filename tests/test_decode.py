@@ -207,7 +207,8 @@ def test_only_a_single_json_object_is_decoded(spark):
     from datetime import datetime
     from cadence.sources.messages import MESSAGE_SCHEMA
     good = '{"type": "SOUND", "value": 1, "ts": "2025-11-01T10:00:00"}'
-    payloads = [good, good.replace('"', "'"), good + " x", good + good, good + "}", good + "," + good, "[" + good + "]", "1"]
+    payloads = [good, good.replace('"', "'"), good + " x", good + good, good + "}", good + "," + good, "[" + good + "]", "1",
+                good + "]", good + "],[" + good, '"{"', good.replace("1", "NaN", 1), good[:-1] + ",}"]
     messages = spark.createDataFrame([(b"d", p.encode(), "traffic-sensors", 0, i, datetime(2025, 11, 1), 0)
                                       for i, p in enumerate(payloads)], MESSAGE_SCHEMA)
     for decode in (D.decode_json_aliased, D.decode_json_wide, D.event_time_wallclock, D.event_time_zoned):
@@ -215,6 +216,32 @@ def test_only_a_single_json_object_is_decoded(spark):
     assert [r.kafka_offset for r in D.traffic_store_rows(messages).collect()] == [0]
 
 
+def test_last_value_of_a_repeated_name_counts(spark):
+    """Payloads made up for the test."""
+    from datetime import datetime
+    from cadence.sources.messages import MESSAGE_SCHEMA
+    payloads = ['{"type": "SOUND", "value": 1, "value": 2, "ts": "2025-11-01T10:00:00"}',
+                ' {"type": "SOUND", "value": 2, "ts": "2025-11-01T10:00:00", "more": {"a": 1, "a": [2]}}\n',
+                '{"value": 2, "type": "TEMP", "ts": "2025-11-01T10:00:00", "type": "SOUND"}']
+    messages = spark.createDataFrame([(b"d", p.encode(), "traffic-sensors", 0, i, datetime(2025, 11, 2), 0)
+                                      for i, p in enumerate(payloads)], MESSAGE_SCHEMA)
+    assert [(r.sensor_type, r.value) for r in D.decode_json_aliased(messages).collect()] == [("SOUND", 2.0)] * 3
+    assert [(r.sensor_type, r.sound_level) for r in D.decode_json_wide(messages).collect()] == [("SOUND", 2.0)] * 3
+    assert [(r.sensor_type, r.value) for r in D.traffic_store_rows(messages).collect()] == [("SOUND", 2.0)] * 3
+    for decode in (D.event_time_wallclock, D.event_time_zoned):
+        assert [r.event_ts for r in decode(messages).collect()] == [datetime(2025, 11, 1, 10)] * 3
+
+
+def test_time_with_a_line_break_is_unreadable(spark):
+    """The payload is made up for the test."""
+    from datetime import datetime
+    from cadence.sources.messages import MESSAGE_SCHEMA
+    payload = b'{"ts": "2025-11-01T10:00:00\\n"}'
+    messages = spark.createDataFrame([(b"d", payload, "traffic-sensors", 0, 0, datetime(2025, 11, 2), 0)], MESSAGE_SCHEMA)
+    assert D.event_time_zoned(messages).count() == 0
+    assert [r.event_ts for r in D.event_time_wallclock(messages).collect()] == [datetime(2025, 11, 2, 1)]
+
+
 def test_huge_echo_time_is_an_error_reading(spark):
     echoes = spark.createDataFrame([("d", 1, 9 * 10**17), ("d", 2, 1000)], "device_id string, seq long, duration_us long")
     got = {r.seq: (r.distance_cm, r.is_error) for r in D.echo_to_distance(echoes).collect()}

@@ -154,7 +154,7 @@ def test_traffic_report_metrics(spark, traffic):
 NAMES = ["readings_scan", "ingest_row_count", "lookback", "noise_filter", "sensor_series", "readings_late_arrivals", "aligned_second_means",
          "last_n", "current_values", "sensor_stats", "device_daily_stats", "traffic_intensity", "proximity_shares",
          "hourly_profile", "peak_quiet_hours", "value_histogram", "align_sensors", "sensor_correlation",
-         "forward_fill", "device_daily_breaches", "threshold_runs", "breach_summary", "time_range",
+         "forward_fill", "device_daily_breaches", "threshold_runs", "breach_summary", "level_noise_assessment", "time_range",
          "volume_history_breaches", "device_hourly_breaches", "echo_error_rate"]
 
 
