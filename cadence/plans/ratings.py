@@ -5,8 +5,10 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.operators import ratings as R
+from cadence.operators import recommend as RC
 from cadence.session import scratch_path
 from cadence.sources.csv import read_csv, write_csv
 from cadence.sources.tables import load_table
@@ -162,6 +164,29 @@ def report_csv_export(spark: SparkSession, folder: str, path: str | None = None)
     return export_means_csv(spark, means, path or scratch_path(spark, "report_csv_export"))
 
 
+def movie_recommender(spark: SparkSession, folder: str, out_dir: str | None = None, cut: int = 1_640_995_200,
+                      k: int = 10) -> DataFrame:
+    """Learn from ratings before ``cut`` (epoch seconds) and predict the later ones of known users and movies.
+
+    Returns those with the mean of the pair's later ratings. Writes to ``out_dir``, which must be new: the
+    recommendations of ``k`` unrated movies per user, the test_error beside that of always guessing the mean, the
+    predictions, and the model.
+    """
+    ratings, movies, _, _ = _tables(spark, folder)
+    out_dir = out_dir or scratch_path(spark, "movie_recommender")
+    rows = RC.usable(ratings, movies)
+    past, later = rows.filter(F.col("timestamp") < cut), rows.filter(F.col("timestamp") >= cut)
+    if past.isEmpty():
+        return spark.createDataFrame([], "userId long, movieId long, rating double, prediction double")
+    tastes = RC.learn(past, f"{out_dir}/model")
+    pairs = later.groupBy("userId", "movieId").agg(F.avg("rating").alias("rating"))
+    RC.predict(pairs, tastes).write.parquet(f"{out_dir}/predictions")
+    predicted = spark.read.parquet(f"{out_dir}/predictions")
+    RC.test_error(predicted, tastes.mean).write.parquet(f"{out_dir}/test_error")
+    RC.recommend(tastes, ratings, k).write.parquet(f"{out_dir}/recommendations")
+    return predicted
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 _WIDE_CTE = """
