@@ -34,28 +34,27 @@ def _drain(query) -> None:
 
 def stream_last_n(spark: SparkSession, folder: str, n: int = 60, work_dir: str | None = None) -> DataFrame:
     work = work_dir or scratch_path(spark, "stream_last_n")
-    _drain(L.start_last_n(_messages(spark, folder), f"{work}/view", f"{work}/checkpoint", n, DRAIN))
-    return L.current_last_n(spark, f"{work}/view")
+    _drain(L.start_last_n(_messages(spark, folder), f"{work}/checkpoint", n, DRAIN))
+    return L.current_last_n(spark, f"{work}/checkpoint")
 
 
 def stream_forward_fill(spark: SparkSession, folder: str, n: int = 60, work_dir: str | None = None) -> DataFrame:
     work = work_dir or scratch_path(spark, "stream_forward_fill")
-    _drain(L.start_forward_fill(_messages(spark, folder), f"{work}/view", f"{work}/checkpoint", n, DRAIN))
-    return L.current_forward_fill(spark, f"{work}/view")
+    _drain(L.start_forward_fill(_messages(spark, folder), f"{work}/checkpoint", n, DRAIN))
+    return L.current_forward_fill(spark, f"{work}/checkpoint")
 
 
 def stream_message_count(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     work = work_dir or scratch_path(spark, "stream_message_count")
-    _drain(L.start_message_count(_messages(spark, folder), f"{work}/view", f"{work}/checkpoint", DRAIN))
-    return L.current_message_count(spark, f"{work}/view")
+    _drain(L.start_message_count(_messages(spark, folder), f"{work}/checkpoint", DRAIN))
+    return L.current_message_count(spark, f"{work}/checkpoint")
 
 
 def stream_breach_summary(spark: SparkSession, folder: str, n: int = 500, threshold: float = 1000,
                           work_dir: str | None = None) -> DataFrame:
     work = work_dir or scratch_path(spark, "stream_breach_summary")
-    _drain(L.start_breach_summary(_messages(spark, folder), f"{work}/view", f"{work}/checkpoint", n, threshold,
-                                  DRAIN))
-    return L.current_breach_summary(spark, f"{work}/view")
+    _drain(L.start_breach_summary(_messages(spark, folder), f"{work}/checkpoint", n, threshold, DRAIN))
+    return L.current_breach_summary(spark, f"{work}/checkpoint")
 
 
 def stream_hourly_traffic(spark: SparkSession, folder: str, threshold: float = 50, work_dir: str | None = None) -> DataFrame:
@@ -74,12 +73,12 @@ def stream_fanout(spark: SparkSession, folder: str, work_dir: str | None = None)
     work = work_dir or scratch_path(spark, "stream_fanout")
     store = I.start_traffic_ingest(_messages(spark, folder), f"{work}/store", f"{work}/store_checkpoint",
                                    trigger=DRAIN)
-    live = L.start_message_count(_messages(spark, folder), f"{work}/live", f"{work}/live_checkpoint", DRAIN)
+    live = L.start_message_count(_messages(spark, folder), f"{work}/live_checkpoint", DRAIN)
     _drain(store)
     _drain(live)
     stored = (spark.read.parquet(f"{work}/store").groupBy("device_id")
               .agg(F.count(F.lit(1)).alias("stored_rows")))
-    counted = L.current_message_count(spark, f"{work}/live").withColumn(
+    counted = L.current_message_count(spark, f"{work}/live_checkpoint").withColumn(
         "device_id", F.coalesce("device_id", F.lit("unknown")))
     counted = counted.groupBy("device_id").agg(F.sum("n").alias("live_messages"))
     return (stored.join(counted, "device_id", "full")

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cadence.operators import decode as D
 from cadence.streaming.ingest import traffic_rows
+from cadence.streaming.state import AGGREGATION, state_rows
 
 SUMS = "sound_count: bigint, loud_count: bigint, loud_sum: double, distance_count: bigint, distance_sum: double"
 
@@ -52,9 +53,7 @@ def start_hourly_traffic(messages: DataFrame, checkpoint: str, threshold: float
 
 def current_hourly_traffic(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The table after the last finished batch of the stream with that checkpoint."""
-    operators = spark.read.format("state-metadata").load(checkpoint)
-    number = operators.filter("operatorName = 'stateStoreSave'").first()["operatorId"]
-    state = spark.read.format("statestore").option("operatorId", number).load(checkpoint)
+    state = state_rows(spark, checkpoint, AGGREGATION)
     named = state.select(F.col("key").cast("struct<device_id: string, hour_start: timestamp_ntz>").alias("key"),
                          F.col("value").cast(f"struct<{SUMS}>").alias("value"))
     return hourly_table(named.select("key.*", "value.*"))

@@ -1,8 +1,8 @@
 """Live views over the sensor topics as Structured Streaming queries with bounded keyed state.
 
-Each ``start_*`` function starts a query that appends buffer versions to a Parquet log under
-``out_path`` with its checkpoint under ``checkpoint``; ``current_*`` functions read the log back
-as the live view (the latest version per key).
+Each ``start_*`` function starts a query that keeps its view in the state of the stream, under
+``checkpoint``; ``current_*`` functions read the view from there. So a view is as large as its
+buffers, however many batches made it, and a restarted stream goes on from the same view.
 """
 
 from __future__ import annotations
@@ -20,9 +20,10 @@ from cadence.functions.times import EPOCH_NTZ
 from cadence.operators import decode as D
 from cadence.session import ship_package
 from cadence.streaming import buffers as B
+from cadence.streaming.state import AGGREGATION, KEYED_FUNCTION, state_rows
 
-STATE_SCHEMA = "version long, events string"
-
+# As JSON: the buffered messages of a key, and the rows that the key has in the view.
+STATE_SCHEMA = "events string, view string"
 
 INT_COLUMNS = {"arrival_us", "partition", "offset", "event_us", "volume"}
 
@@ -31,15 +32,15 @@ def _typed(events: pd.DataFrame) -> pd.DataFrame:
     return events.astype({c: ("int64" if c in INT_COLUMNS else "float64") for c in events.columns})
 
 
-def _load(state: GroupState, columns: list[str]) -> tuple[int, pd.DataFrame]:
+def _load(state: GroupState, columns: list[str]) -> pd.DataFrame:
     if not state.exists:
-        return 0, _typed(pd.DataFrame({c: pd.Series(dtype="float64") for c in columns}))
-    version, events = state.get
-    return version, _typed(pd.DataFrame(json.loads(events), columns=columns))
+        return _typed(pd.DataFrame({c: pd.Series(dtype="float64") for c in columns}))
+    return _typed(pd.DataFrame(json.loads(state.get[0]), columns=columns))
 
 
-def _save(state: GroupState, version: int, events: pd.DataFrame) -> None:
-    state.update((version, json.dumps(events.astype(object).where(events.notna(), None).values.tolist())))
+def _save(state: GroupState, events: pd.DataFrame, view: pd.DataFrame) -> None:
+    buffered = events.astype(object).where(events.notna(), None).values.tolist()
+    state.update((json.dumps(buffered), json.dumps(view.to_dict("records"))))
 
 
 def _reduce_partitions(reduce, schema: str):
@@ -57,17 +58,15 @@ def _reduce_partitions(reduce, schema: str):
     return run
 
 
-def _write(df: DataFrame, out_path: str, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
-    return (df.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).queryName(name)
-            .trigger(**trigger).start(out_path))
+def _start(updates: DataFrame, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
+    return (updates.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)
+            .queryName(name).trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
-def _latest_versions(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of each key's newest version (null keys are keys of their own)."""
-    newest = log.groupBy(*keys).agg(F.max("version").alias("__v"))
-    cond = [log[k].eqNullSafe(newest[k]) for k in keys] + [log["version"] == newest["__v"]]
-    return log.join(newest, cond, "left_semi")
+def _view(spark: SparkSession, checkpoint: str, columns: str) -> DataFrame:
+    """The rows that ``_save`` kept, with their keys."""
+    rows = F.from_json("value.groupState.view", f"array<struct<{columns}>>")
+    return state_rows(spark, checkpoint, KEYED_FUNCTION).select("key.*", F.inline(rows))
 
 
 def _arrival(df: DataFrame) -> DataFrame:
@@ -78,46 +77,40 @@ def _arrival(df: DataFrame) -> DataFrame:
 
 LAST_N_COLUMNS = ["arrival_us", "partition", "offset", "value"]
 LAST_N_IN = "device_id string, sensor_type string, arrival_us long, partition int, offset long, value double"
-LAST_N_OUT = ("device_id string, sensor_type string, version long, recency int, arrival_us long, value double, "
-              "latest double, mean_last_n double")
+LAST_N_VIEW = "recency int, arrival_us long, value double, latest double, mean_last_n double"
 
 
 def last_n_updates(messages: DataFrame, n: int = 60) -> DataFrame:
-    """Streaming buffer versions of the last ``n`` accepted values per (device_id, sensor_type)."""
+    """The last ``n`` accepted values of each (device_id, sensor_type) that has new ones in a batch."""
     ship_package(messages.sparkSession)
     keys = ["device_id", "sensor_type"]
     decoded = _arrival(D.decode_json_aliased(messages)).select(*keys, *LAST_N_COLUMNS)
     partial = decoded.mapInPandas(_reduce_partitions(lambda p: B.latest_per_key(p, keys, n), LAST_N_IN), LAST_N_IN)
 
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        version, events = _load(state, LAST_N_COLUMNS)
+        events = _load(state, LAST_N_COLUMNS)
         for pdf in batches:
             events = B.latest(pd.concat([events, _typed(pdf[LAST_N_COLUMNS])], ignore_index=True), n)
-        version += 1
-        _save(state, version, events)
         buf = events.iloc[::-1].reset_index(drop=True)
-        out = pd.DataFrame({"device_id": key[0], "sensor_type": key[1], "version": version,
-                            "recency": range(1, len(buf) + 1), "arrival_us": buf["arrival_us"].astype("int64"),
-                            "value": buf["value"].astype(float)})
-        out["latest"] = float(buf["value"].iloc[0]) if len(buf) else 0.0
-        out["mean_last_n"] = float(buf["value"].astype(float).mean()) if len(buf) else 0.0
-        yield out
+        view = pd.DataFrame({"recency": range(1, len(buf) + 1), "arrival_us": buf["arrival_us"].astype("int64"),
+                             "value": buf["value"].astype(float)})
+        view["latest"] = float(buf["value"].iloc[0]) if len(buf) else 0.0
+        view["mean_last_n"] = float(buf["value"].astype(float).mean()) if len(buf) else 0.0
+        _save(state, events, view)
+        yield view.assign(device_id=key[0], sensor_type=key[1])
 
-    return partial.groupBy(*keys).applyInPandasWithState(update, LAST_N_OUT, STATE_SCHEMA, "append",
-                                                          GroupStateTimeout.NoTimeout)
+    return partial.groupBy(*keys).applyInPandasWithState(
+        update, f"device_id string, sensor_type string, {LAST_N_VIEW}", STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
-def start_last_n(messages: DataFrame, out_path: str, checkpoint: str, n: int = 60,
-                 trigger: dict | None = None) -> StreamingQuery:
-    return _write(last_n_updates(messages, n), out_path, checkpoint, trigger or {"processingTime": "1 second"},
-                  "live_last_n")
+def start_last_n(messages: DataFrame, checkpoint: str, n: int = 60, trigger: dict | None = None) -> StreamingQuery:
+    return _start(last_n_updates(messages, n), checkpoint, trigger, "live_last_n")
 
 
-def current_last_n(spark: SparkSession, out_path: str) -> DataFrame:
-    log = spark.read.schema(LAST_N_OUT).parquet(out_path)
-    return (_latest_versions(log, ["device_id", "sensor_type"])
-            .select("device_id", "sensor_type", "recency", F.timestamp_micros("arrival_us").alias("arrival_ts"),
-                    "value", "latest", "mean_last_n").distinct())
+def current_last_n(spark: SparkSession, checkpoint: str) -> DataFrame:
+    return _view(spark, checkpoint, LAST_N_VIEW).select(
+        "device_id", "sensor_type", "recency", F.timestamp_micros("arrival_us").alias("arrival_ts"), "value", "latest",
+        "mean_last_n")
 
 
 # ---------------------------------------------------------------- forward-filled points per device
@@ -125,12 +118,12 @@ def current_last_n(spark: SparkSession, out_path: str) -> DataFrame:
 FILL_COLUMNS = ["arrival_us", "partition", "offset", "event_us", "sound_level", "distance"]
 FILL_IN = ("device_id string, arrival_us long, partition int, offset long, event_us long, "
            "sound_level double, distance double")
-FILL_OUT = "device_id string, version long, recency int, event_us long, sound_level double, distance double"
+FILL_VIEW = "recency int, event_us long, sound_level double, distance double"
 CHANNELS = ("sound_level", "distance")
 
 
 def forward_fill_updates(messages: DataFrame, n: int = 60, tz: str = D.LOCAL_TZ) -> DataFrame:
-    """Streaming versions of each device's last ``n`` points carrying the latest sound and distance."""
+    """The last ``n`` points, carrying the latest sound and distance, of each device with new ones in a batch."""
     ship_package(messages.sparkSession)
     wide = D.decode_json_wide(messages)
     event = D.zoned_time_of(F.col("__ts_kind"), F.col("__ts_text"), F.col("arrival_ts"), tz)
@@ -145,38 +138,33 @@ def forward_fill_updates(messages: DataFrame, n: int = 60, tz: str = D.LOCAL_TZ)
         lambda p: B.fill_events(p.reset_index(drop=True), n, CHANNELS, ["device_id"]), FILL_IN), FILL_IN)
 
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        version, events = _load(state, FILL_COLUMNS)
+        events = _load(state, FILL_COLUMNS)
         for pdf in batches:
             events = B.fill_events(pd.concat([events, _typed(pdf[FILL_COLUMNS])], ignore_index=True), n, CHANNELS)
-        version += 1
-        _save(state, version, events)
         points = B.fill_points(events, n, CHANNELS).iloc[::-1]
-        yield pd.DataFrame({"device_id": key[0], "version": version, "recency": range(1, len(points) + 1),
-                            "event_us": points["event_us"].astype("int64").values,
-                            "sound_level": points["sound_level"].values, "distance": points["distance"].values})
+        view = pd.DataFrame({"recency": range(1, len(points) + 1), "event_us": points["event_us"].astype("int64").values,
+                             "sound_level": points["sound_level"].values, "distance": points["distance"].values})
+        _save(state, events, view)
+        yield view.assign(device_id=key[0])
 
-    return partial.groupBy("device_id").applyInPandasWithState(update, FILL_OUT, STATE_SCHEMA, "append",
-                                                                GroupStateTimeout.NoTimeout)
+    return partial.groupBy("device_id").applyInPandasWithState(
+        update, f"device_id string, {FILL_VIEW}", STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
-def start_forward_fill(messages: DataFrame, out_path: str, checkpoint: str, n: int = 60,
-                       trigger: dict | None = None) -> StreamingQuery:
-    return _write(forward_fill_updates(messages, n), out_path, checkpoint,
-                  trigger or {"processingTime": "1 second"}, "live_forward_fill")
+def start_forward_fill(messages: DataFrame, checkpoint: str, n: int = 60, trigger: dict | None = None) -> StreamingQuery:
+    return _start(forward_fill_updates(messages, n), checkpoint, trigger, "live_forward_fill")
 
 
-def current_forward_fill(spark: SparkSession, out_path: str) -> DataFrame:
-    log = spark.read.schema(FILL_OUT).parquet(out_path)
-    return (_latest_versions(log, ["device_id"])
-            .select("device_id", "recency",
-                    F.timestamp_add("MICROSECOND", F.col("event_us"), F.expr(EPOCH_NTZ)).alias("event_ts"),
-                    "sound_level", "distance").distinct())
+def current_forward_fill(spark: SparkSession, checkpoint: str) -> DataFrame:
+    event = F.timestamp_add("MICROSECOND", F.col("event_us"), F.expr(EPOCH_NTZ))
+    return _view(spark, checkpoint, FILL_VIEW).select("device_id", "recency", event.alias("event_ts"), "sound_level",
+                                                      "distance")
 
 
 # ---------------------------------------------------------------- running message count per device
 
-def start_message_count(messages: DataFrame, out_path: str, checkpoint: str,
-                        trigger: dict | None = None, redelivery_delay: str | None = None) -> StreamingQuery:
+def start_message_count(messages: DataFrame, checkpoint: str, trigger: dict | None = None,
+                        redelivery_delay: str | None = None) -> StreamingQuery:
     """Running count of accepted, distinct messages per device.
 
     Distinctness is kept by streaming de-duplication on (topic, partition, offset), whose state is
@@ -185,29 +173,24 @@ def start_message_count(messages: DataFrame, out_path: str, checkpoint: str,
     """
     accepted = D.distinct_messages(D.decode_json_aliased(messages), redelivery_delay)
     counts = accepted.groupBy("device_id").agg(F.count(F.lit(1)).alias("n"))
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("version", F.lit(batch_id).cast("long")).write.mode("append").parquet(out_path)
-
-    return (counts.writeStream.outputMode("update").foreachBatch(append)
-            .option("checkpointLocation", checkpoint).queryName("live_message_count")
-            .trigger(**(trigger or {"processingTime": "1 second"})).start())
+    return _start(counts, checkpoint, trigger, "live_message_count")
 
 
-def current_message_count(spark: SparkSession, out_path: str) -> DataFrame:
-    log = spark.read.schema("device_id string, n long, version long").parquet(out_path)
-    return _latest_versions(log, ["device_id"]).select("device_id", "n").distinct()
+def current_message_count(spark: SparkSession, checkpoint: str) -> DataFrame:
+    state = state_rows(spark, checkpoint, AGGREGATION)
+    return state.select(F.col("key").cast("struct<device_id: string>").alias("key"),
+                        F.col("value").cast("struct<n: bigint>").alias("value")).select("key.*", "value.*")
 
 
 # ---------------------------------------------------------------- breach summary over the last n levels
 
 BREACH_COLUMNS = ["arrival_us", "partition", "offset", "volume"]
 BREACH_IN = "__all int, arrival_us long, partition int, offset long, volume int"
-BREACH_OUT = "version long, breaches long, duration_us long, percent double"
+BREACH_VIEW = "breaches long, duration_us long, percent double"
 
 
 def breach_updates(messages: DataFrame, n: int = 500, threshold: float = 1000) -> DataFrame:
-    """Streaming breach summaries over the last ``n`` strictly decoded level messages.
+    """The breach summary over the last ``n`` strictly decoded level messages, anew for each batch.
 
     The buffer is one bounded group; each partition forwards at most ``n`` rows per micro-batch.
     """
@@ -217,30 +200,26 @@ def breach_updates(messages: DataFrame, n: int = 500, threshold: float = 1000) -
     partial = decoded.mapInPandas(_reduce_partitions(lambda p: B.latest(p, n), BREACH_IN), BREACH_IN)
 
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        version, events = _load(state, BREACH_COLUMNS)
+        events = _load(state, BREACH_COLUMNS)
         for pdf in batches:
             events = B.latest(pd.concat([events, _typed(pdf[BREACH_COLUMNS])], ignore_index=True), n)
-        version += 1
-        _save(state, version, events)
         breaches, duration, percent = B.breach_stats(events["arrival_us"].astype("int64").values,
                                                      events["volume"].astype(float).values, threshold)
-        yield pd.DataFrame({"version": [version], "breaches": [breaches], "duration_us": [duration],
-                            "percent": [percent]})
+        view = pd.DataFrame({"breaches": [breaches], "duration_us": [duration], "percent": [percent]})
+        _save(state, events, view)
+        yield view
 
-    return partial.groupBy("__all").applyInPandasWithState(update, BREACH_OUT, STATE_SCHEMA, "append",
+    return partial.groupBy("__all").applyInPandasWithState(update, BREACH_VIEW, STATE_SCHEMA, "update",
                                                             GroupStateTimeout.NoTimeout)
 
 
-def start_breach_summary(messages: DataFrame, out_path: str, checkpoint: str, n: int = 500,
-                         threshold: float = 1000, trigger: dict | None = None) -> StreamingQuery:
-    return _write(breach_updates(messages, n, threshold), out_path, checkpoint,
-                  trigger or {"processingTime": "1 second"}, "live_breach_summary")
+def start_breach_summary(messages: DataFrame, checkpoint: str, n: int = 500, threshold: float = 1000,
+                         trigger: dict | None = None) -> StreamingQuery:
+    return _start(breach_updates(messages, n, threshold), checkpoint, trigger, "live_breach_summary")
 
 
-def current_breach_summary(spark: SparkSession, out_path: str) -> DataFrame:
+def current_breach_summary(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The newest summary; (0, 0, 0.0) before any message was accepted."""
-    log = spark.read.schema(BREACH_OUT).parquet(out_path)
-    newest = log.agg(F.max_by(F.struct("breaches", "duration_us", "percent"), "version").alias("s"))
-    return newest.select(F.coalesce("s.breaches", F.lit(0)).cast("long").alias("breaches"),
-                         F.coalesce("s.duration_us", F.lit(0)).cast("long").alias("duration_us"),
-                         F.coalesce("s.percent", F.lit(0.0)).alias("percent"))
+    summary = _view(spark, checkpoint, BREACH_VIEW)
+    return summary.agg(*[F.coalesce(F.max(c), F.lit(0)).cast(kind).alias(c) for c, kind in (
+        ("breaches", "long"), ("duration_us", "long"), ("percent", "double"))])

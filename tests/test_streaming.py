@@ -160,11 +160,11 @@ def test_views_exact_across_micro_batches_and_restart(spark, sf001, tmp_path):
             continue
         for name, (start, _) in views.items():
             stream = stream_message_log(spark, str(src / "*"), max_files_per_trigger=1)
-            start(stream, str(tmp_path / name / "view"), str(tmp_path / name / "ckpt"), trigger=DRAIN).awaitTermination()
+            start(stream, str(tmp_path / name), trigger=DRAIN).awaitTermination()
     whole = {"last": P.stream_last_n, "fill": P.stream_forward_fill, "count": P.stream_message_count,
              "breach": P.stream_breach_summary}
     for name, (_, current) in views.items():
-        got = sorted(map(tuple, current(spark, str(tmp_path / name / "view")).collect()), key=repr)
+        got = sorted(map(tuple, current(spark, str(tmp_path / name)).collect()), key=repr)
         want = sorted(map(tuple, whole[name](spark, sf001, work_dir=str(tmp_path / f"{name}_whole")).collect()), key=repr)
         assert got == want, name
 
