@@ -12,10 +12,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.times import micros_between
+from cadence.functions.times import EPOCH_NTZ, micros_between
 
 
 SOUND, DISTANCE = "SOUND", "DISTANCE"
+ARRIVAL_ORDER = ("received_at", "partition", "kafka_offset")
 TIME_FORMATS = ("%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%dT%H:%M:%S", "%Y-%m-%dT%H:%M:%S.%f",
                 "%Y-%m-%d %H:%M", "%Y-%m-%d")
 
@@ -179,6 +180,51 @@ def align_sensors(readings: DataFrame, left: str = SOUND, right: str = DISTANCE)
     return l.join(r, ["device_id", "second"]).select("device_id", "second", "sound", "distance")
 
 
+def nearest_pairs(readings: DataFrame, left: str = SOUND, right: str = DISTANCE, tolerance: float = 1.0,
+                  slice_seconds: int = 600) -> DataFrame:
+    """Pairs of a ``left`` and a ``right`` reading of one device that are each other's nearest in time.
+
+    The two are at most ``tolerance`` seconds apart, also across a full second, and no reading has two
+    partners. Rows of one sensor with the same event time are numbered in order of arrival (repeat_no);
+    only equal numbers pair. Of two equally near readings the earlier one counts. Null values don't pair.
+
+    Readings are dealt by device and time slice, so a busy device spreads over many tasks. A row near the
+    edge of a slice goes to both sides; a pair belongs to the slice of its ``left`` reading.
+    """
+    reach, width = round(tolerance * 1_000_000), slice_seconds * 1_000_000
+    at = micros_between(F.expr(EPOCH_NTZ), F.col("event_ts"))
+    # A partner lies within the tolerance, and what may be nearer to the partner within it once more.
+    slices = F.sequence(F.floor((F.col("at") - 2 * reach) / width), F.floor((F.col("at") + 2 * reach) / width))
+    dealt = (readings.filter(F.col("sensor_type").isin(left, right) & F.col("value").isNotNull())
+             .select("device_id", (F.col("sensor_type") == left).alias("is_left"), "event_ts", "value", *ARRIVAL_ORDER,
+                     at.alias("at"))
+             .withColumn("slice", F.explode(slices)).repartition("device_id", "slice"))
+    same_time = Window.partitionBy("device_id", "slice", "is_left", "at").orderBy(*ARRIVAL_ORDER, "value")
+    rows = dealt.withColumn("repeat_no", F.row_number().over(same_time))
+
+    series = Window.partitionBy("device_id", "slice", "repeat_no")
+    is_left, now = F.col("is_left"), F.col("at")
+
+    def other(order: Column) -> Column:
+        upto = series.orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        of_right, of_left = (F.last(F.when(c, now), ignorenulls=True).over(upto) for c in (~is_left, is_left))
+        return F.when(is_left, of_right).otherwise(of_left)
+
+    near = rows.withColumn("before", other(F.asc("at"))).withColumn("after", other(F.desc("at")))
+    nearest = F.when(F.col("after") - now < now - F.col("before"), F.col("after")).otherwise(
+        F.coalesce("before", "after"))
+    near = near.withColumn("nearest", nearest).filter(F.abs(F.col("nearest") - now) <= reach)
+    pairs = (near.groupBy("device_id", "slice", "repeat_no", F.when(is_left, now).otherwise(F.col("nearest")).alias("left_at"),
+                          F.when(is_left, F.col("nearest")).otherwise(now).alias("right_at"))
+             .agg(F.count(F.lit(1)).alias("agree"),
+                  *[F.max(F.when(side, F.col(c))).alias(f"{name}_{c}")
+                    for name, side in (("left", is_left), ("right", ~is_left)) for c in ("event_ts", "value")]))
+    return (pairs.filter((F.col("agree") == 2) & (F.floor(F.col("left_at") / width) == F.col("slice")))
+            .select("device_id", F.col("left_event_ts").alias("sound_ts"), "repeat_no",
+                    F.col("right_event_ts").alias("distance_ts"), F.col("left_value").alias("sound"),
+                    F.col("right_value").alias("distance")))
+
+
 def _second_moments(readings: DataFrame, left: str, right: str) -> DataFrame:
     """Per (device, second): row count, non-null count, mean and squared deviation of each sensor."""
     second = F.date_trunc("second", F.col("event_ts")).cast("timestamp_ntz")
@@ -226,9 +272,6 @@ def sensor_correlation(readings: DataFrame, left: str = SOUND, right: str = DIST
 
 # ---------------------------------------------------------------- arrival-order buffers
 
-ARRIVAL_ORDER = ("received_at", "partition", "kafka_offset")
-
-
 def last_n(readings: DataFrame, n: int = 60) -> DataFrame:
     """The ``n`` latest-arrived non-null values per device and sensor, recency 1 = latest.
 

@@ -110,6 +110,11 @@ def readings_late_arrivals(spark: SparkSession, folder: str, threshold: int = 60
     return S.late_arrivals(_readings(spark, folder), threshold)
 
 
+def nearest_sensor_pairs(spark: SparkSession, folder: str, tolerance: float = 1.0) -> DataFrame:
+    """Each device's sound and distance readings, paired one to one with the nearest in time."""
+    return S.nearest_pairs(_readings(spark, folder), tolerance=tolerance)
+
+
 def aligned_second_means(spark: SparkSession, folder: str) -> DataFrame:
     """Per device and second with both sensors, the number and mean of their readings."""
     return S.second_means(_readings(spark, folder))
@@ -259,6 +264,20 @@ SELECT s.device_id, s.second, s.value AS sound, d.value AS distance
 FROM s JOIN d ON s.device_id = d.device_id AND s.second = d.second
 """
 
+NEAREST_SENSOR_PAIRS_SQL = """
+WITH r AS (SELECT device_id, sensor_type, event_ts, value,
+                  row_number() OVER (PARTITION BY device_id, sensor_type, event_ts
+                                     ORDER BY received_at, partition, kafka_offset, value) AS repeat_no
+           FROM readings WHERE sensor_type IN ('SOUND', 'DISTANCE') AND value IS NOT NULL),
+c AS (SELECT s.device_id, s.event_ts AS sound_ts, CAST(s.repeat_no AS INTEGER) AS repeat_no, d.event_ts AS distance_ts,
+             s.value AS sound, d.value AS distance, abs(epoch_us(s.event_ts) - epoch_us(d.event_ts)) AS apart
+      FROM r s JOIN r d ON s.device_id = d.device_id AND s.repeat_no = d.repeat_no AND s.sensor_type = 'SOUND'
+       AND d.sensor_type = 'DISTANCE' AND d.event_ts BETWEEN s.event_ts - INTERVAL 1 SECOND AND s.event_ts + INTERVAL 1 SECOND),
+k AS (SELECT *, row_number() OVER (PARTITION BY device_id, repeat_no, sound_ts ORDER BY apart, distance_ts) AS of_sound,
+             row_number() OVER (PARTITION BY device_id, repeat_no, distance_ts ORDER BY apart, sound_ts) AS of_distance FROM c)
+SELECT device_id, sound_ts, repeat_no, distance_ts, sound, distance FROM k WHERE of_sound = 1 AND of_distance = 1
+"""
+
 SENSOR_CORRELATION_SQL = f"""
 WITH p AS ({ALIGN_SENSORS_SQL}),
 c AS (SELECT device_id, count(*) AS n_pairs,

@@ -10,6 +10,7 @@ from cadence.session import scratch_path
 from cadence.sources import stores as ST
 from cadence.sources.messages import as_messages, stream_message_log, write_message_log
 from cadence.sources.tables import SCHEMAS, load_table, spread, stream_path
+from cadence.streaming import batched_store as BS
 from cadence.streaming import ingest as I
 from cadence.streaming import publish as PB
 
@@ -137,6 +138,24 @@ def traffic_lines_to_store(spark: SparkSession, folder: str, work_dir: str | Non
     return spark.read.schema(SCHEMAS["readings"]).parquet(f"{work}/store")
 
 
+def readings_compaction(spark: SparkSession, folder: str, batches: int = 6, work_dir: str | None = None,
+                        target: int = BS.TARGET_BYTES) -> DataFrame:
+    """Store the traffic topic in at least ``batches`` batches, merging small files meanwhile, and read the store.
+
+    A log in fewer files than that is first split, as a stream takes whole files.
+    """
+    work, log = work_dir or scratch_path(spark, "readings_compaction"), stream_path(folder, "messages")
+    files = len(load_table(spark, folder, "messages").inputFiles())
+    if files < batches:
+        log, files = f"{work}/log", batches
+        load_table(spark, folder, "messages").repartition(batches).write.mode("ignore").parquet(log)
+    messages = stream_message_log(spark, log, max_files_per_trigger=max(1, files // batches),
+                                  spread_to=spark.sparkContext.defaultParallelism)
+    query = BS.start_batches(I.traffic_rows(messages), f"{work}/store", f"{work}/checkpoint", {"availableNow": True})
+    BS.keep_compacted(spark, query, f"{work}/store", SCHEMAS["readings"], target, every=0.5)
+    return BS.read_store(spark, f"{work}/store", SCHEMAS["readings"])
+
+
 def ingest_audit(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
     """Per topic and partition, what was redelivered, is missing, stored and rejected.
 
