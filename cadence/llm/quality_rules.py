@@ -17,7 +17,7 @@ SPACE = r"[ \x09-\x0D]"
 # least width to count, for groups in which nearly all values are equal.
 MEASURES = {"word_length": (4.0, 0.25), "symbols_per_word": (4.0, 0.02), "repeated_lines": (4.0, 0.1),
             "repeated_words": (4.0, 0.1)}
-LEAST_DOCUMENTS = 200
+LEAN = 200  # how many documents of its own a group needs to count as much as what it leans on
 
 
 def let(value: Column, use) -> Column:
@@ -73,12 +73,13 @@ def with_ratios(measures: DataFrame) -> DataFrame:
                            (F.col("n_repeat_words") / words).alias("repeated_words"), failed.alias("base_failed"))
 
 
-def group_limits(ratios: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
+def group_limits(ratios: DataFrame, lean: int = LEAN) -> DataFrame:
     """Lower and upper limit of each measure per language and source.
 
-    Documents that fail the base rules don't count. A group of fewer than ``least`` documents takes
-    the limits of its language, and a small language those of all documents: their sketches are
-    merged, no document is read again.
+    Documents that fail the base rules don't count. A group leans on its language, and a language on all
+    documents: their quartiles are averaged, the wider ones with the weight of ``lean`` documents. So
+    limits follow a group more and more as it grows. The wider quartiles come from merged sketches; no
+    document is read again.
     """
     names = list(MEASURES)
     sketched = ratios.groupBy("lang", "source").agg(
@@ -94,12 +95,18 @@ def group_limits(ratios: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     rows = (sketched.join(languages, F.col("lang").eqNullSafe(F.col("pool_lang")))
             .join(F.broadcast(everything)))  # a single row
 
+    def leaning(own: Column, n: str, wider: Column) -> Column:
+        return F.coalesce((own * F.col(n) + wider * lean) / (F.col(n) + lean), wider)
+
+    def quartile(measure: str, q: float) -> Column:
+        own, language, every = (
+            F.when(F.kll_sketch_get_n_double(c) > 0, F.kll_sketch_get_quantile_double(c, F.lit(q)))
+            for c in (measure, f"pool_{measure}", f"all_{measure}"))
+        return leaning(own, "n", leaning(language, "pool_n", every))
+
     def limits(measure: str) -> list[Column]:
         times, width = MEASURES[measure]
-        sketch = (F.when(F.col("n") >= least, F.col(measure))
-                  .when(F.col("pool_n") >= least, F.col(f"pool_{measure}")).otherwise(F.col(f"all_{measure}")))
-        low, high = (F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(q)))
-                     for q in (0.25, 0.75))
+        low, high = quartile(measure, 0.25), quartile(measure, 0.75)
         reach = times * F.greatest(high - low, F.lit(width))
         return [(low - reach).alias(f"low_{measure}"), (high + reach).alias(f"high_{measure}")]
 

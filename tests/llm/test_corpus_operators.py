@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -263,6 +264,35 @@ def test_quality_measures_and_limits(spark):
     assert repeats.base_failed and repeats.n_repeat_words == 120
 
 
+def test_quality_measures_equal_plain_counts(spark):
+    rng = random.Random(16)
+    texts = [*ODD, *["".join(rng.choice(["a ", "b ", "ab# ", "é\t", "\n", "a b\n", "  \n", "<x> "]) for _ in range(rng.randrange(60)))
+                     for _ in range(150)]]
+    for r in quality_rules.base_measures(frame(spark, texts)).collect():
+        text = texts[r.doc_id] or ""
+        found = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        triples = [tuple(found[i:i + 3]) for i in range(len(found) - 2)]
+        repeated = {i + k for i, t in enumerate(triples) if triples.count(t) > 1 for k in range(3)}
+        assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (
+            len(found), sum(map(len, found)), len(lines) - len(set(lines)), len(repeated)), text
+        assert r.n_symbols == sum(c in "#*$%&|<>" for c in text)
+
+
+def test_small_groups_lean_on_their_language(spark):
+    """Limits move with the size of a group, without a jump at any size."""
+    def ratios(n):
+        rows = [("en", "wide", 5.0, 0.0, 0.0, 0.0, False)] * 1000 + [("en", "own", 9.0, 0.0, 0.0, 0.0, False)] * n
+        return spark.createDataFrame(rows, "lang string, source string, word_length double, symbols_per_word double, "
+                                           "repeated_lines double, repeated_words double, base_failed boolean")
+    highs = []
+    for n in (1, 199, 200, 201, 5000):
+        limits = {r.of_source: r for r in quality_rules.group_limits(ratios(n)).collect()}
+        highs.append(limits["own"].high_word_length)
+    assert highs == sorted(highs) and highs[0] == pytest.approx(6, abs=0.1) and highs[-1] == pytest.approx(10, abs=0.2)
+    assert highs[3] - highs[1] < 0.05
+
+
 def test_detector_finds_held_out_examples(spark):
     rng = random.Random(8)
     def text(bad):
