@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cadence.llm.batches import bounded
 from cadence.llm.byte_ids import piece_ids
-from cadence.session import ship_package
+from cadence.session import scratch_path, ship_package
 
 BLOCK = 1024
 
@@ -21,10 +21,13 @@ def length_histogram(documents: DataFrame, vocabulary: str) -> DataFrame:
 
     A null or empty text has length 0; every row counts, repeated ones too. Each task adds up its
     own documents first, so what is shuffled is bounded by the number of lengths, not of documents.
+    The histogram goes through a table in the scratch folder: texts are encoded once, however often it
+    is read.
     """
-    ship_package(documents.sparkSession)
+    spark, path = documents.sparkSession, scratch_path(documents.sparkSession, "token-lengths")
+    ship_package(spark)
     with open(vocabulary, encoding="utf-8") as f:
-        shared = documents.sparkSession.sparkContext.broadcast(f.read())
+        shared = spark.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_ids(shared.value)
@@ -35,7 +38,8 @@ def length_histogram(documents: DataFrame, vocabulary: str) -> DataFrame:
                                              ["n_tokens", "n"])
 
     lengths = documents.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, "n_tokens long, n long")
-    return lengths.groupBy("n_tokens").agg(F.sum("n").alias("n_documents"))
+    lengths.groupBy("n_tokens").agg(F.sum("n").alias("n_documents")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def context_totals(histogram: DataFrame) -> DataFrame:
