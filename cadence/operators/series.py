@@ -104,6 +104,54 @@ def approx_median(readings: DataFrame, threshold: float = 50, accuracy: int = 10
                  F.count(F.lit(1)).alias("count")))
 
 
+def exact_medians(values: DataFrame, keys: tuple[str, ...] = ("device_id", "sensor_type"), value: str = "value",
+                  margin: float = 0.002) -> DataFrame:
+    """Exact median and count of the non-null values of each key, however many distinct ones it has.
+
+    A sketch gives two values that surely enclose the median: ``margin`` is 20 times its greatest error.
+    What lies below is only counted, and the few values between are ranked, so no task holds all
+    values of a busy key, as an exact percentile does.
+    """
+    rows = values.filter(F.col(value).isNotNull()).select(F.struct(*keys).alias("key"), F.col(value).alias("v"))
+    cuts = F.percentile_approx("v", [0.5 - margin, 0.5 + margin], 10000)
+    bounds = rows.groupBy("key").agg(cuts.alias("cuts"), F.count(F.lit(1)).alias("count"))
+    counted = (rows.groupBy("key", "v").agg(F.count(F.lit(1)).alias("n"))
+               .join(bounds.select("key", F.col("cuts")[0].alias("low"), F.col("cuts")[1].alias("high"), "count"), "key"))
+    below = F.col("v") < F.col("low")
+    between = F.when(~below, F.col("v"))
+    ranked = (counted.filter(F.col("v") <= F.col("high"))
+              .groupBy("key", "count", between.alias("v")).agg(F.sum("n").alias("n"))  # all below as one row, first in order
+              .withColumn("upto", F.sum("n").over(Window.partitionBy("key").orderBy("v"))))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("upto")) & (rank >= F.col("upto") - F.col("n")), F.col("v")))
+
+    lower, upper = at(F.floor((F.col("count") - 1) / 2)), at(F.floor(F.col("count") / 2))
+    return (ranked.groupBy("key", "count").agg(((lower + upper) / 2).alias("median"))
+            .select("key.*", "median", "count"))
+
+
+def outages(readings: DataFrame, now: str, gap: float = 60, slice_seconds: int = 3600) -> DataFrame:
+    """Times in which a device sent nothing for longer than ``gap`` seconds, by event time up to ``now``.
+
+    Columns: device_id, last_seen, back_at (null for a device still silent at ``now``), silent_us. Times
+    within a slice are compared there, so a busy device spreads over many tasks; between slices only
+    the first and last time of each count.
+    """
+    until = _ntz(parse_time(now))
+    rows = (readings.filter(F.col("event_ts") <= until)
+            .select("device_id", "event_ts",
+                    F.floor(micros_between(F.expr(EPOCH_NTZ), F.col("event_ts")) / (slice_seconds * 1_000_000)).alias("slice")))
+    within = Window.partitionBy("device_id", "slice").orderBy("event_ts")
+    inner = rows.select("device_id", F.col("event_ts").alias("last_seen"), F.lead("event_ts").over(within).alias("back_at"))
+    edges = rows.groupBy("device_id", "slice").agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last_seen"))
+    between = edges.select("device_id", "last_seen",
+                           F.lead("first").over(Window.partitionBy("device_id").orderBy("slice")).alias("back_at"))
+    found = inner.filter(F.col("back_at").isNotNull()).union(between)
+    silent = micros_between(F.col("last_seen"), F.coalesce("back_at", until))
+    return found.withColumn("silent_us", silent).filter(F.col("silent_us") > round(gap * 1_000_000))
+
+
 def approx_hourly_quantiles(readings: DataFrame, threshold: float = 50, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of noise-filtered sound per device and hour of day."""
     values = noise_filter(readings, SOUND, threshold).withColumn("hour", F.hour("event_ts"))

@@ -110,6 +110,16 @@ def readings_late_arrivals(spark: SparkSession, folder: str, threshold: int = 60
     return S.late_arrivals(_readings(spark, folder), threshold)
 
 
+def exact_sensor_median(spark: SparkSession, folder: str, threshold: float = 50) -> DataFrame:
+    """Exact median and count per device and sensor, for sensors with any number of distinct values."""
+    return S.exact_medians(S.kept_series(_readings(spark, folder), threshold, keep_null_distance=False))
+
+
+def sensor_outages(spark: SparkSession, folder: str, now: str = NOW, gap: float = 60) -> DataFrame:
+    """When each device fell silent, for how long, and whether it still is."""
+    return S.outages(_readings(spark, folder), now, gap)
+
+
 def nearest_sensor_pairs(spark: SparkSession, folder: str, tolerance: float = 1.0) -> DataFrame:
     """Each device's sound and distance readings, paired one to one with the nearest in time."""
     return S.nearest_pairs(_readings(spark, folder), tolerance=tolerance)
@@ -264,6 +274,19 @@ SELECT s.device_id, s.second, s.value AS sound, d.value AS distance
 FROM s JOIN d ON s.device_id = d.device_id AND s.second = d.second
 """
 
+EXACT_SENSOR_MEDIAN_SQL = """
+SELECT device_id, sensor_type, median(value) AS median, count(*) AS count FROM readings
+WHERE (sensor_type = 'SOUND' AND value >= 50) OR (sensor_type = 'DISTANCE' AND value IS NOT NULL)
+GROUP BY device_id, sensor_type
+"""
+
+SENSOR_OUTAGES_SQL = """
+WITH t AS (SELECT DISTINCT device_id, event_ts FROM readings WHERE event_ts <= TIMESTAMP '2025-11-03 00:00:00'),
+n AS (SELECT device_id, event_ts AS last_seen, lead(event_ts) OVER (PARTITION BY device_id ORDER BY event_ts) AS back_at FROM t),
+s AS (SELECT *, epoch_us(coalesce(back_at, TIMESTAMP '2025-11-03 00:00:00')) - epoch_us(last_seen) AS silent_us FROM n)
+SELECT * FROM s WHERE silent_us > 60000000
+"""
+
 NEAREST_SENSOR_PAIRS_SQL = """
 WITH r AS (SELECT device_id, sensor_type, event_ts, value,
                   row_number() OVER (PARTITION BY device_id, sensor_type, event_ts
