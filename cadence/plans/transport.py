@@ -138,7 +138,7 @@ def traffic_lines_to_store(spark: SparkSession, folder: str, work_dir: str | Non
     return spark.read.schema(SCHEMAS["readings"]).parquet(f"{work}/store")
 
 
-def readings_compaction(spark: SparkSession, folder: str, batches: int = 6, work_dir: str | None = None,
+def readings_compaction(spark: SparkSession, folder: str, batches: int = 4, work_dir: str | None = None,
                         target: int = BS.TARGET_BYTES) -> DataFrame:
     """Store the traffic topic in at least ``batches`` batches, merging small files meanwhile, and read the store.
 
@@ -152,7 +152,7 @@ def readings_compaction(spark: SparkSession, folder: str, batches: int = 6, work
     messages = stream_message_log(spark, log, max_files_per_trigger=max(1, files // batches),
                                   spread_to=spark.sparkContext.defaultParallelism)
     query = BS.start_batches(I.traffic_rows(messages), f"{work}/store", f"{work}/checkpoint", {"availableNow": True})
-    BS.keep_compacted(spark, query, f"{work}/store", SCHEMAS["readings"], target, every=0.5)
+    BS.keep_compacted(spark, query, f"{work}/store", SCHEMAS["readings"], target, every=2)
     return BS.read_store(spark, f"{work}/store", SCHEMAS["readings"])
 
 
