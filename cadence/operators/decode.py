@@ -235,6 +235,14 @@ def event_time_zoned(messages: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest rows
 
+def _origin(tz: str) -> list[Column]:
+    """When a message with its 'ts' member happened and arrived, and where it came from."""
+    received = F.date_format(instant_to_local(F.col("timestamp"), tz), "yyyy-MM-dd HH:mm:ss").cast("timestamp_ntz")
+    return [wallclock_event_time(_m("str", "ts"), received).alias("event_ts"),
+            F.coalesce(_device(F.col("key")), F.lit("unknown")).alias("device_id"),
+            F.col("topic"), F.col("partition"), F.col("offset").alias("kafka_offset"), received.alias("received_at")]
+
+
 def traffic_store_rows(messages: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Rows of the readings store from traffic messages with a string 'type' and a numeric 'value'.
 
@@ -242,15 +250,34 @@ def traffic_store_rows(messages: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     wall-clock rule with arrival second as fallback; received_at is the arrival second in ``tz``.
     """
     m = with_payload(messages, members=("type", "value", "ts")).filter(F.col("__is_obj"))
-    received = F.date_format(instant_to_local(F.col("timestamp"), tz), "yyyy-MM-dd HH:mm:ss").cast("timestamp_ntz")
-    staged = m.select(_m("str", "type").alias("sensor_type"), _m("num", "value").alias("value"),
-                      wallclock_event_time(_m("str", "ts"), received).alias("event_ts"),
-                      F.coalesce(_device(F.col("key")), F.lit("unknown")).alias("device_id"),
-                      "topic", "partition", F.col("offset").alias("kafka_offset"), received.alias("received_at"))
+    staged = m.select(_m("str", "type").alias("sensor_type"), _m("num", "value").alias("value"), *_origin(tz))
     keep = F.col("sensor_type").isNotNull() & F.col("value").isNotNull()
     return emit_where(staged, keep, [F.col(c) for c in staged.columns])
 
 
+def recovered_rows(messages: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Rows of the readings store from traffic messages that ``traffic_store_rows`` has no row for.
+
+    These name the type in 'sensor', or carry both channels side by side: 'sound_level' (else 'SOUND') and
+    'distance' (else 'DISTANCE'). A channel that is present but not numeric drops its message.
+    """
+    m = with_payload(messages, members=("sensor", *WIDE_MEMBERS)).filter(F.col("__is_obj"))
+    value = _m("num", "value")
+    sound, sound_ok = _alias_value("sound_level", "SOUND")
+    distance, distance_ok = _alias_value("distance", "DISTANCE")
+
+    def reading(sensor: Column, value: Column) -> Column:
+        return F.struct(sensor.alias("sensor_type"), value.alias("value"))
+
+    channels = F.filter(F.array(reading(F.lit("SOUND"), sound), reading(F.lit("DISTANCE"), distance)),
+                        lambda r: r["value"].isNotNull())
+    named = _m("str", "sensor").isin(*KNOWN_SENSORS) & value.isNotNull()
+    readings = (F.when(_m("str", "type").isNotNull() & value.isNotNull(), F.lit(None))
+                .when(named, F.array(reading(_m("str", "sensor"), value))).when(sound_ok & distance_ok, channels))
+    staged = m.select(readings.alias("readings"), *_origin(tz))
+    return staged.select(F.inline("readings"), *staged.columns[1:])
+
+
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Messages of both sensor topics that give no row in their store, each once and as they were sent.
 

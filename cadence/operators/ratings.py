@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.functions.text import WHITESPACE_CLASS, strip_ws
 from cadence.functions.times import utc_text, utc_year
 
 GENRE_SEPARATOR = r"\|"
@@ -211,3 +212,21 @@ def top_rated_per_genre(avg_ratings: DataFrame, movies: DataFrame, k: int = 10)
     return (g.withColumn("rank", F.row_number().over(w).cast("int"))
             .filter(F.col("rank") <= k)
             .select("genre", "rank", "movieId", "title", "avg_rating"))
+
+
+# ---------------------------------------------------------------- what users say
+
+def tag_profile(tags: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per movie and tag, spellings merged: how many users gave it and the mean of their ratings of the movie.
+
+    Spellings that differ in case and white space are one tag; null and blank tags are none. Each rating
+    counts once for a tag, however often its user gave it. Ratings are summed per user before they meet the
+    tags, so a busy movie is spread over its users.
+    """
+    merged = F.lower(F.regexp_replace(strip_ws(F.col("tag")), f"{WHITESPACE_CLASS}+", " "))
+    given = tags.select("movieId", "userId", merged.alias("tag")).filter("length(tag) > 0").distinct()
+    opinion = ratings.groupBy("movieId", "userId").agg(F.sum("rating").alias("stars"), F.count("rating").alias("n"))
+    return (given.join(opinion, ["movieId", "userId"], "left").groupBy("movieId", "tag")
+            .agg(F.count("*").alias("users"), F.try_divide(F.sum("stars"), F.sum("n")).alias("avg_rating"))
+            .join(movies.select("movieId", "title"), "movieId")
+            .select("movieId", "tag", "title", "users", "avg_rating"))

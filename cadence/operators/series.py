@@ -421,6 +421,31 @@ def late_arrivals(readings: DataFrame, threshold: int = 60) -> DataFrame:
                  F.max(delay).alias("max_delay_us")))
 
 
+def close_passes(readings: DataFrame, limit: float = 30) -> DataFrame:
+    """Each time that something came within ``limit`` centimetres of a device.
+
+    The nearest distance of each second counts. A pass is a stretch of a device's seconds, leaving out those
+    without a distance, in which that is at most ``limit``; silence doesn't end it. Columns: device_id, start_ts,
+    end_ts, seconds (with a distance), nearest, and loudest (sound between start and end, null without any).
+    Null and NaN values are ignored.
+
+    A device's seconds are put in order by one task. Their number follows from the time observed, not from
+    how many readings the device sends.
+    """
+    value, second = F.col("value"), F.date_trunc("second", F.col("event_ts")).cast("timestamp_ntz")
+    seconds = (readings.filter(F.col("sensor_type").isin(SOUND, DISTANCE) & value.isNotNull() & ~F.isnan(value))
+               .groupBy("device_id", second.alias("second"))
+               .agg(F.min(F.when(F.col("sensor_type") == DISTANCE, value)).alias("distance"),
+                    F.max(F.when(F.col("sensor_type") == SOUND, value)).alias("sound")))
+    near = F.when(F.col("distance") <= limit, F.col("second"))
+    stretch = Window.partitionBy("device_id", "far_before")
+    upto = Window.partitionBy("device_id").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
+    return (seconds.withColumn("far_before", F.count_if(F.col("distance") > limit).over(upto))
+            .withColumn("start_ts", F.min(near).over(stretch)).withColumn("end_ts", F.max(near).over(stretch))
+            .filter("second between start_ts and end_ts").groupBy("device_id", "start_ts", "end_ts")
+            .agg(F.count("distance").alias("seconds"), F.min("distance").alias("nearest"), F.max("sound").alias("loudest")))
+
+
 def second_means(readings: DataFrame, left: str = SOUND, right: str = DISTANCE) -> DataFrame:
     """Per device and second in which both sensors have a row: rows and mean of each.
 

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.operators import audit as A
 from cadence.operators import ratings as R
 from cadence.operators import recommend as RC
 from cadence.session import scratch_path
@@ -187,6 +188,23 @@ def movie_recommender(spark: SparkSession, folder: str, out_dir: str | None = No
     return predicted
 
 
+def movie_tag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """What users say about each movie: its tags, how many users gave each, and how those rated the movie."""
+    ratings, movies, tags, _ = _tables(spark, folder)
+    return R.tag_profile(tags, movies, ratings)
+
+
+def catalogue_audit(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """How many rows of each catalogue table the ratings reports drop, count twice or mix up.
+
+    Ratings of unknown movies are written to ``quarantine_path`` in place of those of an earlier audit there.
+    """
+    ratings, movies, tags, links = _tables(spark, folder)
+    path = quarantine_path or scratch_path(spark, "orphan_ratings")
+    A.orphan_ratings(ratings, movies).write.mode("overwrite").parquet(path)
+    return A.catalogue_issues(movies, ratings, tags, links)
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 _WIDE_CTE = """
@@ -300,3 +318,34 @@ SELECT genre, CAST(rank AS INTEGER) AS rank, movieId, title, avg_rating FROM r W
 
 MOVIE_RATINGS_REPORT_SQL = AVG_RATING_PER_MOVIE_SQL
 REPORT_CSV_EXPORT_SQL = AVG_RATING_PER_MOVIE_SQL
+
+_BLANK = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+MOVIE_TAG_PROFILE_SQL = f"""
+WITH t AS (SELECT DISTINCT movieId, userId, lower(trim(regexp_replace(tag, '{_BLANK}', ' ', 'g'))) AS tag FROM tags)
+SELECT t.movieId, t.tag, m.title, count(DISTINCT t.userId) AS users, avg(r.rating) AS avg_rating
+FROM t JOIN movies m ON m.movieId = t.movieId LEFT JOIN ratings r ON r.movieId = t.movieId AND r.userId = t.userId
+WHERE t.tag <> '' GROUP BY ALL
+"""
+
+CATALOGUE_AUDIT_SQL = f"""
+WITH latest AS (SELECT userId, movieId, max("timestamp") AS last_time FROM ratings GROUP BY ALL),
+issues AS (
+  SELECT 'movies' AS table_name, 'unrated' AS issue, count(*) AS affected FROM movies WHERE movieId NOT IN (SELECT movieId FROM ratings)
+  UNION ALL SELECT 'movies', 'unlinked', count(*) FROM movies WHERE movieId NOT IN (SELECT movieId FROM links)
+  UNION ALL SELECT 'movies', 'shared_title', count(*) FROM movies m
+            WHERE EXISTS (SELECT 1 FROM movies o WHERE o.title = m.title AND o.movieId <> m.movieId)
+  UNION ALL SELECT 'movies', 'no_genres', count(*) FROM movies WHERE genres IS NULL OR genres = '(no genres listed)'
+  UNION ALL SELECT 'ratings', 'unknown_movie', count(*) FROM ratings WHERE movieId NOT IN (SELECT movieId FROM movies)
+  UNION ALL SELECT 'ratings', 'no_rating', count(*) FROM ratings WHERE rating IS NULL
+  UNION ALL SELECT 'ratings', 'copy', (SELECT count(*) FROM ratings) - count(*)
+            FROM (SELECT DISTINCT userId, movieId, rating, "timestamp" FROM ratings)
+  UNION ALL SELECT 'ratings', 'superseded', count(*) FROM ratings JOIN latest USING (userId, movieId) WHERE "timestamp" < last_time
+  UNION ALL SELECT 'tags', 'unknown_movie', count(*) FROM tags WHERE movieId NOT IN (SELECT movieId FROM movies)
+  UNION ALL SELECT 'tags', 'unrated', count(*) FROM tags t ANTI JOIN ratings r ON r.userId = t.userId AND r.movieId = t.movieId
+  UNION ALL SELECT 'tags', 'no_tag', count(*) FROM tags WHERE tag IS NULL OR regexp_replace(tag, '{_BLANK}', '', 'g') = ''
+  UNION ALL SELECT 'links', 'unknown_movie', count(*) FROM links WHERE movieId NOT IN (SELECT movieId FROM movies))
+SELECT table_name, issue, affected, total FROM issues JOIN (
+  SELECT 'movies' AS table_name, count(*) AS total FROM movies UNION ALL SELECT 'ratings', count(*) FROM ratings
+  UNION ALL SELECT 'tags', count(*) FROM tags UNION ALL SELECT 'links', count(*) FROM links) USING (table_name)
+"""

@@ -125,6 +125,11 @@ def nearest_sensor_pairs(spark: SparkSession, folder: str, tolerance: float = 1.
     return S.nearest_pairs(_readings(spark, folder), tolerance=tolerance)
 
 
+def close_passes(spark: SparkSession, folder: str, limit: float = 30) -> DataFrame:
+    """When something came close to a device, how near it came, and how loud it was meanwhile."""
+    return S.close_passes(_readings(spark, folder), limit)
+
+
 def aligned_second_means(spark: SparkSession, folder: str) -> DataFrame:
     """Per device and second with both sensors, the number and mean of their readings."""
     return S.second_means(_readings(spark, folder))
@@ -450,3 +455,17 @@ SELECT device_id, hour, count(*) AS n, count(*) FILTER (WHERE is_error) AS error
        100.0 * count(*) FILTER (WHERE is_error) / count(*) AS error_pct
 FROM e GROUP BY device_id, hour
 """
+
+CLOSE_PASSES_SQL = """
+WITH r AS (SELECT device_id, date_trunc('second', event_ts) AS s, sensor_type, value FROM readings
+           WHERE value IS NOT NULL AND NOT isnan(value)),
+d AS (SELECT device_id, s, min(value) AS distance FROM r WHERE sensor_type = 'DISTANCE' GROUP BY ALL),
+n AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY s)
+                - row_number() OVER (PARTITION BY device_id, distance <= 30 ORDER BY s) AS stretch FROM d),
+p AS (SELECT device_id, min(s) AS start_ts, max(s) AS end_ts, count(*) AS seconds, min(distance) AS nearest
+      FROM n WHERE distance <= 30 GROUP BY device_id, stretch)
+SELECT p.device_id, CAST(start_ts AS TIMESTAMP) AS start_ts, CAST(end_ts AS TIMESTAMP) AS end_ts, seconds, nearest,
+       max(r.value) AS loudest
+FROM p LEFT JOIN r ON r.device_id = p.device_id AND r.sensor_type = 'SOUND' AND r.s BETWEEN start_ts AND end_ts
+GROUP BY ALL
+"""

@@ -156,6 +156,21 @@ def readings_compaction(spark: SparkSession, folder: str, batches: int = 4, work
     return BS.read_store(spark, f"{work}/store", SCHEMAS["readings"])
 
 
+def readings_recovery(spark: SparkSession, folder: str, work_dir: str | None = None, tz: str = D.LOCAL_TZ) -> DataFrame:
+    """Read the traffic messages that the ingest rejects by their other spellings, and store their readings.
+
+    The store is ``work_dir``/store, the one that ``readings_compaction`` keeps. Readings that it has already are
+    not added again. Returns all that the messages gave.
+    """
+    work = work_dir or scratch_path(spark, "readings_recovery")
+    traffic = D.distinct_messages(D.topic_messages(_messages(spark, folder), D.TRAFFIC_TOPIC))
+    found = scratch_path(spark, "recovered")
+    D.recovered_rows(traffic, tz).write.parquet(found)
+    recovered = spark.read.schema(SCHEMAS["readings"]).parquet(found)
+    BS.add_missing(recovered, f"{work}/store", SCHEMAS["readings"], [*ST.IDENTITY, "sensor_type"])
+    return recovered
+
+
 def ingest_audit(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
     """Per topic and partition, what was redelivered, is missing, stored and rejected.
 

@@ -4,6 +4,9 @@ Each batch, and each merged piece, is a folder that appears whole by being renam
 batches it holds, so readers take the largest piece for each batch and see every row once, whatever
 the stream or a merge is doing. Nothing that a reader may be on is removed: ``superseded`` names the
 pieces that new readers pass over, for the deployment to drop after its longest query.
+
+Rows that don't come from the stream, such as those of messages that were repaired later, stand beside its
+batches in folders of their own.
 """
 
 from __future__ import annotations
@@ -31,12 +34,13 @@ def _files(spark: SparkSession, path: str):
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _all_pieces(spark: SparkSession, store: str) -> list[Piece]:
+def _folders(spark: SparkSession, store: str) -> list[str]:
     path, files = _files(spark, store)
-    if not files.exists(path):
-        return []
-    names = [status.getPath().getName() for status in files.listStatus(path)]
-    found = [re.fullmatch(r"batches-(\d+)-(\d+)", name) for name in names]
+    return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+
+
+def _all_pieces(spark: SparkSession, store: str) -> list[Piece]:
+    found = [re.fullmatch(r"batches-(\d+)-(\d+)", name) for name in _folders(spark, store)]
     return [Piece(int(m[1]), int(m[2]), f"{store}/{m[0]}") for m in found if m]
 
 
@@ -55,17 +59,29 @@ def superseded(spark: SparkSession, store: str) -> list[str]:
     return sorted(p.folder for p in _all_pieces(spark, store) if p not in current)
 
 
-def _add(rows: DataFrame, store: str, first: int, last: int) -> None:
-    """Write ``rows`` aside and let them appear as one piece."""
+def _add(rows: DataFrame, store: str, name: str) -> None:
+    """Write ``rows`` aside and let them appear all at once, in the folder ``name``."""
     spark = rows.sparkSession
     hidden = f"{store}/_{uuid.uuid4().hex}"
     rows.write.parquet(hidden)
     source, files = _files(spark, hidden)
-    target, _ = _files(spark, f"{store}/batches-{first:09d}-{last:09d}")
+    target, _ = _files(spark, f"{store}/{name}")
     if not files.rename(source, target):
         raise OSError(f"could not add {target}")
 
 
+def _name(first: int, last: int) -> str:
+    return f"batches-{first:09d}-{last:09d}"
+
+
+def add_missing(rows: DataFrame, store: str, schema: str, key: list[str]) -> None:
+    """Add the rows whose ``key`` the store doesn't have yet. The stream may go on; only one such job may run at a time."""
+    stored = read_store(rows.sparkSession, store, schema).select(*key)
+    missing = rows.join(stored, key, "left_anti").select(*rows.columns)
+    if not missing.isEmpty():
+        _add(missing, store, f"added-{uuid.uuid4().hex}")
+
+
 def start_batches(rows: DataFrame, store: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Add each batch of a stream to the store. A batch that is tried again after a stop is added once.
 
@@ -75,7 +91,7 @@ def start_batches(rows: DataFrame, store: str, checkpoint: str, trigger: dict |
         if any(p.first <= number <= p.last for p in pieces(batch.sparkSession, store)):
             batch.write.format("noop").mode("overwrite").save()  # the stream's state still has to take the batch in
         else:
-            _add(batch, store, number, number)
+            _add(batch, store, _name(number, number))
 
     return (rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).queryName("batched_store")
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
@@ -84,6 +100,7 @@ def start_batches(rows: DataFrame, store: str, checkpoint: str, trigger: dict |
 def read_store(spark: SparkSession, store: str, schema: str) -> DataFrame:
     """All rows stored by now. The DataFrame keeps to the pieces of this moment, also while they are merged."""
     folders = [p.folder for p in pieces(spark, store)]
+    folders += [f"{store}/{name}" for name in _folders(spark, store) if name.startswith("added-")]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
@@ -123,7 +140,8 @@ def compact(spark: SparkSession, store: str, schema: str, target: int = TARGET_B
     merged = 0
     for a, b in merge_groups(sizes, target):
         rows = spark.read.schema(schema).parquet(*[p.folder for p in current[a:b]])
-        _add(rows.coalesce(max(1, round(sum(sizes[a:b]) / target))), store, current[a].first, current[b - 1].last)
+        _add(rows.coalesce(max(1, round(sum(sizes[a:b]) / target))), store,
+             _name(current[a].first, current[b - 1].last))
         merged += b - a
     return merged
 
