@@ -215,6 +215,58 @@ def test_passages_with_few_changes_are_found(spark):
     assert decontaminate.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def fewest_edits(passage, text):
+    """Edits from a passage to the part of a text that is most like it, by the full table."""
+    row = [0] * (len(text) + 1)
+    for i, letter in enumerate(passage, 1):
+        before, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(before[j - 1] + (letter != other), before[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_passages_equal_a_full_edit_distance_search(monkeypatch):
+    """Passages of few letters and many runs, copied with edits; with and without common q-grams left out."""
+    rng = random.Random(21)
+
+    def some(n):
+        return "".join(rng.choice(["ab", "ba c", " " * 15, "x" * 14, "def "]) for _ in range(n))
+
+    def edited(text, n):
+        for _ in range(n):
+            at = rng.randrange(len(text))
+            text = text[:at] + rng.choice(["", "z", text[at] + "q"]) + text[at + 1:]
+        return text
+
+    passages = [some(rng.randrange(4, 25)) for _ in range(25)]
+    passages = [p for p in passages if len(p) >= decontaminate.Q and p.strip()]
+    texts = [some(rng.randrange(12)) + edited(p, rng.randrange(len(p) // 12)) + some(rng.randrange(12)) for p in passages] + [" " * 300, ""]
+    want = {(i, j) for i, t in enumerate(texts) for j, p in enumerate(passages)
+            if fewest_edits(p, t) <= decontaminate.edits_allowed(len(p))}
+    raw = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.cumsum([0, *map(len, texts)])
+    assert len(want) > 10
+    for common, pairs in ((100, 1 << 21), (3, 50), (0, 1000)):
+        monkeypatch.setattr(decontaminate, "COMMON", common)
+        monkeypatch.setattr(decontaminate, "PAIRS", pairs)
+        index = decontaminate.PassageIndex(list(range(len(passages))), [p.encode() for p in passages])
+        found = index.search(raw, offsets)
+        assert {(row, item) for row, item, *_ in found} == want
+        for row, item, start, stop, edits in found:
+            assert edits >= fewest_edits(passages[item], texts[row][start:stop])
+
+
+def test_benchmark_with_long_runs_in_parts(spark, monkeypatch):
+    """A thousand passages with a run of spaces, searched for in a megabyte of spaces and in their copies."""
+    monkeypatch.setattr(decontaminate, "INDEX_BYTES", 100_000)
+    rng = random.Random(22)
+    items = [" ".join(words(rng, 20)) + " " * 17 + " ".join(words(rng, 20)) for _ in range(1000)]
+    texts = [" " * 1_000_000, *(f"def f():{' ' * 40}{t}" for t in items[::100])]
+    benchmark = spark.createDataFrame([*enumerate(items), (5000, " " * 100)], "item_id long, text string")
+    found = decontaminate.find_passages(frame(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.start, r.edits) for r in found) == [(i + 1, i * 100, 48, 0) for i in range(10)]
+
+
 def test_short_passages_are_found_beside_a_long_one(spark):
     """Copies in many short documents that are searched together, and two copies in one document."""
     rng = random.Random(13)
