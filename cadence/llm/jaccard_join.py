@@ -24,9 +24,7 @@ from cadence.llm.components import connected
 from cadence.session import scratch_path, ship_package
 
 FREQUENT = 100  # documents with a token from which on it is looked up in pairs
-# Sizes of sets whose frequent tokens are looked up in pairs, and of those who do so singly. They
-# overlap so far that two sets that are alike always have one way in common.
-PAIRED, NOT_SINGLE = range(27, 124), range(48, 70)
+PAIRED_ONLY = range(48, 70)  # sizes of sets whose frequent tokens are looked up in pairs and never singly
 BLOCK_TOKENS = 2_000_000
 
 
@@ -58,6 +56,18 @@ def first_prefix(size: int, percent: int) -> int:
     return min(size, size - -(-percent * size // 100) + reserve(size))
 
 
+def lookups(size: int, percent: int) -> tuple[bool, bool]:
+    """Whether a set's frequent tokens are looked up singly, and in pairs.
+
+    Two sets that are alike always have one way in common: those that may be like one of ``PAIRED_ONLY`` use
+    pairs too. A pair takes two shared tokens, which sets are sure to have if the smaller one has a reserve of two.
+    """
+    least = max(PAIRED_ONLY.start, -(-2000 // percent))
+    share = percent * percent
+    paired = range(PAIRED_ONLY.start * share // 10_000, -(-(PAIRED_ONLY.stop - 1) * 10_000 // share) + 1)
+    return size not in range(least, PAIRED_ONLY.stop), size in paired
+
+
 def entries(tokens: np.ndarray, counts: np.ndarray, size: int, percent: int) -> np.ndarray:
     """What a set is looked up by: ``tokens`` are those of its first prefix that others have too.
 
@@ -68,9 +78,10 @@ def entries(tokens: np.ndarray, counts: np.ndarray, size: int, percent: int) ->
     ordered = np.lexsort((tokens, counts))
     rare = int((counts <= FREQUENT).sum())
     found = []
-    if size not in NOT_SINGLE:
+    singly, in_pairs = lookups(size, percent)
+    if singly:
         found.append(tokens[ordered[:max(0, length)]])
-    if size in PAIRED and length >= 0:
+    if in_pairs and length >= 0:
         names = tokens[ordered[:length + 1]]
         first, second = np.triu_indices(max(0, len(names) - rare), 1)
         found += [names[:rare], hashes.mix(names[rare:][first] * np.uint64(hashes.BASE) + names[rare:][second])]

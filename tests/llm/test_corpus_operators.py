@@ -167,7 +167,8 @@ def near_copies(rng, n, edits):
     return [" ".join(w if rng.random() > e else "edit" + str(rng.random()) for w in base) for e in edits]
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("percent", [75, 50])
+def test_near_duplicates_equal_brute_force(spark, percent):
     rng = random.Random(3)
     texts = list(ODD)
     for n in (4, 9, 30, 60, 100, 140, 400):
@@ -181,9 +182,9 @@ def test_near_duplicates_equal_brute_force(spark):
     for _ in sets:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 75 * len(a | b):
+                if a and b and 100 * len(a & b) >= percent * len(a | b):
                     root[i] = root[j] = min(root[i], root[j])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(frame(spark, texts)).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(frame(spark, texts), percent=percent).collect()}
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
@@ -199,6 +200,20 @@ def test_sets_that_are_alike_share_an_entry_of_frequent_tokens():
         assert len(np.intersect1d(*found))
 
 
+def test_sets_of_any_sizes_that_are_alike_share_an_entry():
+    """The smaller set is part of the larger one, and all their tokens are frequent."""
+    rng = np.random.default_rng(4)
+    for percent in (30, 40, 50, 60, 75, 90):
+        for size in range(1, 200):
+            large = np.unique(rng.integers(1, 2**63, size, dtype=np.uint64))
+            for part in {-(-percent * size // 100), size}:
+                sets = large, np.sort(rng.permutation(large)[:part])
+                firsts = [s[:jaccard_join.first_prefix(len(s), percent)] for s in sets]
+                shared = np.intersect1d(*firsts)
+                found = [jaccard_join.entries(shared, np.full(len(shared), 500), len(s), percent) for s in sets]
+                assert len(np.intersect1d(*found)), (percent, size, part)
+
+
 def test_passages_with_few_changes_are_found(spark):
     rng = random.Random(4)
     item = " ".join(words(rng, 40))
