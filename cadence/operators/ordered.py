@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.times import micros_between
-from cadence.session import checkpoint_root
+from cadence.session import scratch_path
 
 CHUNK = "__chunk"
 ROW = "__row"
@@ -37,14 +37,18 @@ def ordered_chunks(df: DataFrame, keys: list[str], order: list[str], num_chunks:
     repeated row spreads over many chunks. Chunk numbers grow with the sort order. Within a
     chunk, ``__row`` numbers each key's rows in order from 1.
 
-    The tagged rows are checkpointed to the shared checkpoint folder: the chunk number depends
-    on the physical partitioning, so every later branch (rows, edge summary) must read the same
-    assignment, and a lost executor must not recompute a different one.
+    The tagged rows are written to the shared scratch folder and read from there: the chunk number
+    depends on the physical partitioning, so every later branch (rows, edge summary) must read the
+    same assignment, and a lost executor must not recompute a different one. They are not an RDD
+    checkpoint, as that needs a folder set on the Spark context, which a session cannot count on.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
     tagged = df.withColumn(TIE, F.monotonically_increasing_id())
     ranged = tagged.repartitionByRange(_num_chunks(df, num_chunks), *keys, *order, TIE)
-    chunked = ranged.withColumn(CHUNK, F.spark_partition_id()).checkpoint(eager=True)
+    chunked = ranged.withColumn(CHUNK, F.spark_partition_id())
+    path = scratch_path(spark, "ordered_chunks")
+    chunked.write.parquet(path)
+    chunked = spark.read.schema(chunked.schema).parquet(path)
     w = Window.partitionBy(CHUNK, *keys).orderBy(*order, TIE)
     return chunked.withColumn(ROW, F.row_number().over(w))
 
@@ -67,7 +71,7 @@ def run_pieces(df: DataFrame, keys: list[str], order: list[str], above: Column,
     sample count and whether it starts at the chunk's first row. The summary has, per (key,
     chunk), the row count, first and last time and whether the last row is above.
     """
-    # Only the columns the runs need are checkpointed.
+    # Only the columns the runs need are written.
     needed = list(dict.fromkeys([*keys, *order, ts]))
     narrow = df.select(*needed, F.coalesce(above, F.lit(False)).alias("__above"))
     rows = ordered_chunks(narrow, keys, order, num_chunks)
