@@ -41,6 +41,7 @@ def lines(spark, folder):
 CASES = {
     "breach_summary": (P.breach_summary, levels, [(2, 1_000_000, 25.0)]),
     "device_daily_breaches": (P.device_daily_breaches, readings, [("d", START.date(), 2, 1_000_000, 25.0)]),
+    "device_hourly_breaches": (P.device_hourly_breaches, readings, [("d", START.date(), 8, 2, 1_000_000, 25.0)]),
 }
 
 
