@@ -43,6 +43,7 @@ CASES = {
     "device_daily_breaches": (P.device_daily_breaches, readings, [("d", START.date(), 2, 1_000_000, 25.0)]),
     "device_hourly_breaches": (P.device_hourly_breaches, readings, [("d", START.date(), 8, 2, 1_000_000, 25.0)]),
     "forward_fill": (P.forward_fill, readings, [("d", i + 1, START + timedelta(seconds=i), v, 0.0) for i, v in enumerate(SOUND)]),
+    "level_noise_assessment": (P.level_noise_assessment, levels, [(START, 5, 602.4, 2, 1_000_000, 100 / 3600, 0)]),
 }
 
 
