@@ -44,6 +44,8 @@ CASES = {
     "device_hourly_breaches": (P.device_hourly_breaches, readings, [("d", START.date(), 8, 2, 1_000_000, 25.0)]),
     "forward_fill": (P.forward_fill, readings, [("d", i + 1, START + timedelta(seconds=i), v, 0.0) for i, v in enumerate(SOUND)]),
     "level_noise_assessment": (P.level_noise_assessment, levels, [(START, 5, 602.4, 2, 1_000_000, 100 / 3600, 0)]),
+    "threshold_runs": (P.threshold_runs, levels, [(1, *[START + timedelta(seconds=i) for i in (1, 2)], 2, 1_000_000),
+                                            (2, *[START + timedelta(seconds=4)] * 2, 1, 0)]),
 }
 
 
