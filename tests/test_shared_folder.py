@@ -46,6 +46,8 @@ CASES = {
     "level_noise_assessment": (P.level_noise_assessment, levels, [(START, 5, 602.4, 2, 1_000_000, 100 / 3600, 0)]),
     "threshold_runs": (P.threshold_runs, levels, [(1, *[START + timedelta(seconds=i) for i in (1, 2)], 2, 1_000_000),
                                             (2, *[START + timedelta(seconds=4)] * 2, 1, 0)]),
+    "traffic_lines_to_store": (lambda *a: T.traffic_lines_to_store(*a).select("sensor_type", "value", "kafka_offset"), lines,
+                               [("SOUND", float(i), i) for i in range(3)]),
 }
 
 
