@@ -48,6 +48,7 @@ CASES = {
                                             (2, *[START + timedelta(seconds=4)] * 2, 1, 0)]),
     "traffic_lines_to_store": (lambda *a: T.traffic_lines_to_store(*a).select("sensor_type", "value", "kafka_offset"), lines,
                                [("SOUND", float(i), i) for i in range(3)]),
+    "volume_history_breaches": (P.volume_history_breaches, levels, [(2, 1_000_000, 25.0)]),
 }
 
 
