@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cadence.session import ship_package
 
 SCORES = 1 << 22  # held at a time in a task
+USERS, FIRST = 1024, 2048  # users looked at together, and how many movies are scored for them at first
 
 
 @dataclass
@@ -88,8 +89,8 @@ def recommend(tastes: Tastes, rated: DataFrame, k: int = 10, part: int = 1_000_0
     """Per known user the ``k`` movies with the highest predictions among those not in ``rated``: userId, rank,
     movieId, prediction.
 
-    Every user is compared with every movie, a few million pairs at a time in each task. Movies are sent to
-    the tasks in parts of at most ``part``, some 70 MB. Of equal predictions the smaller movieId comes first.
+    Every movie counts for every user, but those that cannot be among a user's best are not scored. Movies are sent
+    to the tasks in parts of at most ``part``, some 70 MB. Of equal predictions the smaller movieId comes first.
     """
     ship_package(tastes.users.sparkSession)
     seen = rated.groupBy("userId").agg(F.collect_set("movieId").alias("seen"))
@@ -120,21 +121,56 @@ def _best_of_part(users: DataFrame, movies: pa.Table, mean: float, k: int) -> Da
         ids, lifts, traits = shared.value
         if not len(ids):
             return
-        step = max(1, SCORES // len(ids))
+        lengths = np.linalg.norm(traits, axis=1)
         for whole in batches:
-            for start in range(0, whole.num_rows, step):
-                batch = whole.slice(start, step)
-                scores = _matrix(batch) @ traits.T + lifts + (mean + batch.column("lift").to_numpy())[:, None]
-                rows = []
-                for i, (user, seen) in enumerate(zip(batch.column("userId").to_pylist(), batch.column("seen"))):
-                    of_user = scores[i]
-                    known = seen.values.to_numpy(zero_copy_only=False) if seen.is_valid else ids[:0]
-                    of_user[np.isin(ids, known)] = -np.inf
-                    least = np.partition(of_user, -k)[-k] if len(ids) > k else -np.inf
-                    near = np.flatnonzero((of_user >= least) & (of_user > -np.inf))
-                    rows += [(user, ids[j], of_user[j]) for j in near[np.lexsort((ids[near], -of_user[near]))][:k]]
+            reach = np.linalg.norm(_matrix(whole), axis=1)
+            alike = np.argsort(reach, kind="stable")  # so that one bound fits all users of a group
+            for start in range(0, whole.num_rows, USERS):
+                group = alike[start:start + USERS]
+                batch = whole.take(pa.array(group))
+                # No user of the group rates a movie higher above their own level than this.
+                most = lifts + reach[group[-1]] * lengths
+                rows = _best_of_group(batch, ids, lifts, traits, most, mean, k)
                 columns = list(zip(*rows)) or [[], [], []]
                 yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
                                                   pa.array(columns[2], pa.float64())], ["userId", "movieId", "prediction"])
 
     return users.mapInArrow(best, "userId long, movieId long, prediction double")
+
+
+def _best_of_group(users: pa.RecordBatch, ids: np.ndarray, lifts: np.ndarray, traits: np.ndarray, most: np.ndarray,
+                   mean: float, k: int) -> list[tuple[int, int, float]]:
+    """The ``k`` best unseen movies of each user as (userId, movieId, prediction), in no order of users.
+
+    Movies are taken by what they can reach at ``most``. A user is done once the rest cannot reach the last of their
+    ``k`` best, so few movies are scored for most users and none is missed.
+    """
+    order = np.argsort(-most, kind="stable")
+    place = np.empty(len(ids), np.int64)
+    place[order] = np.arange(len(ids))
+    names, tastes, levels = users.column("userId").to_pylist(), _matrix(users), mean + users.column("lift").to_numpy()
+    seen = []
+    for known in users.column("seen"):
+        known = known.values.to_numpy(zero_copy_only=False) if known.is_valid else ids[:0]
+        at = np.minimum(np.searchsorted(ids, known), len(ids) - 1)
+        seen.append(np.sort(place[at[ids[at] == known]]))
+    held = [(order[:0], lifts[:0])] * len(names)
+    left, start = np.arange(len(names)), 0
+    while len(left) and start < len(ids):
+        stop = start + max(1, SCORES // len(left)) if start else FIRST
+        part = order[start:stop]
+        scores = tastes[left] @ traits[part].T + lifts[part] + levels[left, None]
+        rest = most[order[stop]] if stop < len(ids) else -np.inf
+        unsure = []
+        for of_user, i in zip(scores, left):
+            of_user[seen[i][slice(*np.searchsorted(seen[i], (start, stop)))] - start] = -np.inf
+            least = np.partition(of_user, -k)[-k] if len(part) > k else -np.inf
+            near = np.flatnonzero((of_user >= least) & (of_user > -np.inf))
+            movies, values = np.append(held[i][0], part[near]), np.append(held[i][1], of_user[near])
+            first = np.lexsort((movies, -values))[:k]
+            held[i] = movies[first], values[first]
+            limit = levels[i] + rest
+            if len(first) < k or values[first[-1]] <= limit + 1e-9 * (1 + abs(limit)):  # rounding must not hide a movie
+                unsure.append(i)
+        left, start = np.array(unsure, np.int64), stop
+    return [(name, ids[j], value) for name, found in zip(names, held) for j, value in zip(*found)]

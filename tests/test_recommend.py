@@ -4,6 +4,7 @@ import collections
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cadence.operators import recommend as RC
@@ -56,3 +57,25 @@ def test_recommendations_equal_a_search_of_all_movies(spark):
     for part in (1000, 7):  # movies at once, and in several parts
         got = RC.recommend(tastes, spark.createDataFrame(rated, "userId long, movieId long"), part=part)
         assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_few_movies_are_scored_for_a_user_and_none_is_missed(monkeypatch):
+    rng = np.random.default_rng(3)
+    n, k = 30_000, 10
+    ids, lifts, traits = np.arange(n) * 2, rng.integers(-40, 40, n) / 32, rng.integers(-4, 5, (n, 4)) / 64
+    tastes = rng.integers(-4, 5, (60, 4)) / 4
+    seen = [rng.choice(n, 300, replace=False).tolist() if u else None for u in range(60)]
+    users = pa.RecordBatch.from_pydict({"userId": range(60), "lift": [0.5] * 60, "traits": tastes.tolist(), "seen": seen},
+                                       pa.schema({"userId": pa.int64(), "lift": pa.float64(), "traits": pa.list_(pa.float64()),
+                                                  "seen": pa.list_(pa.int64())}))
+    most = lifts + np.linalg.norm(tastes, axis=1).max() * np.linalg.norm(traits, axis=1)
+    scored, partition = [], np.partition
+    monkeypatch.setattr(RC.np, "partition", lambda a, *rest: scored.append(len(a)) or partition(a, *rest))
+    got = RC._best_of_group(users, ids, lifts, traits, most, 3.0, k)
+    want = []
+    for u in range(60):
+        values = 3.5 + lifts + traits @ tastes[u]
+        values[np.isin(ids, seen[u] or [])] = -np.inf
+        want += [(u, ids[j], values[j]) for j in np.lexsort((ids, -values))[:k]]
+    assert got == want
+    assert sum(scored) < 60 * n / 3
