@@ -16,6 +16,7 @@ import unicodedata
 from collections.abc import Iterable, Iterator
 from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -169,25 +170,26 @@ class WordEncoder:
         """The tokens of chunks that ``ids_of`` has just seen, each followed by a space."""
         return [self.seen[c][1] for c in chunks]
 
-    def digest(self, documents: pa.StringArray) -> Iterator[tuple[int, str, str]]:
-        """Number of ids, SHA-256 of the ids and SHA-256 of the decoded text of each document."""
+    def digest(self, documents: pa.StringArray) -> Iterator[tuple[int, str, str, bytes]]:
+        """Number of ids, SHA-256 of the ids, SHA-256 of the decoded text and the decimal ids of each document."""
         chunks = pc.ascii_split_whitespace(documents)
         at = chunks.offsets.to_numpy()
         sides = [(memoryview(data), starts[at].tolist()) for data, starts in
                  replace_pieces(chunks, self.ids_of, self.tokens_of)]
         for i in range(len(documents)):
             ids, text = (bytes(data[starts[i]:max(starts[i], starts[i + 1] - 1)]) for data, starts in sides)
-            yield ids.count(b" ") + bool(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text).hexdigest()
+            yield ids.count(b" ") + bool(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text).hexdigest(), ids
 
 
 _ENCODERS: dict[str, WordEncoder] = {}  # a worker process serves many tasks
 
 
-def encode_documents(documents: DataFrame, vocabulary: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Ids and decoded text of every document, as counts and digests.
+def encode_documents(documents: DataFrame, vocabulary: str, keep: tuple[str, ...] = ("doc_id",),
+                     with_ids: bool = False) -> DataFrame:
+    """Ids and decoded text of every document, as counts and digests, and the ids themselves if ``with_ids``.
 
     Returns the ``keep`` columns, n_tokens long, ids_sha256 string (decimal ids joined by a space)
-    and decoded_sha256 string (tokens joined by a space). A null, empty or blank text has no ids;
+    and decoded_sha256 string (tokens joined by a space), then ids array<int> if asked for. A null, empty or blank text has no ids;
     special tokens written in a text count as such; repeated rows each give a row. ``vocabulary``
     is the path of the file on the machine that plans the job; its content travels with the tasks.
     """
@@ -202,9 +204,13 @@ def encode_documents(documents: DataFrame, vocabulary: str, keep: tuple[str, ...
         key = str(hash(shared.value))
         encoder = _ENCODERS.get(key) or _ENCODERS.setdefault(key, WordEncoder(shared.value))
         for batch in bounded(batches, "__text", limit=4 << 20):
-            n, ids, decoded = zip(*encoder.digest(batch.column("__text")))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in keep), pa.array(n, pa.int64()), pa.array(ids), pa.array(decoded)],
-                [*keep, "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return chosen.mapInArrow(run, schema + ", n_tokens: bigint, ids_sha256: string, decoded_sha256: string")
+            n, digests, decoded, ids = zip(*encoder.digest(batch.column("__text")))
+            columns = {c: batch.column(c) for c in keep} | {
+                "n_tokens": pa.array(n, pa.int64()), "ids_sha256": pa.array(digests), "decoded_sha256": pa.array(decoded)}
+            if with_ids:
+                numbers = np.fromstring(b" ".join(ids), np.int32, sep=" ")
+                columns["ids"] = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *n]), pa.int32()), pa.array(numbers))
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    return chosen.mapInArrow(run, schema + ", n_tokens: bigint, ids_sha256: string, decoded_sha256: string"
+                             + ", ids: array<int>" * with_ids)

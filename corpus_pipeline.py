@@ -1,4 +1,4 @@
-"""Prepares a corpus for training: documents in, token digests of the cleaned corpus out.
+"""Prepares a corpus for training: documents in, token ids of the cleaned corpus out.
 
 Each stage is a function of (spark, documents, folder of tables) that returns a DataFrame; all but
 the last return documents with the same columns. ``run`` applies them in order and writes each
@@ -58,8 +58,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 @of_long_texts
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, as counts and digests."""
-    return bpe_trie.encode_documents(docs, vocabulary_path("word_bpe_49k.json"))
+    """Token ids of every document, with their number and digests to check copies by."""
+    return bpe_trie.encode_documents(docs, vocabulary_path("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [

@@ -56,6 +56,13 @@ def test_ids_and_decoded_text_equal_the_tokenizer(spark):
         assert got[i].decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
 
 
+def test_pipeline_returns_the_ids_of_every_document(spark, tmp_path):
+    import corpus_pipeline
+    tokenizer = Tokenizer.from_file(vocabulary_path("word_bpe_49k.json"))
+    got = {r.doc_id: r.ids for r in corpus_pipeline.encode(spark, frame(spark, ODD), str(tmp_path)).collect()}
+    assert got == {i: tokenizer.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(ODD)}
+
+
 def test_token_files_hold_what_was_encoded(spark, tmp_path):
     path = vocabulary_path("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
