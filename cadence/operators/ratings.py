@@ -2,9 +2,9 @@
 
 The wide table joins every rating of an existing movie to each tag the same user gave the same
 movie (or keeps it once without tags), so a rating with k tags counts k times in every mean.
-Materialising that table multiplies the heaviest rows; the aggregate reports instead carry the
-same weighting as a per-rating weight ``max(1, k)`` computed from a pre-aggregated tag count,
-which gives identical sums and counts while shuffling one row per rating.
+Materialising that table multiplies the heaviest rows; the aggregate reports instead give each
+rating the weight ``max(1, k)`` from a pre-aggregated tag count and sum up per movie and year
+before titles are joined, which gives identical sums and counts.
 """
 
 from __future__ import annotations
@@ -68,29 +68,25 @@ def wide_ratings(ratings: DataFrame, movies: DataFrame, tags: DataFrame, links:
 
 
 def weighted_ratings(ratings: DataFrame, movies: DataFrame, tags: DataFrame) -> DataFrame:
-    """Ratings of existing movies with ``weight`` = number of wide-table rows each one yields.
+    """What the wide table holds of each existing movie and UTC year, summed up.
 
-    Tags are first reduced to one count per (movieId, userId), so the join never fans out.
+    Columns: movieId, timestamp (the first of that year, null for ratings without a time), s (sum of ratings), c (number
+    of non-null ratings), rows (all rows), title, genres. Tags are first reduced to one count per (movieId, userId),
+    so the join never fans out; a single tag leaves the weight at 1. Titles join the sums, not the many ratings.
     """
-    tag_counts = tags.groupBy("movieId", "userId").agg(F.count(F.lit(1)).alias("n_tags"))
-    return (rated_movies_join(ratings, movies)
-            .join(tag_counts, ["movieId", "userId"], "left")
-            .withColumn("weight", F.coalesce(F.col("n_tags"), F.lit(0)).cast("long"))
-            .withColumn("weight", F.greatest(F.col("weight"), F.lit(1)))
-            .drop("n_tags"))
-
-
-def _weighted_sum(rating: Column, weight: Column) -> Column:
-    return F.sum(rating * weight)
-
-
-def _weighted_count(rating: Column, weight: Column) -> Column:
-    return F.sum(F.when(rating.isNotNull(), weight))
+    tag_counts = tags.groupBy("movieId", "userId").agg(F.count(F.lit(1)).alias("weight")).filter(F.col("weight") > 1)
+    ratings = ratings.select("movieId", "userId", "rating", "timestamp")
+    rating, weight = F.col("rating"), F.coalesce(F.col("weight"), F.lit(1))
+    sums = (ratings.join(tag_counts, ["movieId", "userId"], "left")
+            .groupBy("movieId", utc_year(F.col("timestamp")).alias("__year"), F.isnull("timestamp").alias("__undated"))
+            .agg(F.min("timestamp").alias("timestamp"), F.sum(rating * weight).alias("s"),
+                 F.sum(F.when(rating.isNotNull(), weight)).alias("c"), F.sum(weight).alias("rows"))
+            .drop("__year", "__undated"))
+    return sums.join(movies.select("movieId", "title", "genres"), "movieId")
 
 
 def _weighted_mean() -> Column:
-    rating, weight = F.col("rating"), F.col("weight")
-    return F.try_divide(_weighted_sum(rating, weight), _weighted_count(rating, weight))
+    return F.try_divide(F.sum("s"), F.sum("c"))
 
 
 # ---------------------------------------------------------------- title filters
@@ -160,10 +156,7 @@ def genre_membership(movies: DataFrame) -> DataFrame:
 
 def _movie_sums(weighted: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Per movie (and extra keys): weighted rating sum, weighted non-null count and wide-row count."""
-    return (weighted.groupBy("movieId", *extra_keys)
-            .agg(_weighted_sum(F.col("rating"), F.col("weight")).alias("s"),
-                 _weighted_count(F.col("rating"), F.col("weight")).alias("c"),
-                 F.sum("weight").alias("rows")))
+    return weighted.groupBy("movieId", *extra_keys).agg(*[F.sum(c).alias(c) for c in ("s", "c", "rows")])
 
 
 def genre_avg_rating(weighted: DataFrame, movies: DataFrame) -> DataFrame:
@@ -175,7 +168,7 @@ def genre_avg_rating(weighted: DataFrame, movies: DataFrame) -> DataFrame:
     sums = _movie_sums(weighted)
     return (sums.join(genre_membership(movies), "movieId")
             .groupBy("genre")
-            .agg(F.try_divide(F.sum("s"), F.sum("c")).alias("avg_rating"))
+            .agg(_weighted_mean().alias("avg_rating"))
             .orderBy(F.desc_nulls_last("avg_rating"), "genre"))
 
 
@@ -186,7 +179,7 @@ def genre_yearly_avg_rating(weighted: DataFrame, movies: DataFrame) -> DataFrame
     sums = _movie_sums(dated, ("year",))
     return (sums.join(genre_membership(movies), "movieId")
             .groupBy("genre", "year")
-            .agg(F.try_divide(F.sum("s"), F.sum("c")).alias("avg_rating"),
+            .agg(_weighted_mean().alias("avg_rating"),
                  F.sum("rows").cast("long").alias("n_rows")))
 
 

@@ -43,6 +43,16 @@ def test_tag_weighted_means(small):
     assert plain[1] == pytest.approx(10 / 3)
 
 
+def test_ratings_are_summed_before_titles_join(small):
+    ratings, movies, tags, _ = small
+    twice = ratings.union(ratings)
+    got = R.weighted_ratings(twice, movies, tags).select("movieId", "title", "timestamp", "s", "c", "rows").collect()
+    assert sorted(map(tuple, got)) == [
+        (1, "Alpha (1995)", 1180656000, 6.0, 2, 2), (1, "Alpha (1995)", 1212278400, 4.0, 2, 2),
+        (1, "Alpha (1995)", 1527811200, 30.0, 6, 6), (2, "Beta, The (2000)", 1527811200, 9.0, 2, 2),
+        (3, "Gamma (2010)", 1527811200, 9.0, 2, 2)]
+
+
 def test_top_rated_ties_by_id(small):
     ratings, movies, tags, _ = small
     top = R.top_rated(R.avg_rating_per_movie(R.weighted_ratings(ratings, movies, tags)), 2).collect()
