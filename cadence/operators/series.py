@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.times import EPOCH_NTZ, micros_between
+from cadence.sources.tables import tasks_for
 
 
 SOUND, DISTANCE = "SOUND", "DISTANCE"
@@ -229,14 +230,15 @@ def align_sensors(readings: DataFrame, left: str = SOUND, right: str = DISTANCE)
 
 
 def nearest_pairs(readings: DataFrame, left: str = SOUND, right: str = DISTANCE, tolerance: float = 1.0,
-                  slice_seconds: int = 600) -> DataFrame:
+                  slice_seconds: int = 600, rows_per_task: int = 250_000) -> DataFrame:
     """Pairs of a ``left`` and a ``right`` reading of one device that are each other's nearest in time.
 
     The two are at most ``tolerance`` seconds apart, also across a full second, and no reading has two
     partners. Rows of one sensor with the same event time are numbered in order of arrival (repeat_no);
     only equal numbers pair. Of two equally near readings the earlier one counts. Null values don't pair.
 
-    Readings are dealt by device and time slice, so a busy device spreads over many tasks. A row near the
+    Readings are dealt by device and time slice, so a busy device spreads over many tasks, each of which sorts
+    about ``rows_per_task`` readings, however many there are. A row near the
     edge of a slice goes to both sides; a pair belongs to the slice of its ``left`` reading.
     """
     reach, width = round(tolerance * 1_000_000), slice_seconds * 1_000_000
@@ -246,7 +248,8 @@ def nearest_pairs(readings: DataFrame, left: str = SOUND, right: str = DISTANCE,
     dealt = (readings.filter(F.col("sensor_type").isin(left, right) & F.col("value").isNotNull())
              .select("device_id", (F.col("sensor_type") == left).alias("is_left"), "event_ts", "value", *ARRIVAL_ORDER,
                      at.alias("at"))
-             .withColumn("slice", F.explode(slices)).repartition("device_id", "slice"))
+             .withColumn("slice", F.explode(slices))
+             .repartition(tasks_for(readings, rows_per_task), "device_id", "slice"))
     same_time = Window.partitionBy("device_id", "slice", "is_left", "at").orderBy(*ARRIVAL_ORDER, "value")
     rows = dealt.withColumn("repeat_no", F.row_number().over(same_time))
 

@@ -56,3 +56,8 @@ def test_random_times_equal_sql(spark, seed):
     readings = pd.DataFrame(rows, columns=[c.split()[0] for c in SCHEMAS["readings"].split(", ")])
     con.register("readings", readings)
     compare(S.nearest_pairs(spark.createDataFrame(rows, SCHEMAS["readings"]), slice_seconds=3), con, P.NEAREST_SENSOR_PAIRS_SQL)
+
+
+def test_tasks_follow_the_number_of_readings(spark):
+    rows = spark.createDataFrame([reading("SOUND", i, 1.0, offset=i) for i in range(1000)], SCHEMAS["readings"])
+    assert S.nearest_pairs(rows, rows_per_task=10).rdd.getNumPartitions() == 100
