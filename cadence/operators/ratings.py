@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.text import WHITESPACE_CLASS, strip_ws
 from cadence.functions.times import utc_text, utc_year
+from cadence.sources.tables import tasks_for
 
 GENRE_SEPARATOR = r"\|"
 
@@ -67,7 +68,7 @@ def wide_ratings(ratings: DataFrame, movies: DataFrame, tags: DataFrame, links:
                     "tag_timestamp", "imdbId", "tmdbId", "rating_timestamp_hr", "tag_timestamp_hr")
 
 
-def weighted_ratings(ratings: DataFrame, movies: DataFrame, tags: DataFrame) -> DataFrame:
+def weighted_ratings(ratings: DataFrame, movies: DataFrame, tags: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
     """What the wide table holds of each existing movie and UTC year, summed up.
 
     Columns: movieId, timestamp (the first of that year, null for ratings without a time), s (sum of ratings), c (number
@@ -76,6 +77,9 @@ def weighted_ratings(ratings: DataFrame, movies: DataFrame, tags: DataFrame) ->
     """
     tag_counts = tags.groupBy("movieId", "userId").agg(F.count(F.lit(1)).alias("weight")).filter(F.col("weight") > 1)
     ratings = ratings.select("movieId", "userId", "rating", "timestamp")
+    tasks = tasks_for(ratings, rows_per_task)
+    if tasks > ratings.sparkSession.sparkContext.defaultParallelism:
+        ratings = ratings.repartition(tasks, "movieId", "userId")
     rating, weight = F.col("rating"), F.coalesce(F.col("weight"), F.lit(1))
     sums = (ratings.join(tag_counts, ["movieId", "userId"], "left")
             .groupBy("movieId", utc_year(F.col("timestamp")).alias("__year"), F.isnull("timestamp").alias("__undated"))

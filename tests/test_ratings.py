@@ -1,5 +1,7 @@
 """Rating catalogue operators: small hand-built cases and agreement with DuckDB at sf0.01."""
 
+import re
+
 import pytest
 
 from cadence.operators import ratings as R
@@ -53,6 +55,15 @@ def test_ratings_are_summed_before_titles_join(small):
         (3, "Gamma (2010)", 1527811200, 9.0, 2, 2)]
 
 
+def test_many_ratings_are_dealt_to_more_tasks(spark, small):
+    ratings, movies, tags, _ = small
+    many = spark.range(1000).selectExpr("id AS userId", "1L AS movieId", "4.0D AS rating", "1527811200L AS timestamp")
+    weighted = R.weighted_ratings(many, movies, tags, rows_per_task=10)
+    assert "100" in re.findall(r"RepartitionByExpression .*?, (\d+)", weighted._jdf.queryExecution().toString())
+    assert [(r.genre, r.n_rows) for r in R.genre_yearly_avg_rating(weighted, movies).orderBy("genre").collect()] == [
+        ("Comedy", 1002), ("Drama", 1002)]
+
+
 def test_top_rated_ties_by_id(small):
     ratings, movies, tags, _ = small
     top = R.top_rated(R.avg_rating_per_movie(R.weighted_ratings(ratings, movies, tags)), 2).collect()
