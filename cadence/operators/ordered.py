@@ -24,7 +24,7 @@ TIE = "__tie"
 def _num_chunks(df: DataFrame, num_chunks: int | None) -> int:
     if num_chunks:
         return num_chunks
-    configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "")
+    configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions")  # Spark's own default where nothing is set
     if configured.isdigit():
         return int(configured)
     return df.sparkSession.sparkContext.defaultParallelism

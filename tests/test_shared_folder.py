@@ -57,3 +57,25 @@ def test_runs_with_the_folder_of_the_session(spark, tables, name):
     query, write, want = CASES[name]
     write(spark, tables)
     assert sorted(map(tuple, query(spark, tables).collect())) == want
+
+
+@pytest.fixture
+def partitions_unset(spark):
+    """A session in which nobody has chosen the number of shuffle partitions."""
+    key = "spark.sql.shuffle.partitions"
+    chosen = spark.conf.get(key)
+    spark.conf.unset(key)
+    yield
+    spark.conf.set(key, chosen)
+
+
+LEFT_TO_SPARK = [
+    "device_daily_breaches",
+]
+
+
+@pytest.mark.parametrize("name", LEFT_TO_SPARK)
+def test_runs_where_the_number_of_partitions_is_left_to_spark(spark, tables, partitions_unset, name):
+    query, write, want = CASES[name]
+    write(spark, tables)
+    assert sorted(map(tuple, query(spark, tables).collect())) == want
