@@ -72,6 +72,7 @@ def partitions_unset(spark):
 LEFT_TO_SPARK = [
     "device_daily_breaches",
     "device_hourly_breaches",
+    "forward_fill",
 ]
 
 
