@@ -73,6 +73,7 @@ LEFT_TO_SPARK = [
     "device_daily_breaches",
     "device_hourly_breaches",
     "forward_fill",
+    "level_noise_assessment",
 ]
 
 
