@@ -74,6 +74,7 @@ LEFT_TO_SPARK = [
     "device_hourly_breaches",
     "forward_fill",
     "level_noise_assessment",
+    "threshold_runs",
 ]
 
 
