@@ -75,6 +75,7 @@ LEFT_TO_SPARK = [
     "forward_fill",
     "level_noise_assessment",
     "threshold_runs",
+    "traffic_lines_to_store",
 ]
 
 
