@@ -76,6 +76,7 @@ LEFT_TO_SPARK = [
     "level_noise_assessment",
     "threshold_runs",
     "traffic_lines_to_store",
+    "volume_history_breaches",
 ]
 
 
