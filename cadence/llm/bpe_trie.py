@@ -2,8 +2,8 @@
 
 In byte-pair encoding, the last token of a prefix settles the encoding of that prefix: it is the
 only token that ends there and stays apart from the last token of what comes before it. So the
-distinct words are put in order, which visits their trie depth first, and each node keeps its last
-token and its encoding. A prefix that many words share is encoded once.
+distinct words are put in order, which visits their trie depth first, and each node that a word needs
+keeps its last token. A prefix that many words share is encoded once.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,8 @@ from cadence.session import ship_package
 
 # What the vocabulary file calls a word: contractions, runs of letters, single digits, other runs.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-CACHED_CHUNKS, CACHED_PAIRS = 500_000, 300_000
+CACHED_CHUNKS, CACHED_PAIRS = 200_000, 300_000
+LONG_WORD = 200  # letters; the prefixes of such a word are encoded in turn, as each may call for a shorter one
 
 
 def byte_letters() -> dict[int, str]:
@@ -49,8 +49,13 @@ class WordEncoder:
         spec = json.loads(vocabulary)
         model = spec["model"]
         self.suffix = model["end_of_word_suffix"] or ""
-        self.ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        vocab: dict[str, int] = model["vocab"]
+        self.ids = {t: i.to_bytes(4, "little") for t, i in vocab.items()}
+        written = {i: t for t, i in (vocab | self.special).items()}
+        names = [written.get(i, "") for i in range(max(written) + 1)]
+        self.decimals = pa.array([b"%d " % i for i in range(len(names))], pa.binary())
+        self.tokens = pa.array([t.encode() + b" " for t in names], pa.binary())
         self.merge_rank: dict[tuple[str, str], int] = {}
         self.parts: dict[str, tuple[int, str, str]] = {}
         for rank, (left, right) in enumerate(tuple(m) if isinstance(m, list) else m.split(" ")
@@ -62,12 +67,13 @@ class WordEncoder:
         self.word = regex.compile(WORD)
         self.apart: dict[tuple[str, str], bool] = {}
         self.edges: dict[tuple[str, bool], list[tuple[str, float]]] = {}
-        self.whole = {t for t in self.ids if t not in self.parts or self.stays_apart(*self.parts[t][1:], self.parts[t][0])}
+        self.whole = {t for t in vocab if t not in self.parts or self.stays_apart(*self.parts[t][1:], self.parts[t][0])}
         self.lengths: dict[str, list[int]] = {}  # of the tokens that end in three given letters or fewer
         for size, tail in sorted({(n, t[max(0, n - 3):]) for t in self.whole for n in [len(t.removesuffix(self.suffix))]},
                                  reverse=True):
             self.lengths.setdefault(tail, []).append(size)
-        self.seen: dict[str, tuple[bytes, bytes]] = {}
+        self.seen: dict[str, bytes] = {}
+        self.seen_before: dict[str, bytes] = {}
 
     def edge(self, token: str, right: bool) -> list[tuple[str, float]]:
         """The pieces that stand at one edge of a token while it is built, each with the rank of
@@ -94,41 +100,53 @@ class WordEncoder:
                     return False
         return True
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, tuple[str, str]]:
-        """Ids and tokens of each distinct word, each joined by spaces; words are in byte letters."""
-        found: dict[str, tuple[str, str]] = {}
-        last, ids, tokens = [""], [""], [""]  # of each prefix of the word before
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Ids of each distinct word, as 32-bit integers; words are in byte letters."""
+        found: dict[str, bytes] = {}
+        last: list[str | None] = [""]  # token of each prefix of the word before, where one was needed
         before = ""
         for word in sorted(set(words)):
-            shared = len(commonprefix((before, word[:-1])))
-            del last[shared + 1:], ids[shared + 1:], tokens[shared + 1:]
-            for end in range(shared + 1, len(word)):
-                token, start = self.last_token(word, end, "", last)
-                last.append(token)
-                ids.append(f"{ids[start]} {self.ids[token]}" if start else str(self.ids[token]))
-                tokens.append(f"{tokens[start]} {token}" if start else token)
-            token, start = self.last_token(word, len(word), self.suffix, last)
-            found[word] = ((f"{ids[start]} {self.ids[token]}", f"{tokens[start]} {token}") if start
-                           else (str(self.ids[token]), token))
-            before = word[:-1]
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
+            del last[shared + 1:]
+            last += [None] * (len(word) - len(last))
+            if len(word) > LONG_WORD:
+                for end in range(1, len(word)):
+                    last[end] = last[end] or self.last_token(word, end, "", last)
+            token = self.last_token(word, len(word), self.suffix, last)
+            ids, start = [self.ids[token]], len(word) - len(token) + len(self.suffix)
+            while start:
+                token = last[start]
+                ids.append(self.ids[token])
+                start -= len(token)
+            found[word] = b"".join(reversed(ids))
+            before = word
         return found
 
-    def last_token(self, word: str, end: int, suffix: str, last: list[str]) -> tuple[str, int]:
-        """The token that ends the prefix ``word[:end]``, and where it starts."""
+    def last_token(self, word: str, end: int, suffix: str, last: list[str | None]) -> str:
+        """The token that ends the prefix ``word[:end]``."""
         for tail in range(max(0, end - 3), end):
             for size in self.lengths.get(word[tail:end] + suffix, ()):
                 start = end - size
+                if start < 0:
+                    continue
                 token = word[start:end] + suffix
-                if start < 0 or token not in self.whole:
+                if token not in self.whole:
                     continue
                 if not start:
-                    return token, 0
-                pair = last[start], token
+                    return token
+                left = last[start]
+                if left is None:
+                    left = last[start] = self.last_token(word, start, "", last)
+                pair = left, token
                 apart = self.apart.get(pair)
                 if apart is None:
                     apart = self.apart[pair] = self.stays_apart(*pair)
                 if apart:
-                    return token, start
+                    return token
         raise ValueError(f"the vocabulary has no token for {word[end - 1:end]!r}")
 
     def words_of(self, text: str) -> list[str]:
@@ -142,43 +160,60 @@ class WordEncoder:
         return [w.encode().decode("latin-1").translate(self.letters) for w in self.word.findall(text)]
 
     def learn(self, chunks: list[str]) -> None:
-        """Remember ids and tokens of chunks, each a run without ASCII white space."""
+        """Remember the ids of chunks, each a run without ASCII white space."""
         pieces: dict[str, list[str]] = {}
-        known: dict[str, tuple[str, str]] = {}
+        known: dict[str, bytes] = {}
         for text in chunks:
             if self.split_special and self.split_special.search(text):
                 pieces[text] = [w for part in self.split_special.split(text)
-                                 for w in ([part] if part in self.special else self.words_of(part))]
-                known |= {t: (str(i), t) for t, i in self.special.items()}
+                                for w in ([part] if part in self.special else self.words_of(part))]
+                known |= {t: i.to_bytes(4, "little") for t, i in self.special.items()}
             else:
                 pieces[text] = self.words_of(text)
         known |= self.encode_words({w for p in pieces.values() for w in p} - known.keys())
         for chunk, words in pieces.items():
-            self.seen[chunk] = tuple("".join([known[w][side] + " " for w in words]).encode() for side in (0, 1))
+            self.seen[chunk] = known[words[0]] if len(words) == 1 else b"".join([known[w] for w in words])
         gc.freeze()  # the table lives as long as the process: the collector need not visit it
 
     def ids_of(self, chunks: list[str]) -> list[bytes]:
-        """The decimal ids of each chunk, each followed by a space."""
-        if len(self.seen) + len(chunks) > CACHED_CHUNKS:
-            self.seen.clear()
+        """The ids of each chunk, as 32-bit integers.
+
+        Chunks are remembered until ``CACHED_CHUNKS`` others have come since they were last met.
+        """
+        if len(self.seen) > CACHED_CHUNKS:
+            self.seen, self.seen_before = {}, self.seen
         if len(self.apart) > CACHED_PAIRS:
             self.apart.clear()
-        self.learn([c for c in chunks if c not in self.seen])
-        return [self.seen[c][0] for c in chunks]
-
-    def tokens_of(self, chunks: list[str]) -> list[bytes]:
-        """The tokens of chunks that ``ids_of`` has just seen, each followed by a space."""
-        return [self.seen[c][1] for c in chunks]
-
-    def digest(self, documents: pa.StringArray) -> Iterator[tuple[int, str, str, bytes]]:
-        """Number of ids, SHA-256 of the ids, SHA-256 of the decoded text and the decimal ids of each document."""
+        unknown = []
+        for chunk in chunks:
+            if chunk not in self.seen:
+                ids = self.seen_before.get(chunk)
+                if ids is None:
+                    unknown.append(chunk)
+                else:
+                    self.seen[chunk] = ids
+        self.learn(unknown)
+        return [self.seen[c] for c in chunks]
+
+    def digest(self, documents: pa.StringArray) -> Iterator[tuple[int, str, str, np.ndarray]]:
+        """Number of ids, SHA-256 of the decimal ids, SHA-256 of the decoded text and the ids of each document."""
         chunks = pc.ascii_split_whitespace(documents)
-        at = chunks.offsets.to_numpy()
-        sides = [(memoryview(data), starts[at].tolist()) for data, starts in
-                 replace_pieces(chunks, self.ids_of, self.tokens_of)]
+        (data, starts), = replace_pieces(chunks, self.ids_of)
+        ids = np.frombuffer(data, np.int32)
+        at = starts[chunks.offsets.to_numpy()] // 4
+        sides = [(memoryview(data), starts[at].tolist()) for data, starts in joined(ids, self.decimals, self.tokens)]
         for i in range(len(documents)):
-            ids, text = (bytes(data[starts[i]:max(starts[i], starts[i + 1] - 1)]) for data, starts in sides)
-            yield ids.count(b" ") + bool(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text).hexdigest(), ids
+            numbers, text = (hashlib.sha256(data[starts[i]:max(starts[i], starts[i + 1] - 1)]).hexdigest()
+                             for data, starts in sides)
+            yield int(at[i + 1] - at[i]), numbers, text, ids[at[i]:at[i + 1]]
+
+
+def joined(ids: np.ndarray, *names: pa.BinaryArray) -> Iterator[tuple[pa.Buffer, np.ndarray]]:
+    """For each of ``names``: the names of all ids one after the other, and where each starts (and the last one ends)."""
+    for values in names:
+        taken = values.take(pa.array(ids))
+        yield (taken.buffers()[2] or pa.py_buffer(b""),
+               np.frombuffer(taken.buffers()[1], np.int32)[:len(taken) + 1] if len(taken) else np.zeros(1, np.int32))
 
 
 _ENCODERS: dict[str, WordEncoder] = {}  # a worker process serves many tasks
@@ -208,8 +243,8 @@ def encode_documents(documents: DataFrame, vocabulary: str, keep: tuple[str, ...
             columns = {c: batch.column(c) for c in keep} | {
                 "n_tokens": pa.array(n, pa.int64()), "ids_sha256": pa.array(digests), "decoded_sha256": pa.array(decoded)}
             if with_ids:
-                numbers = np.fromstring(b" ".join(ids), np.int32, sep=" ")
-                columns["ids"] = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *n]), pa.int32()), pa.array(numbers))
+                ends = pa.array(np.cumsum([0, *n]), pa.int32())
+                columns["ids"] = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return chosen.mapInArrow(run, schema + ", n_tokens: bigint, ids_sha256: string, decoded_sha256: string"

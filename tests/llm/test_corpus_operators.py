@@ -56,6 +56,17 @@ def test_ids_and_decoded_text_equal_the_tokenizer(spark):
         assert got[i].decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
 
 
+def test_words_in_use_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(bpe_trie, "CACHED_CHUNKS", 3)
+    with open(vocabulary_path("word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = bpe_trie.WordEncoder(f.read())
+    encode, asked = encoder.encode_words, []
+    monkeypatch.setattr(encoder, "encode_words", lambda words: encode(asked.extend(words) or words))
+    for other in ("one", "two", "three", "four", "five", "six", "seven", "eight"):
+        encoder.ids_of(["common", other])
+    assert asked.count("common") == 1
+
+
 def test_pipeline_returns_the_ids_of_every_document(spark, tmp_path):
     import corpus_pipeline
     tokenizer = Tokenizer.from_file(vocabulary_path("word_bpe_49k.json"))
