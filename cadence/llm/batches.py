@@ -13,7 +13,11 @@ BATCH_BYTES = 8 << 20
 
 def bounded(batches: Iterator[pa.RecordBatch], column: str = "text",
             limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of at most ``limit`` bytes of ``column`` each, or a single row that is longer."""
+    """Slices of at most ``limit`` bytes of ``column`` each, or a single row that is longer.
+
+    After the last one, Arrow gives the memory that it no longer uses back to the system: a worker process
+    lives on after its task, and would hold it beside all that later tasks need.
+    """
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(), dtype=np.int64)
         start = 0
@@ -22,6 +26,7 @@ def bounded(batches: Iterator[pa.RecordBatch], column: str = "text",
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 20_000) -> Iterator[pa.Table]:
