@@ -238,7 +238,7 @@ def encode_documents(documents: DataFrame, vocabulary: str, keep: tuple[str, ...
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = str(hash(shared.value))
         encoder = _ENCODERS.get(key) or _ENCODERS.setdefault(key, WordEncoder(shared.value))
-        for batch in bounded(batches, "__text", limit=4 << 20):
+        for batch in bounded(batches, "__text", limit=1 << 20):
             n, digests, decoded, ids = zip(*encoder.digest(batch.column("__text")))
             columns = {c: batch.column(c) for c in keep} | {
                 "n_tokens": pa.array(n, pa.int64()), "ids_sha256": pa.array(digests), "decoded_sha256": pa.array(decoded)}

@@ -203,7 +203,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     parts = max(1, -(-size // INDEX_BYTES))
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     schema = "doc_id long, item_id long, start int, stop int, edits int"
-    found = spark.createDataFrame([], schema)
+    found = spark.range(0).selectExpr("id AS doc_id", "id AS item_id", *(f"int(id) AS {c}" for c in ("start", "stop", "edits")))
     for number in range(parts):
         chosen = passages.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == number).collect()
         if chosen:

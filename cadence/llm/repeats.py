@@ -75,20 +75,25 @@ def shared_anchors(documents: DataFrame, windows: Windows) -> DataFrame:
     return spark.read.parquet(shared)
 
 
-def surroundings(documents: DataFrame, places: DataFrame, windows: Windows) -> DataFrame:
-    """``places`` (doc_id, at and further columns) with the symbols before and from each anchor on.
+def with_places(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """All documents as doc_id and text, with their ``places`` (at and further columns) as an array, or null.
 
     Documents are the side that is kept whole in the join, so that a later join of all documents
     by doc_id can use the same exchange.
     """
-    extra = [c for c in places.columns if c != "doc_id"]
-    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct(*extra)).alias("places"))
-    schema = f"doc_id long, {places.select(*extra).schema.simpleString()[7:-1]}, before binary, behind binary"
+    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct(*(c for c in places.columns if c != "doc_id"))).alias("places"))
+    return plain(documents).join(wanted, "doc_id", "left")
+
+
+def _cut_out(texts: DataFrame, windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Makes batches of ``texts`` into batches of ``surroundings``."""
+    kinds = {f.name: pa.int32() if f.dataType.simpleString() == "int" else pa.int64()
+             for f in texts.schema["places"].dataType.elementType}
     glue = b" " if windows.of_words else b""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            doc_ids, columns, before, behind = [], {c: [] for c in extra}, [], []
+            doc_ids, columns, before, behind = [], {c: [] for c in kinds}, [], []
             for doc_id, text, found in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "places"))):
                 if not found:
                     continue
@@ -96,19 +101,24 @@ def surroundings(documents: DataFrame, places: DataFrame, windows: Windows) -> D
                 for place in found:
                     at = place["at"]
                     doc_ids.append(doc_id)
-                    for c in extra:
+                    for c in kinds:
                         columns[c].append(place[c])
                     left, right = symbols[max(0, at - windows.reach):at], symbols[at:at + windows.size]
                     before.append(glue.join(left) if windows.of_words else left)
                     behind.append(glue.join(right) if windows.of_words else right)
             if doc_ids:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_ids, pa.int64()), *(pa.array(columns[c], kinds[c]) for c in extra),
+                    [pa.array(doc_ids, pa.int64()), *(pa.array(columns[c], kind) for c, kind in kinds.items()),
                      pa.array(before, pa.binary()), pa.array(behind, pa.binary())],
-                    ["doc_id", *extra, "before", "behind"])
+                    ["doc_id", *kinds, "before", "behind"])
+
+    return run
 
-    kinds = {c: pa.int32() if places.schema[c].dataType.simpleString() == "int" else pa.int64() for c in extra}
-    return plain(documents).join(wanted, "doc_id", "left").mapInArrow(run, schema)
+
+def surroundings(texts: DataFrame, windows: Windows) -> DataFrame:
+    """The places in ``texts`` (see ``with_places``), one a row, with the symbols before and from each anchor on."""
+    fields = texts.schema["places"].dataType.elementType.simpleString()[7:-1]
+    return texts.mapInArrow(_cut_out(texts, windows), f"doc_id long, {fields}, before binary, behind binary")
 
 
 def by_anchor(contexts: DataFrame, order: tuple[str, ...], compare: Callable[[pa.Table], pa.Table],
@@ -121,14 +131,17 @@ def by_anchor(contexts: DataFrame, order: tuple[str, ...], compare: Callable[[pa
     return (contexts.repartition("gram").sortWithinPartitions("gram", *order).mapInArrow(run, schema))
 
 
-def window_hashes(contexts: DataFrame, windows: Windows) -> DataFrame:
-    """One row for each window around each anchor: its content as a hash, and where both start.
+def window_hashes(texts: DataFrame, windows: Windows) -> DataFrame:
+    """One row for each window around each place in ``texts``: its content as a hash, and where both start.
 
-    For anchors with more contexts than one task should compare; counting these rows is spread over
-    tasks however many there are.
+    For anchors with more surroundings than one task should compare; counting these rows is spread over
+    tasks however many there are. Surroundings are cut out and hashed in one pass: two would keep two Python
+    workers busy for each task, and their memory taken for later ones.
     """
+    cut_out = _cut_out(texts, windows)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(cut_out(batches), "behind", limit=1 << 20):
             for gram, doc_id, n, at, before, behind in zip(*(batch.column(c).to_pylist() for c in (
                     "gram", "doc_id", "n", "at", "before", "behind"))):
                 left = len(windows.cut(before))
@@ -141,7 +154,7 @@ def window_hashes(contexts: DataFrame, windows: Windows) -> DataFrame:
                      pa.array(np.full(size, at, np.int32)), pa.array((at - left + np.arange(size)).astype(np.int32)), pa.array(found.view(np.int64))],
                     ["gram", "doc_id", "n", "at", "start", "window"])
 
-    return contexts.mapInArrow(run, "gram long, doc_id long, n long, at int, start int, window long")
+    return texts.mapInArrow(run, "gram long, doc_id long, n long, at int, start int, window long")
 
 
 def merged(spans: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.repeats import (Windows, by_anchor, cut_documents, merged, shared_anchors, surroundings,
-                                 window_hashes)
+                                 window_hashes, with_places)
 
 SPANS = "doc_id long, at int, start int, stop int"
 
@@ -126,10 +126,11 @@ def earlier_passages(documents: DataFrame, window: int = 50, anchor: int = 8, sh
              .groupBy("doc_id", F.col("first.at").alias("at")).agg(F.collect_set(F.col("at") - F.col("first.at")).alias("shifts")))
     shards = (contexts.groupBy("gram").agg(F.count("*").alias("n"), F.min("first.doc_id").alias("low"),
                                            F.max("first.doc_id").alias("high")).filter("low < high"))
-    open_ = surroundings(documents, contexts.join(shards, "gram").select("first.*", "gram", "n"), windows)
-    small = by_anchor(open_.filter(F.col("n") <= shard), ("doc_id", "at"),
-                      lambda table: compare_shards(table, window), SPANS)
-    hashed = window_hashes(open_.filter(F.col("n") > shard), windows)
+    texts = with_places(documents, contexts.join(shards, "gram").select("first.*", "gram", "n"))
+    few = texts.withColumn("places", F.filter("places", lambda place: place["n"] <= shard))
+    many = texts.withColumn("places", F.filter("places", lambda place: place["n"] > shard))
+    small = by_anchor(surroundings(few, windows), ("doc_id", "at"), lambda table: compare_shards(table, window), SPANS)
+    hashed = window_hashes(many, windows)
     first = hashed.groupBy("gram", "window").agg(F.min("doc_id").alias("first"))
     large = (hashed.join(first, ["gram", "window"]).filter("doc_id > first").groupBy("doc_id", "at")
              .agg(F.min("start").alias("start"), (F.max("start") + window).alias("stop")))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.repeats import (Windows, by_anchor, cut_documents, merged, shared_anchors, surroundings,
-                                 window_hashes)
+                                 window_hashes, with_places)
 
 SPANS = "doc_id long, start int, stop int"
 
@@ -96,9 +96,11 @@ def repeated_strings(documents: DataFrame, size: int = 200, anchor: int = 32, bu
     whole = (shared.join(contexts.filter("n > 1").select("gram", "around"), ["gram", "around"])
              .select("doc_id", (F.col("at") - windows.reach).alias("start"), (F.col("at") + size).alias("stop")))
     buckets = contexts.groupBy("gram").agg(F.count("*").alias("size")).filter("size > 1")
-    open_ = surroundings(documents, contexts.join(buckets, "gram").select("first.*", "gram", "n", "size"), windows)
-    small = by_anchor(open_.filter(F.col("size") <= bucket), (), lambda table: compare_buckets(table, windows), SPANS)
-    hashed = window_hashes(open_.filter(F.col("size") > bucket), windows)
+    texts = with_places(documents, contexts.join(buckets, "gram").select("first.*", "gram", "n", "size"))
+    few = texts.withColumn("places", F.filter("places", lambda place: place["size"] <= bucket))
+    many = texts.withColumn("places", F.filter("places", lambda place: place["size"] > bucket))
+    small = by_anchor(surroundings(few, windows), (), lambda table: compare_buckets(table, windows), SPANS)
+    hashed = window_hashes(many, windows)
     again = hashed.groupBy("gram", "window").agg(F.sum("n").alias("all")).filter("all > 1")
     large = hashed.join(again, ["gram", "window"]).select("doc_id", "start", (F.col("start") + size).alias("stop"))
     return whole.union(small).union(large)

@@ -144,6 +144,22 @@ def test_earlier_passages_equal_brute_force(spark, passages, shard):
     assert got == gone
 
 
+@pytest.mark.parametrize("find", [substring_dedup.earlier_passages, suffix_dedup.repeated_strings])
+def test_tasks_need_one_python_worker_at_a_time(spark, capsys, find):
+    """Workers live on after their tasks, so a second one for each would take memory from all that follows."""
+    find(frame(spark, ODD)).explain()
+    steps = capsys.readouterr().out.split("MapInArrow")
+    assert len(steps) > 3 and all("Exchange" in between for between in steps[1:-1])
+
+
+def test_search_for_passages_starts_no_workers_of_another_kind(spark, capsys):
+    docs = spark.range(3).selectExpr("id AS doc_id", "'some text' AS text")
+    benchmark = spark.createDataFrame([(7, "a passage of the benchmark")], "item_id long, text string")
+    decontaminate.find_passages(docs, benchmark).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "ExistingRDD" not in plan
+
+
 @pytest.mark.parametrize("shard", [1000, 1])
 def test_repeated_section_is_removed_at_all_its_places(spark, shard):
     """The earlier document has only a part of the section that the later one repeats."""
